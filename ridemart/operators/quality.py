@@ -418,3 +418,17 @@ def violations(tables: Tables, table: str) -> DataFrame:
     """Failure counts of one table's checks (empty list gives an empty frame)."""
     checks = checks_of(table)
     return quality_report(tables, checks) if checks else None
+
+
+def contract_report(spark, definition: Callable[[str], DataFrame]) -> DataFrame:
+    """``table_name, passed`` for each contracted table, from its planned (unwritten) schema."""
+    from ridemart.schemas import CONTRACTED
+
+    rows = []
+    for name in CONTRACTED:
+        try:
+            passed = contract_matches(definition(name), name)
+        except ContractError:
+            passed = False
+        rows.append((name, passed))
+    return spark.createDataFrame(rows, "table_name string, passed boolean")

@@ -1,0 +1,237 @@
+"""Reference SQL for DuckDB that states what each table and report should contain.
+
+The ``sql`` folder beside this module holds one SELECT per table, written
+directly from the table's definition (windows and ``IN`` subqueries, where the
+Spark jobs use aggregates and semi joins). ``reference_sql(name)`` chains the
+table's ancestors as common table expressions over the raw tables, which must
+be registered as views named ``raw_drivers``, ``raw_bookings`` and
+``raw_offers``. Run columns (processing time and run ids) are left out: they
+differ per run by design. Timestamps come out as UTC wall-clock values.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+from pathlib import Path
+
+from ridemart.operators import quality
+from ridemart.settings import DEFAULT_CALENDAR, DEFAULT_SPINE
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+RAW = ("raw_drivers", "raw_bookings", "raw_offers")
+
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "stg_drivers": (),
+    "stg_bookings": (),
+    "stg_offers": (),
+    "latest_drivers": ("stg_drivers",),
+    "silver_drivers": ("latest_drivers",),
+    "quarantine_drivers": ("stg_drivers",),
+    "quarantine_drivers_dup": ("stg_drivers",),
+    "latest_bookings": ("stg_bookings",),
+    "silver_bookings": ("latest_bookings", "silver_drivers"),
+    "quarantine_bookings": ("stg_bookings",),
+    "quarantine_bookings_fk": ("latest_bookings", "silver_drivers"),
+    "silver_offers": ("stg_offers", "silver_bookings", "silver_drivers"),
+    "quarantine_offers": ("stg_offers",),
+    "quarantine_offers_fk": ("stg_offers", "silver_bookings", "silver_drivers"),
+    "dim_date": (),
+    "dim_driver": ("silver_drivers",),
+    "dim_booking_status": ("silver_bookings",),
+    "dim_offer_state": ("silver_offers",),
+    "fct_booking": ("silver_bookings", "dim_date", "dim_booking_status"),
+    "fct_offer": ("silver_offers", "fct_booking", "dim_date", "dim_offer_state"),
+    "quarantine_offer_invalid_booking": ("silver_offers", "fct_booking"),
+    "agg_driver_offer_daily": ("fct_offer",),
+    "agg_driver_booking_request_daily": ("fct_booking",),
+    "agg_driver_booking_daily": ("agg_driver_booking_request_daily",),
+    "agg_driver_booking_status_daily": ("fct_booking",),
+    "agg_driver_offer_created_daily": ("fct_offer", "fct_booking"),
+    "agg_driver_same_day_conversion": ("fct_offer", "fct_booking"),
+    "spine_driver_day": ("dim_driver", "dim_date"),
+    "driver_activity_daily": (
+        "spine_driver_day",
+        "dim_driver",
+        "agg_driver_offer_daily",
+        "agg_driver_booking_request_daily",
+        "agg_driver_offer_created_daily",
+        "agg_driver_same_day_conversion",
+    ),
+    "country_daily_activity": ("driver_activity_daily",),
+    "rating_bucket_daily_activity": ("driver_activity_daily", "dim_driver"),
+    "weekly_driver_activity": ("driver_activity_daily", "dim_date"),
+    "booking_status_daily_summary": ("fct_booking", "dim_booking_status"),
+    "daily_marketplace_funnel": ("fct_booking", "fct_offer"),
+    "offers_per_booking_profile": ("fct_booking", "fct_offer"),
+    "bronze_load_audit": ("stg_drivers", "stg_bookings", "stg_offers"),
+    "late_arrival_profile": ("stg_bookings", "stg_offers"),
+    "raw_row_reconciliation": (
+        "silver_drivers",
+        "quarantine_drivers",
+        "quarantine_drivers_dup",
+        "silver_bookings",
+        "quarantine_bookings",
+        "quarantine_bookings_fk",
+        "silver_offers",
+        "quarantine_offers",
+        "quarantine_offers_fk",
+    ),
+    "gold_reconciliation": (
+        "silver_bookings",
+        "fct_booking",
+        "dim_date",
+        "silver_offers",
+        "fct_offer",
+        "quarantine_offer_invalid_booking",
+    ),
+    "quarantine_reason_summary": (
+        "quarantine_drivers",
+        "quarantine_bookings",
+        "quarantine_offers",
+        "quarantine_drivers_dup",
+        "quarantine_bookings_fk",
+        "quarantine_offers_fk",
+        "quarantine_offer_invalid_booking",
+    ),
+}
+
+
+def table_sql(name: str, calendar: tuple[date, date], spine: tuple[date, date]) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    if name in ("dim_date", "spine_driver_day"):
+        text = text.format(
+            calendar_start=calendar[0].isoformat(),
+            calendar_end=calendar[1].isoformat(),
+            spine_start=spine[0].isoformat(),
+            spine_end=spine[1].isoformat(),
+        )
+    return text.strip()
+
+
+def _ordered(names: list[str]) -> list[str]:
+    """``names`` and their ancestors, parents first."""
+    out: list[str] = []
+
+    def visit(n: str) -> None:
+        if n in out or n in RAW:
+            return
+        for parent in DEPENDS[n]:
+            visit(parent)
+        out.append(n)
+
+    for n in names:
+        visit(n)
+    return out
+
+
+def with_tables(
+    tables: list[str],
+    body: str,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    spine: tuple[date, date] = DEFAULT_SPINE,
+) -> str:
+    """``body`` preceded by the CTEs of ``tables`` and everything they depend on."""
+    order = _ordered(tables)
+    if not order:
+        return body
+    ctes = ",\n".join(f"{n} AS (\n{table_sql(n, calendar, spine)}\n)" for n in order)
+    return f"WITH {ctes}\n{body}"
+
+
+def reference_sql(
+    name: str,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    spine: tuple[date, date] = DEFAULT_SPINE,
+) -> str:
+    """The reference SELECT of one table or report, as a standalone statement."""
+    if name in CHECK_GROUPS:
+        return check_sql(name)
+    return with_tables([name], f"SELECT * FROM {name}", calendar, spine)
+
+
+# ------------------------------------------------------------------ checks
+
+CHECK_GROUPS = {
+    "staging_not_null_check": quality.STAGING_NOT_NULL,
+    "silver_not_null_check": quality.SILVER_NOT_NULL,
+    "gold_not_null_check": quality.GOLD_NOT_NULL,
+    "staging_lineage_unique_check": quality.STAGING_LINEAGE_UNIQUE,
+    "silver_key_unique_check": quality.SILVER_UNIQUE,
+    "gold_key_unique_check": quality.GOLD_UNIQUE,
+    "accepted_values_check": quality.ACCEPTED_VALUES,
+    "silver_range_check": quality.SILVER_RANGE,
+    "silver_relationship_check": quality.SILVER_RELATIONSHIPS,
+    "gold_relationship_check": quality.GOLD_RELATIONSHIPS,
+    "quality_report": quality.CHECKS,
+}
+
+
+def _quote(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _failures_sql(c: quality.Check) -> str:
+    col = c.columns[0]
+    if c.kind == "not_null":
+        return f"SELECT count(*) FROM {c.table} WHERE {col} IS NULL"
+    if c.kind == "unique":
+        return f"SELECT count(*) FROM (SELECT {col} FROM {c.table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+    if c.kind == "unique_combination":
+        cols = ", ".join(c.columns)
+        return f"SELECT count(*) FROM (SELECT {cols} FROM {c.table} GROUP BY {cols} HAVING count(*) > 1)"
+    if c.kind == "accepted_values":
+        values = ", ".join(_quote(v) for v in c.values)
+        return f"SELECT count(DISTINCT {col}) FROM {c.table} WHERE {col} IS NOT NULL AND {col} NOT IN ({values})"
+    if c.kind == "range":
+        cond = f"{col} < {c.low}" + (f" OR {col} > {c.high}" if c.high is not None else "")
+        return f"SELECT count(*) FROM {c.table} WHERE {cond}"
+    if c.kind == "relationships":
+        return (
+            f"SELECT count(*) FROM {c.table} WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT {c.parent_column} FROM {c.parent} WHERE {c.parent_column} IS NOT NULL)"
+        )
+    raise ValueError(c.kind)
+
+
+def check_sql(name: str) -> str:
+    checks = CHECK_GROUPS[name]
+    tables = sorted({c.table for c in checks} | {c.parent for c in checks if c.parent})
+    parts = []
+    for c in checks:
+        t, colname = _quote(c.table), _quote(c.column_name)
+        if name == "quality_report":
+            parts.append(
+                f"SELECT {_quote(c.kind)} AS check_kind, {t} AS table_name, {colname} AS column_name, "
+                f"CAST(({_failures_sql(c)}) AS BIGINT) AS failures"
+            )
+        elif c.kind in ("not_null", "range"):
+            parts.append(
+                f"SELECT {t} AS table_name, {colname} AS column_name, CAST(({_failures_sql(c)}) AS BIGINT) AS failures"
+            )
+        elif c.kind == "relationships":
+            parts.append(
+                f"SELECT {t} AS table_name, {colname} AS column_name, {_quote(c.parent)} AS parent_table, "
+                f"CAST(({_failures_sql(c)}) AS BIGINT) AS failures"
+            )
+        elif c.kind == "unique":
+            col = c.columns[0]
+            parts.append(
+                f"SELECT {t} AS table_name, {colname} AS column_name, CAST({col} AS VARCHAR) AS key_value, "
+                f"CAST(count(*) AS BIGINT) AS n FROM {c.table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+            )
+        elif c.kind == "unique_combination":
+            cols = ", ".join(c.columns)
+            parts.append(
+                f"SELECT {t} AS table_name, {cols}, CAST(count(*) AS BIGINT) AS n FROM {c.table} "
+                f"GROUP BY {cols} HAVING count(*) > 1"
+            )
+        elif c.kind == "accepted_values":
+            col = c.columns[0]
+            values = ", ".join(_quote(v) for v in c.values)
+            parts.append(
+                f"SELECT {t} AS table_name, {colname} AS column_name, CAST({col} AS VARCHAR) AS value, "
+                f"CAST(count(*) AS BIGINT) AS n FROM {c.table} WHERE {col} IS NOT NULL AND {col} NOT IN ({values}) "
+                f"GROUP BY {col}"
+            )
+    return with_tables(tables, "\nUNION ALL\n".join(parts))

@@ -1,0 +1,3 @@
+-- The same assigned-booking measures per driver and request day.
+SELECT driver_id, date_key, bookings_assigned_count, sum_estimated_fare_eur, avg_estimated_fare_eur
+FROM agg_driver_booking_request_daily

@@ -1,0 +1,8 @@
+-- Assigned bookings, fare sum and mean per driver and request day.
+SELECT accepted_driver_id AS driver_id, date_key,
+       CAST(count(*) AS BIGINT) AS bookings_assigned_count,
+       sum(estimated_route_fare_eur) AS sum_estimated_fare_eur,
+       avg(estimated_route_fare_eur) AS avg_estimated_fare_eur
+FROM fct_booking
+WHERE accepted_driver_id IS NOT NULL
+GROUP BY accepted_driver_id, date_key

@@ -1,0 +1,5 @@
+-- Assigned bookings per driver, request day and status key.
+SELECT accepted_driver_id AS driver_id, date_key, booking_status_key, CAST(count(*) AS BIGINT) AS booking_count
+FROM fct_booking
+WHERE accepted_driver_id IS NOT NULL
+GROUP BY accepted_driver_id, date_key, booking_status_key

@@ -1,0 +1,11 @@
+-- Offers, offers whose booking went to the offered driver, distinct bookings and their ratio.
+SELECT o.driver_id, o.date_key,
+       CAST(count(*) AS BIGINT) AS offers_sent,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id = o.driver_id) AS BIGINT) AS bookings_assigned_from_offers,
+       CAST(count(DISTINCT o.booking_id) AS BIGINT) AS distinct_bookings_offered,
+       CASE WHEN count(DISTINCT o.booking_id) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE b.accepted_driver_id = o.driver_id) AS DOUBLE) / count(DISTINCT o.booking_id)
+       END AS offer_to_booking_ratio_created_anchor
+FROM fct_offer o
+LEFT JOIN fct_booking b ON b.booking_id = o.booking_id
+GROUP BY o.driver_id, o.date_key

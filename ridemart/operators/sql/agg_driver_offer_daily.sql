@@ -1,0 +1,13 @@
+-- Offer counts, distinct bookings and exact distance statistics per driver and offer day.
+SELECT driver_id, date_key,
+       CAST(count(*) AS BIGINT) AS offers_sent,
+       CAST(count(*) FILTER (WHERE is_read) AS BIGINT) AS offers_read,
+       CAST(count(*) FILTER (WHERE is_accepted) AS BIGINT) AS offers_accepted,
+       CAST(count(*) FILTER (WHERE is_canceled) AS BIGINT) AS offers_canceled,
+       CAST(count(DISTINCT booking_id) AS BIGINT) AS distinct_bookings_offered_count,
+       avg(route_distance_m) AS avg_route_distance_m,
+       quantile_cont(route_distance_m, 0.5) AS p50_route_distance_m,
+       quantile_cont(route_distance_m, 0.75) AS p75_route_distance_m,
+       quantile_cont(route_distance_m, 0.9) AS p90_route_distance_m
+FROM fct_offer
+GROUP BY driver_id, date_key

@@ -1,0 +1,9 @@
+-- Offers and same-day conversions per driver and offer day.
+SELECT o.driver_id, o.date_key,
+       CAST(count(*) AS BIGINT) AS offers_sent,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id = o.driver_id AND b.date_key = o.date_key) AS BIGINT) AS same_day_conversions,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id = o.driver_id AND b.date_key = o.date_key) AS DOUBLE) / count(*)
+           AS same_day_conversion_rate
+FROM fct_offer o
+LEFT JOIN fct_booking b ON b.booking_id = o.booking_id
+GROUP BY o.driver_id, o.date_key

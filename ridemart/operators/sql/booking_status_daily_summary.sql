@@ -1,0 +1,9 @@
+-- Bookings per request day and status.
+SELECT b.date_key, s.booking_status,
+       CAST(count(*) AS BIGINT) AS bookings,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id IS NOT NULL) AS BIGINT) AS assigned_bookings,
+       sum(b.estimated_route_fare_eur) AS fare_sum_eur,
+       avg(b.estimated_route_fare_eur) AS avg_fare_eur
+FROM fct_booking b
+JOIN dim_booking_status s ON s.booking_status_key = b.booking_status_key
+GROUP BY b.date_key, s.booking_status

@@ -1,0 +1,13 @@
+-- Files, rows, load times and rejected rows per raw table and load.
+SELECT 'raw_drivers' AS table_name, _batch_id, CAST(count(DISTINCT _source_uri) AS BIGINT) AS files,
+       CAST(count(*) AS BIGINT) AS row_count, min(_ingested_at) AS first_ingested_at,
+       max(_ingested_at) AS last_ingested_at, CAST(count(*) FILTER (WHERE error_code IS NOT NULL) AS BIGINT) AS rejected_rows
+FROM stg_drivers GROUP BY _batch_id
+UNION ALL
+SELECT 'raw_bookings', _batch_id, count(DISTINCT _source_uri), count(*), min(_ingested_at), max(_ingested_at),
+       count(*) FILTER (WHERE error_code IS NOT NULL)
+FROM stg_bookings GROUP BY _batch_id
+UNION ALL
+SELECT 'raw_offers', _batch_id, count(DISTINCT _source_uri), count(*), min(_ingested_at), max(_ingested_at),
+       count(*) FILTER (WHERE error_code IS NOT NULL)
+FROM stg_offers GROUP BY _batch_id

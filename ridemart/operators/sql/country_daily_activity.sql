@@ -1,0 +1,11 @@
+-- Mart activity per driver country and day.
+SELECT country, date_key,
+       CAST(count(*) AS BIGINT) AS drivers,
+       CAST(count(*) FILTER (WHERE offers_sent > 0) AS BIGINT) AS active_drivers,
+       CAST(sum(offers_sent) AS BIGINT) AS offers_sent,
+       CAST(sum(offers_accepted) AS BIGINT) AS offers_accepted,
+       CAST(sum(bookings_assigned_count_request_anchor) AS BIGINT) AS bookings_assigned,
+       sum(sum_estimated_fare_eur_request_anchor) AS fare_eur,
+       CASE WHEN sum(offers_sent) = 0 THEN NULL ELSE CAST(sum(offers_accepted) AS DOUBLE) / sum(offers_sent) END AS acceptance_rate
+FROM driver_activity_daily
+GROUP BY country, date_key

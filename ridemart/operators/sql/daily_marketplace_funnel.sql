@@ -1,0 +1,14 @@
+-- Daily funnel by booking request day.
+SELECT b.date_key,
+       CAST(count(*) AS BIGINT) AS bookings,
+       CAST(count(*) FILTER (WHERE o.n IS NOT NULL) AS BIGINT) AS offered_bookings,
+       CAST(coalesce(sum(o.n), 0) AS BIGINT) AS offers,
+       CAST(coalesce(sum(o.accepted), 0) AS BIGINT) AS accepted_offers,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id IS NOT NULL) AS BIGINT) AS assigned_bookings,
+       CAST(count(*) FILTER (WHERE o.n IS NOT NULL) AS DOUBLE) / count(*) AS offer_fill_rate,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id IS NOT NULL) AS DOUBLE) / count(*) AS assignment_rate
+FROM fct_booking b
+LEFT JOIN (
+    SELECT booking_id, count(*) AS n, count(*) FILTER (WHERE is_accepted) AS accepted FROM fct_offer GROUP BY booking_id
+) o ON o.booking_id = b.booking_id
+GROUP BY b.date_key

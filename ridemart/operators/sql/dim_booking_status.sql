@@ -1,0 +1,4 @@
+-- Distinct booking statuses with their hash key.
+SELECT DISTINCT md5(status) AS booking_status_key, status AS booking_status
+FROM silver_bookings
+WHERE status IS NOT NULL

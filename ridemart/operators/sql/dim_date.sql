@@ -1,0 +1,17 @@
+-- One row per calendar day of the run's calendar range.
+SELECT
+    CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
+    d AS date_day,
+    CAST(dayofweek(d) AS SMALLINT) AS day_of_week,
+    strftime(d, '%A') AS day_name,
+    dayofweek(d) IN (0, 6) AS is_weekend,
+    CAST(weekofyear(d) AS SMALLINT) AS week_of_year,
+    CAST(date_trunc('week', d) AS DATE) AS week_start_date,
+    CAST(month(d) AS SMALLINT) AS month,
+    strftime(d, '%B') AS month_name,
+    CAST(quarter(d) AS SMALLINT) AS quarter,
+    CAST(year(d) AS SMALLINT) AS year
+FROM (
+    SELECT CAST(generate_series AS DATE) AS d
+    FROM generate_series(DATE '{calendar_start}', DATE '{calendar_end}', INTERVAL 1 DAY)
+)

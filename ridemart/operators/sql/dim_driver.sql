@@ -1,0 +1,9 @@
+-- Current drivers with hash key, rating bucket and rated flag.
+SELECT md5(driver_id) AS driver_key, driver_id, date_registration, country, receive_marketing,
+       driver_rating, rating_count,
+       CASE WHEN driver_rating >= 0 AND driver_rating < 3 THEN '0-3'
+            WHEN driver_rating >= 3 AND driver_rating < 4 THEN '3-4'
+            WHEN driver_rating >= 4 AND driver_rating < 4.5 THEN '4-4.5'
+            WHEN driver_rating >= 4.5 AND driver_rating <= 5 THEN '4.5-5' END AS rating_bucket,
+       driver_rating IS NOT NULL AS is_rated
+FROM silver_drivers

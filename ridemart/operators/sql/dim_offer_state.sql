@@ -1,0 +1,4 @@
+-- Distinct offer states with their hash key.
+SELECT DISTINCT md5(state) AS offer_state_key, state AS offer_state
+FROM silver_offers
+WHERE state IS NOT NULL

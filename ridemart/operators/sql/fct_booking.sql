@@ -1,0 +1,6 @@
+-- Silver bookings requested on a calendar day, with date and status keys.
+SELECT b.booking_id, b.request_date_ts, d.date_key, s.booking_status_key, b.accepted_driver_id,
+       b.estimated_route_fare_eur
+FROM silver_bookings b
+JOIN dim_date d ON CAST(b.request_date_ts AS DATE) = d.date_day
+JOIN dim_booking_status s ON s.booking_status = b.status

@@ -1,0 +1,10 @@
+-- Silver offers created on a calendar day whose booking is in the booking fact.
+SELECT o.offer_id, o.booking_id, o.driver_id, o.created_date_ts, d.date_key, o.route_distance_m,
+       s.offer_state_key, o.driver_read,
+       o.state = 'ACCEPTED' AS is_accepted,
+       o.state = 'CANCELED' AS is_canceled,
+       coalesce(o.driver_read, FALSE) AS is_read
+FROM silver_offers o
+JOIN (SELECT booking_id FROM fct_booking) fb ON fb.booking_id = o.booking_id
+JOIN dim_date d ON CAST(o.created_date_ts AS DATE) = d.date_day
+JOIN dim_offer_state s ON s.offer_state = o.state

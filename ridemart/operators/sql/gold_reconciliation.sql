@@ -1,0 +1,15 @@
+-- Silver bookings and offers split into fact rows, gold quarantine and out-of-calendar rows.
+SELECT 'bookings' AS table_name,
+       (SELECT count(*) FROM silver_bookings) AS silver_rows,
+       (SELECT count(*) FROM fct_booking) AS fact_rows,
+       CAST(0 AS BIGINT) AS quarantine_rows,
+       (SELECT count(*) FROM silver_bookings
+         WHERE CAST(request_date_ts AS DATE) NOT IN (SELECT date_day FROM dim_date)) AS outside_calendar_rows
+UNION ALL
+SELECT 'offers',
+       (SELECT count(*) FROM silver_offers),
+       (SELECT count(*) FROM fct_offer),
+       (SELECT count(*) FROM quarantine_offer_invalid_booking),
+       (SELECT count(*) FROM silver_offers
+         WHERE booking_id IN (SELECT booking_id FROM fct_booking)
+           AND CAST(created_date_ts AS DATE) NOT IN (SELECT date_day FROM dim_date))

@@ -1,0 +1,8 @@
+-- Rows per table and days between the event's date and its load's date (UTC).
+SELECT 'raw_bookings' AS table_name,
+       CAST(CAST(_ingested_at AS DATE) - CAST(request_date_ts AS DATE) AS INTEGER) AS lateness_days,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM stg_bookings WHERE request_date_ts IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'raw_offers', CAST(CAST(_ingested_at AS DATE) - CAST(created_date_ts AS DATE) AS INTEGER), count(*)
+FROM stg_offers WHERE created_date_ts IS NOT NULL GROUP BY 2

@@ -1,0 +1,10 @@
+-- Newest valid staging row per booking id.
+SELECT * EXCLUDE (rn)
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY booking_id
+        ORDER BY _ingested_at DESC, _row_number DESC, _source_uri DESC, _batch_id DESC) AS rn
+    FROM stg_bookings
+    WHERE error_code IS NULL AND booking_id IS NOT NULL
+)
+WHERE rn = 1

@@ -1,0 +1,10 @@
+-- Newest valid staging row per driver id.
+SELECT * EXCLUDE (rn)
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY driver_id
+        ORDER BY _ingested_at DESC, _row_number DESC, _source_uri DESC, _batch_id DESC) AS rn
+    FROM stg_drivers
+    WHERE error_code IS NULL AND driver_id IS NOT NULL
+)
+WHERE rn = 1

@@ -1,0 +1,7 @@
+-- How many bookings received each number of offers.
+SELECT CAST(coalesce(o.n, 0) AS BIGINT) AS offers_per_booking,
+       CAST(count(*) AS BIGINT) AS bookings,
+       CAST(count(*) FILTER (WHERE b.accepted_driver_id IS NOT NULL) AS BIGINT) AS assigned_bookings
+FROM fct_booking b
+LEFT JOIN (SELECT booking_id, count(*) AS n FROM fct_offer GROUP BY booking_id) o ON o.booking_id = b.booking_id
+GROUP BY coalesce(o.n, 0)

@@ -1,0 +1,6 @@
+-- Raw booking rows that broke a rule.
+SELECT booking_id AS id, request_date_raw AS request_date, status_raw AS status,
+       accepted_driver_id_raw AS id_driver, estimated_route_fare_raw AS estimated_route_fare,
+       error_code, error_detail, _batch_id, _source_uri, _ingested_at, _row_number
+FROM stg_bookings
+WHERE error_code IS NOT NULL

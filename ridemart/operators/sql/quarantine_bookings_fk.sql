@@ -1,0 +1,8 @@
+-- Newest valid bookings whose accepted driver is set but unknown.
+SELECT booking_id AS id, request_date_raw AS request_date, status_raw AS status,
+       accepted_driver_id_raw AS id_driver, estimated_route_fare_raw AS estimated_route_fare,
+       'INVALID_ACCEPTED_DRIVER_FK' AS error_code,
+       'accepted_driver_id not found in silver.drivers' AS error_detail,
+       _batch_id, _source_uri, _ingested_at, _row_number
+FROM latest_bookings
+WHERE accepted_driver_id IS NOT NULL AND accepted_driver_id NOT IN (SELECT driver_id FROM silver_drivers)

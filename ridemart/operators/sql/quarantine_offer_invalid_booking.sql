@@ -1,0 +1,5 @@
+-- Silver offers whose booking is not in the booking fact.
+SELECT offer_id, booking_id, driver_id, created_date_ts, route_distance_m, state, driver_read,
+       'INVALID_BOOKING_FK' AS error_code, 'booking_id not found in gold.fct_booking' AS error_detail
+FROM silver_offers
+WHERE booking_id NOT IN (SELECT booking_id FROM fct_booking)

@@ -1,0 +1,6 @@
+-- Raw offer rows that broke a rule.
+SELECT offer_id AS id, created_date_raw AS datecreated, booking_id_raw AS bookingid, driver_id_raw AS driverid,
+       route_distance_raw AS routedistance, state_raw AS state, driver_read_raw AS driverread,
+       error_code, error_detail, _batch_id, _source_uri, _ingested_at, _row_number
+FROM stg_offers
+WHERE error_code IS NOT NULL

@@ -1,0 +1,19 @@
+-- Valid offers whose driver, booking or both are unknown.
+SELECT offer_id AS id, created_date_raw AS datecreated, booking_id_raw AS bookingid, driver_id_raw AS driverid,
+       route_distance_raw AS routedistance, state_raw AS state, driver_read_raw AS driverread,
+       CASE WHEN no_booking AND no_driver THEN 'INVALID_DRIVER_AND_BOOKING_FK'
+            WHEN no_driver THEN 'INVALID_DRIVER_FK'
+            ELSE 'INVALID_BOOKING_FK' END AS error_code,
+       CASE WHEN no_booking AND no_driver
+                THEN 'driver_id not found in silver.drivers AND booking_id not found in silver.bookings'
+            WHEN no_driver THEN 'driver_id not found in silver.drivers'
+            ELSE 'booking_id not found in silver.bookings' END AS error_detail,
+       _batch_id, _source_uri, _ingested_at, _row_number
+FROM (
+    SELECT *,
+           booking_id NOT IN (SELECT booking_id FROM silver_bookings) AS no_booking,
+           driver_id NOT IN (SELECT driver_id FROM silver_drivers) AS no_driver
+    FROM stg_offers
+    WHERE error_code IS NULL
+)
+WHERE no_booking OR no_driver

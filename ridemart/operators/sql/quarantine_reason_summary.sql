@@ -1,0 +1,8 @@
+-- Quarantined rows per quarantine table and reason code.
+SELECT 'quarantine_drivers' AS table_name, error_code, CAST(count(*) AS BIGINT) AS row_count FROM quarantine_drivers GROUP BY error_code
+UNION ALL SELECT 'quarantine_bookings', error_code, count(*) FROM quarantine_bookings GROUP BY error_code
+UNION ALL SELECT 'quarantine_offers', error_code, count(*) FROM quarantine_offers GROUP BY error_code
+UNION ALL SELECT 'quarantine_drivers_dup', error_code, count(*) FROM quarantine_drivers_dup GROUP BY error_code
+UNION ALL SELECT 'quarantine_bookings_fk', error_code, count(*) FROM quarantine_bookings_fk GROUP BY error_code
+UNION ALL SELECT 'quarantine_offers_fk', error_code, count(*) FROM quarantine_offers_fk GROUP BY error_code
+UNION ALL SELECT 'quarantine_offer_invalid_booking', error_code, count(*) FROM quarantine_offer_invalid_booking GROUP BY error_code

@@ -1,0 +1,12 @@
+-- Mart activity per driver rating bucket and day.
+SELECT d.rating_bucket, m.date_key,
+       CAST(count(*) AS BIGINT) AS drivers,
+       CAST(count(*) FILTER (WHERE m.offers_sent > 0) AS BIGINT) AS active_drivers,
+       CAST(sum(m.offers_sent) AS BIGINT) AS offers_sent,
+       CAST(sum(m.offers_accepted) AS BIGINT) AS offers_accepted,
+       CAST(sum(m.bookings_assigned_count_request_anchor) AS BIGINT) AS bookings_assigned,
+       sum(m.sum_estimated_fare_eur_request_anchor) AS fare_eur,
+       CASE WHEN sum(m.offers_sent) = 0 THEN NULL ELSE CAST(sum(m.offers_accepted) AS DOUBLE) / sum(m.offers_sent) END AS acceptance_rate
+FROM driver_activity_daily m
+JOIN dim_driver d ON d.driver_id = m.driver_id
+GROUP BY d.rating_bucket, m.date_key

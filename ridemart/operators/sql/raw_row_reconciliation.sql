@@ -1,0 +1,16 @@
+-- Where every raw row went.
+SELECT table_name, raw_rows, silver_rows, rule_quarantine_rows, key_quarantine_rows,
+       raw_rows - silver_rows - rule_quarantine_rows - key_quarantine_rows AS dropped_rows
+FROM (
+    SELECT 'raw_drivers' AS table_name,
+           (SELECT count(*) FROM raw_drivers) AS raw_rows,
+           (SELECT count(*) FROM silver_drivers) AS silver_rows,
+           (SELECT count(*) FROM quarantine_drivers) AS rule_quarantine_rows,
+           (SELECT count(*) FROM quarantine_drivers_dup) AS key_quarantine_rows
+    UNION ALL
+    SELECT 'raw_bookings', (SELECT count(*) FROM raw_bookings), (SELECT count(*) FROM silver_bookings),
+           (SELECT count(*) FROM quarantine_bookings), (SELECT count(*) FROM quarantine_bookings_fk)
+    UNION ALL
+    SELECT 'raw_offers', (SELECT count(*) FROM raw_offers), (SELECT count(*) FROM silver_offers),
+           (SELECT count(*) FROM quarantine_offers), (SELECT count(*) FROM quarantine_offers_fk)
+)

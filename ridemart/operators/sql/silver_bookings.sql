@@ -1,0 +1,5 @@
+-- Current state of each booking whose accepted driver is empty or known.
+SELECT booking_id, request_date_ts, status, accepted_driver_id, estimated_route_fare_eur,
+       _batch_id AS _source_batch_id, _source_uri, _ingested_at AS _bronze_ingested_at
+FROM latest_bookings
+WHERE accepted_driver_id IS NULL OR accepted_driver_id IN (SELECT driver_id FROM silver_drivers)

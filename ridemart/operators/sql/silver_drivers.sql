@@ -1,0 +1,4 @@
+-- Current state of each driver.
+SELECT driver_id, date_registration, driver_rating, rating_count, receive_marketing, country,
+       _batch_id AS _source_batch_id, _source_uri, _ingested_at AS _bronze_ingested_at
+FROM latest_drivers

@@ -1,0 +1,7 @@
+-- Valid offers whose booking and driver both exist in silver; repeats kept.
+SELECT offer_id, created_date_ts, booking_id, driver_id, route_distance_m, state, driver_read,
+       _batch_id AS _source_batch_id, _source_uri, _ingested_at AS _bronze_ingested_at
+FROM stg_offers
+WHERE error_code IS NULL
+  AND booking_id IN (SELECT booking_id FROM silver_bookings)
+  AND driver_id IN (SELECT driver_id FROM silver_drivers)

@@ -1,0 +1,6 @@
+-- Every driver on every reportable calendar day from registration on.
+SELECT d.driver_id, dt.date_key, dt.date_day
+FROM dim_driver d
+CROSS JOIN dim_date dt
+WHERE dt.date_day BETWEEN DATE '{spine_start}' AND DATE '{spine_end}'
+  AND dt.date_day >= d.date_registration

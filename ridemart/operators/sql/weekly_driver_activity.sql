@@ -1,0 +1,13 @@
+-- Each driver's mart activity per ISO week.
+SELECT m.driver_id, d.week_start_date,
+       CAST(count(*) AS BIGINT) AS days,
+       CAST(count(*) FILTER (WHERE m.offers_sent > 0) AS BIGINT) AS active_days,
+       CAST(sum(m.offers_sent) AS BIGINT) AS offers_sent,
+       CAST(sum(m.offers_accepted) AS BIGINT) AS offers_accepted,
+       CAST(sum(m.same_day_conversions) AS BIGINT) AS same_day_conversions,
+       CAST(sum(m.bookings_assigned_count_request_anchor) AS BIGINT) AS bookings_assigned,
+       sum(m.sum_estimated_fare_eur_request_anchor) AS fare_eur,
+       CASE WHEN sum(m.offers_sent) = 0 THEN NULL ELSE CAST(sum(m.offers_accepted) AS DOUBLE) / sum(m.offers_sent) END AS acceptance_rate
+FROM driver_activity_daily m
+JOIN dim_date d ON d.date_key = m.date_key
+GROUP BY m.driver_id, d.week_start_date

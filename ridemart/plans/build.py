@@ -237,6 +237,10 @@ class Build:
             self._tables[name] = df
         return self._tables[name]
 
+    def definition(self, name: str) -> DataFrame:
+        """A table as planned from its parents, before its contract is enforced."""
+        return self._definitions()[name]()
+
     def use(self, name: str, df: DataFrame) -> None:
         """Replace a table's definition, e.g. with a stored copy."""
         self._tables[name] = df

@@ -13,10 +13,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemart.operators import approx, quality, reports
 from ridemart.plans import runs
-from ridemart.plans.build import Build
+from ridemart.plans.build import STAGING_VIEWS, Build
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
+from ridemart.sources.bronze import BRONZE_TABLES
 
 
 def build_for(
@@ -228,3 +230,158 @@ def mart_refresh_run(spark: SparkSession, source_dir: str, run=None, warehouse=N
 def build_with_quality_gate(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
     """Build table by table, checking each at once; failures stop their descendants."""
     return runs.gated_build(build_for(spark, source_dir, run, warehouse))
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def _lazy_build(spark, source_dir, run=None) -> Build:
+    return Build.from_folder(spark, source_dir, run)
+
+
+def staging_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """NULL counts of every column staging declares not null."""
+    return quality.null_counts(_lazy_build(spark, source_dir, run).table, quality.STAGING_NOT_NULL)
+
+
+def silver_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """NULL counts of every column silver tables and rule quarantines declare not null."""
+    return quality.null_counts(_lazy_build(spark, source_dir, run).table, quality.SILVER_NOT_NULL)
+
+
+def gold_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """NULL counts of every column gold tables declare not null."""
+    return quality.null_counts(_lazy_build(spark, source_dir, run).table, quality.GOLD_NOT_NULL)
+
+
+def staging_lineage_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Raw-row identities that occur more than once in a staging result."""
+    return quality.repeated_lineage(
+        _lazy_build(spark, source_dir, run).table, quality.STAGING_LINEAGE_UNIQUE
+    )
+
+
+def silver_key_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Key values that repeat in the silver driver, booking and offer tables."""
+    return quality.repeated_keys(_lazy_build(spark, source_dir, run).table, quality.SILVER_UNIQUE)
+
+
+def gold_key_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Key values that repeat in gold dimensions and facts."""
+    return quality.repeated_keys(_lazy_build(spark, source_dir, run).table, quality.GOLD_UNIQUE)
+
+
+def accepted_values_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Values outside their fixed list, with counts."""
+    return quality.unlisted_values(_lazy_build(spark, source_dir, run).table, quality.ACCEPTED_VALUES)
+
+
+def silver_range_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Silver values outside their declared ranges."""
+    return quality.out_of_range(_lazy_build(spark, source_dir, run).table, quality.SILVER_RANGE)
+
+
+def silver_relationship_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Silver rows whose foreign key names no parent row."""
+    return quality.orphan_counts(
+        _lazy_build(spark, source_dir, run).table, quality.SILVER_RELATIONSHIPS
+    )
+
+
+def gold_relationship_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Gold rows whose foreign key names no parent row."""
+    return quality.orphan_counts(_lazy_build(spark, source_dir, run).table, quality.GOLD_RELATIONSHIPS)
+
+
+def schema_contract_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Whether each contracted table's columns equal its declared names, order and types."""
+    build = _lazy_build(spark, source_dir, run)
+    return quality.contract_report(spark, build.definition)
+
+
+def quality_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """All 137 declared checks with their failure counts."""
+    return quality.quality_report(_lazy_build(spark, source_dir, run).table)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def raw_row_reconciliation(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Where every raw row went: silver, a quarantine, or dropped as a superseded copy."""
+    return reports.raw_row_reconciliation(_lazy_build(spark, source_dir, run).table)
+
+
+def gold_reconciliation(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Silver bookings and offers split into facts, gold quarantine and out-of-calendar rows."""
+    build = _lazy_build(spark, source_dir, run)
+    return reports.gold_reconciliation(build.table, build.run)
+
+
+def quarantine_reason_summary(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Quarantined rows per quarantine table and reason code."""
+    return reports.quarantine_reason_summary(_lazy_build(spark, source_dir, run).table)
+
+
+def country_daily_activity(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Marketplace activity per driver country and day."""
+    return reports.country_daily_activity(_lazy(spark, source_dir, "driver_activity_daily", run))
+
+
+def rating_bucket_daily_activity(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Marketplace activity per driver rating bucket and day."""
+    return reports.rating_bucket_daily_activity(_lazy(spark, source_dir, "driver_activity_daily", run))
+
+
+def weekly_driver_activity(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Each driver's activity per ISO week."""
+    return reports.weekly_driver_activity(_lazy(spark, source_dir, "driver_activity_daily", run))
+
+
+def booking_status_daily_summary(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Bookings per request day and status, with assignment and fares."""
+    build = _lazy_build(spark, source_dir, run)
+    return reports.booking_status_daily_summary(build.table("fct_booking"), build.table("dim_booking_status"))
+
+
+def daily_marketplace_funnel(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Daily funnel from bookings to offers to assignments."""
+    build = _lazy_build(spark, source_dir, run)
+    return reports.daily_marketplace_funnel(build.table("fct_booking"), build.table("fct_offer"))
+
+
+def offers_per_booking_profile(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Distribution of offers received per booking."""
+    build = _lazy_build(spark, source_dir, run)
+    return reports.offers_per_booking_profile(build.table("fct_booking"), build.table("fct_offer"))
+
+
+def bronze_load_audit(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Files, rows, load times and rejected rows per raw table and load."""
+    build = _lazy_build(spark, source_dir, run)
+    staged = {raw: build.table(stg) for raw, stg in zip(BRONZE_TABLES, STAGING_VIEWS)}
+    return reports.bronze_load_audit(staged)
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Rows per table and days between event and load."""
+    build = _lazy_build(spark, source_dir, run)
+    return reports.late_arrival_profile(build.table("stg_bookings"), build.table("stg_offers"))
+
+
+# ---------------------------------------------------------------- approximations
+
+
+def approx_daily_active_drivers(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Offers and estimated distinct drivers per offer day."""
+    return approx.approx_daily_active_drivers(_lazy(spark, source_dir, "fct_offer", run))
+
+
+def approx_distinct_bookings_offered(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Offers and estimated distinct bookings per driver and offer day."""
+    return approx.approx_distinct_bookings_offered(_lazy(spark, source_dir, "fct_offer", run))
+
+
+def approx_route_distance_percentiles(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Route distance percentiles with bounded rank error per driver and offer day."""
+    return approx.approx_route_distance_percentiles(_lazy(spark, source_dir, "fct_offer", run))

@@ -1,0 +1,50 @@
+"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from datetime import datetime
+
+import duckdb
+
+from ridemart.sources.bronze import BRONZE_TABLES, bronze_path
+
+
+def duckdb_rows(source_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in BRONZE_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{bronze_path(source_dir, name)}')")
+    rel = con.execute(sql)
+    columns = [d[0] for d in rel.description]
+    return columns, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+
+
+def assert_same_rows(spark_df, columns, expected_rows, label=""):
+    actual = [tuple(_norm(r[c]) for c in columns) for r in spark_df.select(*columns).collect()]
+    expected = [tuple(_norm(v) for v in row) for row in expected_rows]
+    if Counter(actual) == Counter(expected):
+        return
+    assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
+    a_sorted, e_sorted = sorted(actual, key=_key), sorted(expected, key=_key)
+    for a, e in zip(a_sorted, e_sorted):
+        for col, x, y in zip(columns, a, e):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6), f"{label}.{col}: {x} != {y}\n{a}\n{e}"
+            else:
+                assert x == y, f"{label}.{col}: {x!r} != {y!r}\n{a}\n{e}"

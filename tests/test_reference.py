@@ -1,0 +1,74 @@
+"""Each job against its DuckDB reference query over the given raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ridemart.operators.reference_sql import reference_sql
+from ridemart.plans import jobs
+from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import data_dir
+
+TABLES = [
+    "stg_drivers",
+    "stg_bookings",
+    "stg_offers",
+    "silver_drivers",
+    "silver_bookings",
+    "silver_offers",
+    "quarantine_drivers",
+    "quarantine_bookings",
+    "quarantine_offers",
+    "quarantine_drivers_dup",
+    "quarantine_bookings_fk",
+    "quarantine_offers_fk",
+    "dim_date",
+    "dim_driver",
+    "dim_booking_status",
+    "dim_offer_state",
+    "fct_booking",
+    "fct_offer",
+    "quarantine_offer_invalid_booking",
+    "agg_driver_offer_daily",
+    "agg_driver_booking_request_daily",
+    "agg_driver_booking_daily",
+    "agg_driver_booking_status_daily",
+    "agg_driver_offer_created_daily",
+    "agg_driver_same_day_conversion",
+    "spine_driver_day",
+    "driver_activity_daily",
+]
+
+REPORTS = [
+    "staging_not_null_check",
+    "silver_not_null_check",
+    "gold_not_null_check",
+    "staging_lineage_unique_check",
+    "silver_key_unique_check",
+    "gold_key_unique_check",
+    "accepted_values_check",
+    "silver_range_check",
+    "silver_relationship_check",
+    "gold_relationship_check",
+    "quality_report",
+    "raw_row_reconciliation",
+    "gold_reconciliation",
+    "quarantine_reason_summary",
+    "country_daily_activity",
+    "rating_bucket_daily_activity",
+    "weekly_driver_activity",
+    "booking_status_daily_summary",
+    "daily_marketplace_funnel",
+    "offers_per_booking_profile",
+    "bronze_load_audit",
+    "late_arrival_profile",
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", TABLES + REPORTS)
+def test_matches_reference(spark, name, dataset):
+    source = data_dir(dataset)
+    columns, expected = duckdb_rows(source, reference_sql(name))
+    result = getattr(jobs, name)(spark, source)
+    assert_same_rows(result, columns, expected, name)

@@ -25,6 +25,15 @@ RAW_TO_TABLES = {
     "raw_offers": ("silver_offers", "quarantine_offers", "quarantine_offers_fk"),
 }
 
+RECONCILED_TABLES = tuple(t for group in RAW_TO_TABLES.values() for t in group)
+GOLD_RECONCILED_TABLES = (
+    "silver_bookings",
+    "fct_booking",
+    "silver_offers",
+    "fct_offer",
+    "quarantine_offer_invalid_booking",
+)
+
 QUARANTINES = (
     "quarantine_drivers",
     "quarantine_bookings",

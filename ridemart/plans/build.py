@@ -20,6 +20,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemart.descriptions import TABLES as TABLE_DESCRIPTIONS
+from ridemart.descriptions import column_description
 from ridemart.operators import metrics, silver, staging, star
 from ridemart.operators.quality import enforce_contract
 from ridemart.plans.store import TableStore
@@ -130,6 +132,17 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def with_descriptions(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with each column's description (and the table's) in its field metadata."""
+    table = TABLE_DESCRIPTIONS.get(name, "")
+    return df.select(
+        *[
+            df[c].alias(c, metadata={"comment": column_description(name, c), "table_comment": table})
+            for c in df.columns
+        ]
+    )
+
+
 class Build:
     """Lazily defined tables of one run over one set of raw tables."""
 
@@ -246,11 +259,20 @@ class Build:
         self._tables[name] = df
 
     # ------------------------------------------------------------ writing
-    def publish(self, name: str) -> DataFrame:
-        """Replace the stored table and read the rest of the run from the stored copy."""
+    def publish(self, name: str, resume: bool = False) -> DataFrame:
+        """Replace the stored table and read the rest of the run from the stored copy.
+
+        The table and its columns carry their descriptions. With ``resume``, a
+        table whose current version this same run already wrote is reused, so a
+        restarted run continues where it stopped.
+        """
         if self.store is None:
             raise RuntimeError("this build has no table store")
-        stored = self.store.replace(name, self.table(name), self.run.run_id)
+        df = with_descriptions(self.table(name), name)
+        if resume and self.store.current_run_id(name) == self.run.run_id:
+            stored = self.store.read(name, df.schema)
+        else:
+            stored = self.store.replace(name, df, self.run.run_id)
         self._tables[name] = stored
         self.published.append(name)
         return stored

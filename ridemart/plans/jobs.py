@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.operators import approx, quality, reports
-from ridemart.plans import runs
-from ridemart.plans.build import STAGING_VIEWS, Build
+from ridemart.plans import publish, runs
+from ridemart.plans.build import STAGING_VIEWS, STORED_TABLES, Build, ancestors
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
 from ridemart.sources.bronze import BRONZE_TABLES
@@ -239,6 +239,29 @@ def _lazy_build(spark, source_dir, run=None) -> Build:
     return Build.from_folder(spark, source_dir, run)
 
 
+def _built_tables(spark, source_dir, names, run=None, warehouse=None) -> Build:
+    """A build whose stored tables ``names`` (and their stored parents) are written first.
+
+    Reports and checks then scan the stored tables instead of re-deriving each
+    one from raw inside a single large plan.
+    """
+    needed = set(names)
+    for n in names:
+        needed |= ancestors(n)
+    build = build_for(spark, source_dir, run, warehouse)
+    try:
+        runs.publish_tables(build, [t for t in STORED_TABLES if t in needed])
+    finally:
+        build.clear_staged()
+    return build
+
+
+def _built(spark, source_dir, checks, run=None, warehouse=None) -> Build:
+    """A build with every table named by ``checks`` (as child or parent) stored."""
+    names = {c.table for c in checks} | {c.parent for c in checks if c.parent}
+    return _built_tables(spark, source_dir, names, run, warehouse)
+
+
 def staging_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """NULL counts of every column staging declares not null."""
     return quality.null_counts(_lazy_build(spark, source_dir, run).table, quality.STAGING_NOT_NULL)
@@ -246,12 +269,12 @@ def staging_not_null_check(spark: SparkSession, source_dir: str, run=None) -> Da
 
 def silver_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """NULL counts of every column silver tables and rule quarantines declare not null."""
-    return quality.null_counts(_lazy_build(spark, source_dir, run).table, quality.SILVER_NOT_NULL)
+    return quality.null_counts(_built(spark, source_dir, quality.SILVER_NOT_NULL, run).table, quality.SILVER_NOT_NULL)
 
 
 def gold_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """NULL counts of every column gold tables declare not null."""
-    return quality.null_counts(_lazy_build(spark, source_dir, run).table, quality.GOLD_NOT_NULL)
+    return quality.null_counts(_built(spark, source_dir, quality.GOLD_NOT_NULL, run).table, quality.GOLD_NOT_NULL)
 
 
 def staging_lineage_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
@@ -263,34 +286,33 @@ def staging_lineage_unique_check(spark: SparkSession, source_dir: str, run=None)
 
 def silver_key_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Key values that repeat in the silver driver, booking and offer tables."""
-    return quality.repeated_keys(_lazy_build(spark, source_dir, run).table, quality.SILVER_UNIQUE)
+    return quality.repeated_keys(_built(spark, source_dir, quality.SILVER_UNIQUE, run).table, quality.SILVER_UNIQUE)
 
 
 def gold_key_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Key values that repeat in gold dimensions and facts."""
-    return quality.repeated_keys(_lazy_build(spark, source_dir, run).table, quality.GOLD_UNIQUE)
+    return quality.repeated_keys(_built(spark, source_dir, quality.GOLD_UNIQUE, run).table, quality.GOLD_UNIQUE)
 
 
 def accepted_values_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Values outside their fixed list, with counts."""
-    return quality.unlisted_values(_lazy_build(spark, source_dir, run).table, quality.ACCEPTED_VALUES)
+    return quality.unlisted_values(_built(spark, source_dir, quality.ACCEPTED_VALUES, run).table, quality.ACCEPTED_VALUES)
 
 
 def silver_range_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Silver values outside their declared ranges."""
-    return quality.out_of_range(_lazy_build(spark, source_dir, run).table, quality.SILVER_RANGE)
+    return quality.out_of_range(_built(spark, source_dir, quality.SILVER_RANGE, run).table, quality.SILVER_RANGE)
 
 
 def silver_relationship_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Silver rows whose foreign key names no parent row."""
     return quality.orphan_counts(
-        _lazy_build(spark, source_dir, run).table, quality.SILVER_RELATIONSHIPS
-    )
+        _built(spark, source_dir, quality.SILVER_RELATIONSHIPS, run).table, quality.SILVER_RELATIONSHIPS)
 
 
 def gold_relationship_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Gold rows whose foreign key names no parent row."""
-    return quality.orphan_counts(_lazy_build(spark, source_dir, run).table, quality.GOLD_RELATIONSHIPS)
+    return quality.orphan_counts(_built(spark, source_dir, quality.GOLD_RELATIONSHIPS, run).table, quality.GOLD_RELATIONSHIPS)
 
 
 def schema_contract_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
@@ -301,7 +323,7 @@ def schema_contract_check(spark: SparkSession, source_dir: str, run=None) -> Dat
 
 def quality_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """All 137 declared checks with their failure counts."""
-    return quality.quality_report(_lazy_build(spark, source_dir, run).table)
+    return quality.quality_report(_built(spark, source_dir, quality.CHECKS, run).table)
 
 
 # ---------------------------------------------------------------- reports
@@ -309,18 +331,20 @@ def quality_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
 
 def raw_row_reconciliation(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Where every raw row went: silver, a quarantine, or dropped as a superseded copy."""
-    return reports.raw_row_reconciliation(_lazy_build(spark, source_dir, run).table)
+    build = _built_tables(spark, source_dir, reports.RECONCILED_TABLES, run)
+    return reports.raw_row_reconciliation(build.table)
 
 
 def gold_reconciliation(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Silver bookings and offers split into facts, gold quarantine and out-of-calendar rows."""
-    build = _lazy_build(spark, source_dir, run)
+    build = _built_tables(spark, source_dir, reports.GOLD_RECONCILED_TABLES, run)
     return reports.gold_reconciliation(build.table, build.run)
 
 
 def quarantine_reason_summary(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Quarantined rows per quarantine table and reason code."""
-    return reports.quarantine_reason_summary(_lazy_build(spark, source_dir, run).table)
+    build = _built_tables(spark, source_dir, reports.QUARANTINES, run)
+    return reports.quarantine_reason_summary(build.table)
 
 
 def country_daily_activity(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
@@ -385,3 +409,51 @@ def approx_distinct_bookings_offered(spark: SparkSession, source_dir: str, run=N
 def approx_route_distance_percentiles(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Route distance percentiles with bounded rank error per driver and offer day."""
     return approx.approx_route_distance_percentiles(_lazy(spark, source_dir, "fct_offer", run))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_staging_views(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Register the staging results as views computed when read; count each view."""
+    return publish.staging_view_counts(_lazy_build(spark, source_dir, run))
+
+
+def publish_table_replace(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Replace every stored table in one step each; row counts as read back."""
+    return publish.replace_all(build_for(spark, source_dir, run, warehouse))
+
+
+def publish_with_comments(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Replace every stored table with table and column descriptions; list them as stored."""
+    return publish.replace_all_with_descriptions(build_for(spark, source_dir, run, warehouse))
+
+
+class RunStopped(RuntimeError):
+    """Raised to stop a run part-way."""
+
+
+def rerun_after_interruption(
+    spark: SparkSession,
+    source_dir: str,
+    stop_after: int = 12,
+    run: RunSettings | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Recovery drill: stop a full rebuild after ``stop_after`` tables, then restart it.
+
+    The restart resumes the same run: tables it already stored are kept, the
+    rest are built from them. Returns the mart of the finished run.
+    """
+    settings = run or RunSettings()
+
+    def stop(name: str, count=[0]) -> None:
+        count[0] += 1
+        if count[0] >= stop_after:
+            raise RunStopped(f"stopped after {name}")
+
+    try:
+        runs.full_refresh(build_for(spark, source_dir, settings, warehouse), on_published=stop)
+    except RunStopped:
+        pass
+    return runs.full_refresh(build_for(spark, source_dir, settings, warehouse), resume=True)

@@ -8,6 +8,8 @@ and a retried run recomputes from stored inputs only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +32,38 @@ def _stage_for(build: Build, table: str, staged: set[str]) -> None:
             staged.add(name)
 
 
-def publish_tables(build: Build, tables: tuple[str, ...] | list[str]) -> None:
-    """Publish ``tables`` in order, staging shared intermediates on the way."""
+def publish_tables(
+    build: Build,
+    tables: tuple[str, ...] | list[str],
+    resume: bool = False,
+    on_published: Callable[[str], None] | None = None,
+) -> None:
+    """Publish ``tables`` in order, staging shared intermediates on the way.
+
+    ``on_published`` is told each table's name once it is stored.
+    """
     staged: set[str] = set()
     for name in tables:
-        _stage_for(build, name, staged)
-        build.publish(name)
-
-
-def full_refresh(build: Build) -> DataFrame:
-    """Publish staging as views and replace all 24 stored tables; return the mart."""
+        if not (resume and build.store.current_run_id(name) == build.run.run_id):
+            _stage_for(build, name, staged)
+        build.publish(name, resume=resume)
+        if on_published is not None:
+            on_published(name)
+
+
+def full_refresh(
+    build: Build, resume: bool = False, on_published: Callable[[str], None] | None = None
+) -> DataFrame:
+    """Publish staging as views and replace all 24 stored tables; return the mart.
+
+    Each table is replaced in one step (see ``TableStore``), so a run stopped
+    part-way leaves every table either as it was or fully replaced. Running the
+    same ``RunSettings`` again with ``resume`` keeps the tables that run already
+    stored and builds the rest from them.
+    """
     try:
         build.publish_views()
-        publish_tables(build, STORED_TABLES)
+        publish_tables(build, STORED_TABLES, resume=resume, on_published=on_published)
         return build.table(MART)
     finally:
         build.clear_staged()

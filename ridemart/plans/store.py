@@ -62,18 +62,28 @@ class TableStore:
         versions = self.versions(name)
         return f"{self.root}/{name}/{versions[-1]}" if versions else None
 
+    def current_run_id(self, name: str) -> str | None:
+        """Run id that wrote the current version, if any."""
+        versions = self.versions(name)
+        return versions[-1].split("-", 1)[1] if versions else None
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def replace(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
-        """Write ``df`` as the new current version of ``name`` and return it read back."""
+        """Write ``df`` as the new current version of ``name`` and return it read back.
+
+        The read-back uses the written schema (with its field metadata), so no
+        footer has to be scanned to infer it.
+        """
         version = f"{_PREFIX}{time.time_ns() // 1000:020d}-{run_id}"
         path = f"{self.root}/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

@@ -235,7 +235,12 @@ def silver_offers(
         .join(keys_of(bookings, "booking_id"), "booking_id", "left_semi")
         .join(keys_of(drivers, "driver_id"), "driver_id", "left_semi")
     )
-    return kept.select(*OFFER_ATTRIBUTES, *source_columns(), *run_columns(run))
+    return silver_offer_rows(kept, run)
+
+
+def silver_offer_rows(valid: DataFrame, run: RunSettings) -> DataFrame:
+    """Staged offer rows in the silver offer table's columns."""
+    return valid.select(*OFFER_ATTRIBUTES, *source_columns(), *run_columns(run))
 
 
 def quarantine_offers_fk(

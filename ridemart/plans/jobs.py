@@ -14,11 +14,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.operators import approx, quality, reports
-from ridemart.plans import publish, runs
-from ridemart.plans.build import STAGING_VIEWS, STORED_TABLES, Build, ancestors
+from ridemart.operators import silver as silver_ops
+from ridemart.plans import incremental, publish, runs
+from ridemart.plans.build import STAGING_VIEWS, STORED_TABLES, Build, ancestors, prepare_session
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
-from ridemart.sources.bronze import BRONZE_TABLES
+from ridemart.sources.bronze import BRONZE_TABLES, read_bronze_tables
 
 
 def build_for(
@@ -457,3 +458,33 @@ def rerun_after_interruption(
     except RunStopped:
         pass
     return runs.full_refresh(build_for(spark, source_dir, settings, warehouse), resume=True)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+
+def _replay(spark, source_dir, run, warehouse, bookings: bool, offers: bool) -> incremental.Replay:
+    settings = run or RunSettings()
+    raw = read_bronze_tables(spark, source_dir)
+    prepare_session(spark)
+    store = TableStore(spark, warehouse)
+    replay = incremental.Replay(spark, raw, store, settings, f"incremental/{settings.run_id}")
+    return replay.replay(bookings=bookings, offers=offers)
+
+
+def drivers_upsert_by_batch(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """The silver driver table kept current by merging each daily load in turn."""
+    replay = _replay(spark, source_dir, run, warehouse, bookings=False, offers=False)
+    return replay.silver_drivers()
+
+
+def bookings_upsert_by_batch(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """The silver booking table kept current load by load, re-checking accepted drivers."""
+    replay = _replay(spark, source_dir, run, warehouse, bookings=True, offers=False)
+    return replay.silver_bookings()
+
+
+def offers_append_by_batch(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """The silver offer table grown load by load, holding offers whose parents are missing."""
+    replay = _replay(spark, source_dir, run, warehouse, bookings=True, offers=True)
+    return silver_ops.silver_offer_rows(replay.published_offers(), replay.run)

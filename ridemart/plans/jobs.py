@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.operators import approx, quality, reports
 from ridemart.operators import silver as silver_ops
-from ridemart.plans import incremental, publish, runs
+from ridemart.plans import incremental, late_updates, publish, runs
 from ridemart.plans.build import STAGING_VIEWS, STORED_TABLES, Build, ancestors, prepare_session
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
@@ -488,3 +488,14 @@ def offers_append_by_batch(spark: SparkSession, source_dir: str, run=None, wareh
     """The silver offer table grown load by load, holding offers whose parents are missing."""
     replay = _replay(spark, source_dir, run, warehouse, bookings=True, offers=True)
     return silver_ops.silver_offer_rows(replay.published_offers(), replay.run)
+
+
+def late_offer_mart_update(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """The mart kept current load by load, recomputing only the driver-days each load touches."""
+    settings = run or RunSettings()
+    prepare_session(spark)
+    raw = read_bronze_tables(spark, source_dir)
+    replay = incremental.Replay(
+        spark, raw, TableStore(spark, warehouse), settings, f"incremental/{settings.run_id}"
+    )
+    return late_updates.maintain_mart(replay)

@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemart.operators import approx, quality, reports
 from ridemart.operators import silver as silver_ops
 from ridemart.plans import incremental, late_updates, publish, runs
-from ridemart.plans.build import STAGING_VIEWS, STORED_TABLES, Build, ancestors, prepare_session
+from ridemart.plans.build import (
+    STAGING_VIEWS,
+    STORED_TABLES,
+    Build,
+    ancestors,
+    checkpoint_folder,
+    prepare_session,
+)
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
 from ridemart.sources.bronze import BRONZE_TABLES, read_bronze_tables
+from ridemart.streaming import offers as offer_streams
 
 
 def build_for(
@@ -499,3 +507,31 @@ def late_offer_mart_update(spark: SparkSession, source_dir: str, run=None, wareh
         spark, raw, TableStore(spark, warehouse), settings, f"incremental/{settings.run_id}"
     )
     return late_updates.maintain_mart(replay)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_folders(spark: SparkSession, store: TableStore, kind: str, run_id: str) -> tuple[str, str]:
+    """Output folder in the warehouse and checkpoint folder for one streaming run."""
+    base = checkpoint_folder(spark) or f"{store.root}/_checkpoints"
+    return f"{store.root}/streams/{kind}-{run_id}", f"{base.rstrip('/')}/ridemart-{kind}-{run_id}"
+
+
+def offers_stream_staging(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Raw offers staged continuously; rejected rows also go to a quarantine output."""
+    settings = run or RunSettings()
+    store = TableStore(spark, warehouse)
+    output, checkpoint = _stream_folders(spark, store, "offers-staging", settings.run_id)
+    offer_streams.stage_offers(spark, source_dir, output, checkpoint, pattern="raw_offers.parquet")
+    return offer_streams.read_batches(spark, f"{output}/staged", "stg_offers")
+
+
+def offers_stream_daily_counts(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Per-driver daily offer counts kept current as offers, bookings and drivers stream in."""
+    settings = run or RunSettings()
+    store = TableStore(spark, warehouse)
+    output, checkpoint = _stream_folders(spark, store, "daily-counts", settings.run_id)
+    counts = offer_streams.DailyCounts(spark, store, output.split(f"{store.root}/", 1)[1], settings)
+    sources = {name: (source_dir, f"{name}.parquet") for name in BRONZE_TABLES}
+    return counts.run_available(sources, checkpoint)

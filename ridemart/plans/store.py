@@ -45,6 +45,9 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
+    def path_exists(self, path: str) -> bool:
+        return self._exists(path)
+
     def versions(self, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
         folder = f"{self.root}/{name}"

@@ -26,7 +26,7 @@ from ridemart.plans.build import (
 )
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
-from ridemart.sources.bronze import BRONZE_TABLES, read_bronze_tables
+from ridemart.sources.bronze import BRONZE_TABLES, read_bronze_tables, stream_location
 from ridemart.streaming import offers as offer_streams
 
 
@@ -523,7 +523,8 @@ def offers_stream_staging(spark: SparkSession, source_dir: str, run=None, wareho
     settings = run or RunSettings()
     store = TableStore(spark, warehouse)
     output, checkpoint = _stream_folders(spark, store, "offers-staging", settings.run_id)
-    offer_streams.stage_offers(spark, source_dir, output, checkpoint, pattern="raw_offers.parquet")
+    folder, pattern = stream_location(spark, source_dir, "raw_offers")
+    offer_streams.stage_offers(spark, folder, output, checkpoint, pattern=pattern)
     return offer_streams.read_batches(spark, f"{output}/staged", "stg_offers")
 
 
@@ -533,5 +534,5 @@ def offers_stream_daily_counts(spark: SparkSession, source_dir: str, run=None, w
     store = TableStore(spark, warehouse)
     output, checkpoint = _stream_folders(spark, store, "daily-counts", settings.run_id)
     counts = offer_streams.DailyCounts(spark, store, output.split(f"{store.root}/", 1)[1], settings)
-    sources = {name: (source_dir, f"{name}.parquet") for name in BRONZE_TABLES}
+    sources = {name: stream_location(spark, source_dir, name) for name in BRONZE_TABLES}
     return counts.run_available(sources, checkpoint)

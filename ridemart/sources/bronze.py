@@ -29,3 +29,18 @@ def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_bronze_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_bronze(spark, source_dir, name) for name in BRONZE_TABLES}
+
+
+def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name glob a stream of one raw table should watch.
+
+    A table written by Spark is a folder of part files and is watched as is; a
+    table landed as one file is watched through its parent folder and name.
+    """
+    path = bronze_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, None
+    return source_dir, f"{name}.parquet"

@@ -96,8 +96,19 @@ STORED_TABLES = (
     "driver_activity_daily",
 )
 
-# Intermediates worth writing once when several stored tables read them.
-SHARED_INTERMEDIATES = ("_latest_drivers", "_latest_bookings", "_fct_offer_rows", "_offer_measures")
+# Intermediates worth writing once when several stored tables read them: the
+# staging results (typing raw text is the costliest per-row work and three
+# tables read each), newest versions per key, offers paired with their
+# booking, and the per-driver-day offer measures.
+SHARED_INTERMEDIATES = (
+    "stg_drivers",
+    "stg_bookings",
+    "stg_offers",
+    "_latest_drivers",
+    "_latest_bookings",
+    "_fct_offer_rows",
+    "_offer_measures",
+)
 
 
 def ancestors(name: str) -> set[str]:
@@ -158,6 +169,7 @@ class Build:
         self.run = run or RunSettings()
         self.store = store
         self._tables: dict[str, DataFrame] = dict(raw)
+        self._raw_names = set(raw)
         self.published: list[str] = []
         self._stage_root: str | None = None
 
@@ -296,9 +308,15 @@ class Build:
         return staged
 
     def clear_staged(self) -> None:
-        """Remove the staging folder this run created, if any."""
+        """Remove the staging folder this run created, if any.
+
+        Definitions that may read staged files are forgotten, so later requests
+        derive them again from the raw tables or the stored copies.
+        """
         if self._stage_root is None:
             return
+        keep = self._raw_names | set(self.published)
+        self._tables = {k: v for k, v in self._tables.items() if k in keep}
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self._stage_root)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -19,12 +19,27 @@ def bronze_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than there are cores over all cores.
+
+    A raw table landed as one large file with one row group is scanned by a
+    single task, and typing raw text is the costliest per-row work of the
+    pipeline. A round-robin repartition (made deterministic by Spark's sort
+    before repartitioning) lets every core type a share. Tables already read
+    in enough partitions, as any large landing folder is, are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table, projected onto its declared column list and types."""
     if name not in BRONZE_TABLES:
         raise ValueError(f"unknown raw table {name!r}")
     schema = schema_of(name)
-    return spark.read.schema(schema).parquet(bronze_path(source_dir, name))
+    return spread(spark.read.schema(schema).parquet(bronze_path(source_dir, name)))
 
 
 def read_bronze_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -11,9 +11,10 @@ splits its input exactly.
 Scale notes. "Newest per key" is an aggregation (``max`` of a struct led by the
 recency columns) rather than a window: Spark combines it map-side before the
 shuffle, so a key holding a third of all rows never lands whole in one task.
-Key checks are semi or anti joins against the parent's key column only; rows
-whose foreign key is NULL bypass the join, so the many unassigned bookings do
-not pile up in one shuffle partition.
+Key checks are semi, anti or flagging left joins against the parent's key
+column only. A booking without a driver joins on its own id in a key part the
+parent never has, so the many unassigned bookings do not pile up in one
+shuffle partition.
 """
 
 from __future__ import annotations
@@ -177,25 +178,40 @@ def latest_bookings(stg_bookings: DataFrame) -> DataFrame:
     return newest_per_key(valid, ["booking_id"])
 
 
-def _assigned(latest: DataFrame) -> DataFrame:
-    return latest.where(F.col("accepted_driver_id").isNotNull())
+def with_driver_check(latest: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Bookings flagged ``_driver_known`` when their accepted driver is in ``drivers``.
+
+    The join key is ``(driver is NULL, coalesce(driver, booking_id))``. Parent
+    rows always have ``False`` in the first part, so a booking without a driver
+    never matches, and its key is its own booking id, so the many unassigned
+    bookings spread over the shuffle instead of sharing one NULL key. Driver
+    ids are unique in silver, so no booking is multiplied; one pass suffices.
+    """
+    accepted = F.col("accepted_driver_id")
+    left = latest.select(
+        "*",
+        accepted.isNull().alias("_no_driver"),
+        F.coalesce(accepted, F.col("booking_id")).alias("_driver_key"),
+    )
+    right = drivers.select(
+        F.lit(False).alias("_no_driver"),
+        F.col("driver_id").alias("_driver_key"),
+        F.lit(True).alias("_driver_known"),
+    )
+    return left.join(right, ["_no_driver", "_driver_key"], "left").drop("_no_driver", "_driver_key")
 
 
 def silver_bookings(latest: DataFrame, drivers: DataFrame, run: RunSettings) -> DataFrame:
     """Newest valid bookings whose accepted driver is empty or a known driver."""
-    unassigned = latest.where(F.col("accepted_driver_id").isNull())
-    known = _assigned(latest).join(
-        keys_of(drivers, "driver_id", "accepted_driver_id"), "accepted_driver_id", "left_semi"
-    )
-    kept = unassigned.unionByName(known.select(*unassigned.columns))
+    checked = with_driver_check(latest, drivers)
+    kept = checked.where(F.col("accepted_driver_id").isNull() | F.col("_driver_known").isNotNull())
     return kept.select(*BOOKING_ATTRIBUTES, *source_columns(), *run_columns(run))
 
 
 def quarantine_bookings_fk(latest: DataFrame, drivers: DataFrame, run: RunSettings) -> DataFrame:
     """Newest valid bookings naming a driver that silver does not know."""
-    unknown = _assigned(latest).join(
-        keys_of(drivers, "driver_id", "accepted_driver_id"), "accepted_driver_id", "left_anti"
-    )
+    checked = with_driver_check(latest, drivers)
+    unknown = checked.where(F.col("accepted_driver_id").isNotNull() & F.col("_driver_known").isNull())
     return unknown.select(
         *[F.col(src).alias(dst) for dst, src in _BOOKING_RAW.items()],
         F.lit(UNKNOWN_ACCEPTED_DRIVER[0]).alias("error_code"),

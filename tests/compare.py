@@ -36,15 +36,18 @@ def _key(row):
 
 
 def assert_same_rows(spark_df, columns, expected_rows, label=""):
-    actual = [tuple(_norm(r[c]) for c in columns) for r in spark_df.select(*columns).collect()]
-    expected = [tuple(_norm(v) for v in row) for row in expected_rows]
+    raw_actual = [tuple(r[c] for c in columns) for r in spark_df.select(*columns).collect()]
+    raw_expected = [tuple(row) for row in expected_rows]
+    actual = [tuple(_norm(v) for v in row) for row in raw_actual]
+    expected = [tuple(_norm(v) for v in row) for row in raw_expected]
     if Counter(actual) == Counter(expected):
         return
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
-    a_sorted, e_sorted = sorted(actual, key=_key), sorted(expected, key=_key)
+    a_sorted = [r for _, r in sorted(zip(actual, raw_actual), key=lambda p: _key(p[0]))]
+    e_sorted = [r for _, r in sorted(zip(expected, raw_expected), key=lambda p: _key(p[0]))]
     for a, e in zip(a_sorted, e_sorted):
         for col, x, y in zip(columns, a, e):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6), f"{label}.{col}: {x} != {y}\n{a}\n{e}"
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), f"{label}.{col}: {x} != {y}\n{a}\n{e}"
             else:
-                assert x == y, f"{label}.{col}: {x!r} != {y!r}\n{a}\n{e}"
+                assert _norm(x) == _norm(y), f"{label}.{col}: {x!r} != {y!r}\n{a}\n{e}"

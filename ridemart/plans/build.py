@@ -96,21 +96,6 @@ STORED_TABLES = (
     "driver_activity_daily",
 )
 
-# Intermediates worth writing once when several stored tables read them: the
-# staging results (typing raw text is the costliest per-row work and three
-# tables read each), newest versions per key, offers paired with their
-# booking, and the per-driver-day offer measures.
-SHARED_INTERMEDIATES = (
-    "stg_drivers",
-    "stg_bookings",
-    "stg_offers",
-    "_latest_drivers",
-    "_latest_bookings",
-    "_fct_offer_rows",
-    "_offer_measures",
-)
-
-
 def ancestors(name: str) -> set[str]:
     """Every table ``name`` depends on, directly or not (raw tables excluded)."""
     seen: set[str] = set()

@@ -41,7 +41,12 @@ def build_for(
 
 
 def _stored(spark, source_dir, name, run, warehouse) -> DataFrame:
-    return build_for(spark, source_dir, run, warehouse).publish(name)
+    build = build_for(spark, source_dir, run, warehouse)
+    try:
+        runs.publish_tables(build, [name])
+    finally:
+        build.clear_staged()
+    return build.table(name)
 
 
 def _lazy(spark, source_dir, name, run) -> DataFrame:

@@ -1,35 +1,37 @@
 """Whole runs: full rebuild, mart-only rebuild, and a rebuild gated by checks.
 
-A run publishes tables parents-first. Shared intermediates are staged once (see
-``Build.stage``) just before their first consumer is written, and every stored
-table is read back from storage by its children, so no table is computed twice
-and a retried run recomputes from stored inputs only.
+A run publishes tables parents-first. Every stored table is read back from
+storage by its children, and any other table that two or more tables of the
+run need is staged once (see ``Build.stage``) just before its first consumer is
+written, so no table is computed twice and a retried run recomputes from
+stored inputs only.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators import quality
-from ridemart.plans.build import GRAPH, SHARED_INTERMEDIATES, STAGING_VIEWS, STORED_TABLES, Build, ancestors
+from ridemart.plans.build import GRAPH, STAGING_VIEWS, STORED_TABLES, Build, ancestors
 
 MART = "driver_activity_daily"
 
 
-def _stage_for(build: Build, table: str, staged: set[str]) -> None:
-    """Stage shared intermediates ``table`` needs that are not staged yet."""
-    for name in sorted(ancestors(table) | {table}):
-        if name in SHARED_INTERMEDIATES and name not in staged:
-            # parents of the intermediate first
-            for parent in GRAPH[name]:
-                if parent in SHARED_INTERMEDIATES and parent not in staged:
-                    build.stage(parent)
-                    staged.add(parent)
-            build.stage(name)
-            staged.add(name)
+def tables_to_stage(targets: list[str] | tuple[str, ...]) -> list[str]:
+    """Tables worth writing once: needed by two or more tables of the run, not published.
+
+    Published tables are read back from storage by their children already;
+    anything else with several consumers would be recomputed by each of them.
+    """
+    needed = set(targets)
+    for t in targets:
+        needed |= ancestors(t)
+    consumers = Counter(p for t in needed for p in GRAPH.get(t, ()) if p in GRAPH)
+    return [n for n in GRAPH if n in needed and n not in targets and consumers[n] >= 2]
 
 
 def publish_tables(
@@ -38,14 +40,19 @@ def publish_tables(
     resume: bool = False,
     on_published: Callable[[str], None] | None = None,
 ) -> None:
-    """Publish ``tables`` in order, staging shared intermediates on the way.
+    """Publish ``tables`` in order, staging shared intermediates just before first use.
 
     ``on_published`` is told each table's name once it is stored.
     """
+    to_stage = tables_to_stage(list(tables))
     staged: set[str] = set()
     for name in tables:
         if not (resume and build.store.current_run_id(name) == build.run.run_id):
-            _stage_for(build, name, staged)
+            needed = ancestors(name)
+            for inter in to_stage:
+                if inter in needed and inter not in staged:
+                    build.stage(inter)
+                    staged.add(inter)
         build.publish(name, resume=resume)
         if on_published is not None:
             on_published(name)
@@ -94,6 +101,7 @@ def gated_build(build: Build) -> DataFrame:
     order = list(STAGING_VIEWS) + list(STORED_TABLES)
     status: dict[str, str] = {}
     staged: set[str] = set()
+    to_stage = tables_to_stage(list(STORED_TABLES))
     try:
         for name in order:
             parents = {a for a in ancestors(name) if a in status}
@@ -103,7 +111,10 @@ def gated_build(build: Build) -> DataFrame:
             if name in STAGING_VIEWS:
                 build.table(name).createOrReplaceTempView(name)
             else:
-                _stage_for(build, name, staged)
+                for inter in to_stage:
+                    if inter in ancestors(name) and inter not in staged:
+                        build.stage(inter)
+                        staged.add(inter)
                 build.publish(name)
             checks = quality.checks_of(name)
             if not checks:

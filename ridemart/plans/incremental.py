@@ -14,9 +14,10 @@ offer whose parent arrives in the same load is accepted at once.
   touched can leave. Rows already seen (by raw-row identity) are skipped, so a
   load processed twice adds nothing.
 
-Every merge is a DataFrame operation. After each load the state is written
-through the table store and read back, so it is durable and every plan spans
-one load only.
+Every merge is a DataFrame operation. The typed raw rows are written once,
+partitioned by load id, so a load reads only its own partition. After each
+load the state is written through the table store and read back, so it is
+durable and every plan spans one load only.
 """
 
 from __future__ import annotations
@@ -123,9 +124,12 @@ class Replay:
         self.spark, self.raw, self.store, self.run = spark, raw, store, run
         self.namespace = namespace
         self.stg = {
-            "drivers": staging.stg_drivers(raw["raw_drivers"]),
-            "bookings": staging.stg_bookings(raw["raw_bookings"]),
-            "offers": staging.stg_offers(raw["raw_offers"]),
+            name: self._by_load(name, stage(raw[f"raw_{name}"]))
+            for name, stage in (
+                ("drivers", staging.stg_drivers),
+                ("bookings", staging.stg_bookings),
+                ("offers", staging.stg_offers),
+            )
         }
         empty_d = silver.valid_rows(self.stg["drivers"], "driver_id").select(*DRIVER_STATE).limit(0)
         empty_b = silver.latest_bookings(self.stg["bookings"]).limit(0)
@@ -133,6 +137,12 @@ class Replay:
         empty_o = self.stg["offers"].select(*offer_cols, F.lit(False).alias(PUBLISHED)).limit(0)
         self.state = SilverState(empty_d, empty_b, empty_o)
 
+    def _by_load(self, name: str, staged: DataFrame) -> DataFrame:
+        """Typed rows written once, partitioned by load, so each load reads only its own."""
+        path = f"{self.store.root}/{self.namespace}/loads-{self.run.run_id}/{name}"
+        staged.repartition("_batch_id").write.mode("overwrite").partitionBy("_batch_id").parquet(path)
+        return self.spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
+
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.replace(f"{self.namespace}/{name}", df, self.run.run_id)
 

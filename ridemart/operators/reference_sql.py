@@ -85,6 +85,14 @@ DEPENDS: dict[str, tuple[str, ...]] = {
         "fct_offer",
         "quarantine_offer_invalid_booking",
     ),
+    "quarantine_trend_daily": (
+        "quarantine_drivers",
+        "quarantine_bookings",
+        "quarantine_offers",
+        "quarantine_drivers_dup",
+        "quarantine_bookings_fk",
+        "quarantine_offers_fk",
+    ),
     "quarantine_reason_summary": (
         "quarantine_drivers",
         "quarantine_bookings",

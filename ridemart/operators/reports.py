@@ -240,3 +240,32 @@ def late_arrival_profile(stg_bookings: DataFrame, stg_offers: DataFrame) -> Data
     return lateness(stg_bookings, "request_date_ts", "raw_bookings").unionByName(
         lateness(stg_offers, "created_date_ts", "raw_offers")
     )
+
+
+# Quarantine tables that carry the load time of their rows, and its column.
+QUARANTINE_LOAD_TIME = {
+    "quarantine_drivers": "_ingested_at",
+    "quarantine_bookings": "_ingested_at",
+    "quarantine_offers": "_ingested_at",
+    "quarantine_drivers_dup": "_bronze_ingested_at",
+    "quarantine_bookings_fk": "_ingested_at",
+    "quarantine_offers_fk": "_ingested_at",
+}
+
+
+def quarantine_trend_daily(tables: Tables) -> DataFrame:
+    """Quarantined rows per quarantine table, reason code and UTC load day.
+
+    A source that starts sending bad rows shows up as a jump on its load day.
+    The gold quarantine carries no load time and is left out.
+    """
+    out = None
+    for name, loaded in QUARANTINE_LOAD_TIME.items():
+        part = (
+            tables(name)
+            .groupBy("error_code", utc_date(F.col(loaded)).alias("load_date"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "error_code", "load_date", "row_count")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

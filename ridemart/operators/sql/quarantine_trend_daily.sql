@@ -1,0 +1,7 @@
+-- Quarantined rows per quarantine table, reason code and UTC load day.
+SELECT 'quarantine_drivers' AS table_name, error_code, CAST(_ingested_at AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS row_count FROM quarantine_drivers GROUP BY 2, 3
+UNION ALL SELECT 'quarantine_bookings', error_code, CAST(_ingested_at AS DATE), count(*) FROM quarantine_bookings GROUP BY 2, 3
+UNION ALL SELECT 'quarantine_offers', error_code, CAST(_ingested_at AS DATE), count(*) FROM quarantine_offers GROUP BY 2, 3
+UNION ALL SELECT 'quarantine_drivers_dup', error_code, CAST(_bronze_ingested_at AS DATE), count(*) FROM quarantine_drivers_dup GROUP BY 2, 3
+UNION ALL SELECT 'quarantine_bookings_fk', error_code, CAST(_ingested_at AS DATE), count(*) FROM quarantine_bookings_fk GROUP BY 2, 3
+UNION ALL SELECT 'quarantine_offers_fk', error_code, CAST(_ingested_at AS DATE), count(*) FROM quarantine_offers_fk GROUP BY 2, 3

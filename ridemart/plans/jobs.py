@@ -460,10 +460,11 @@ def rerun_after_interruption(
     rest are built from them. Returns the mart of the finished run.
     """
     settings = run or RunSettings()
+    stored: list[str] = []
 
-    def stop(name: str, count=[0]) -> None:
-        count[0] += 1
-        if count[0] >= stop_after:
+    def stop(name: str) -> None:
+        stored.append(name)
+        if len(stored) >= stop_after:
             raise RunStopped(f"stopped after {name}")
 
     try:
@@ -541,3 +542,9 @@ def offers_stream_daily_counts(spark: SparkSession, source_dir: str, run=None, w
     counts = offer_streams.DailyCounts(spark, store, output.split(f"{store.root}/", 1)[1], settings)
     sources = {name: stream_location(spark, source_dir, name) for name in BRONZE_TABLES}
     return counts.run_available(sources, checkpoint)
+
+
+def quarantine_trend_daily(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Quarantined rows per quarantine table, reason code and load day."""
+    build = _built_tables(spark, source_dir, list(reports.QUARANTINE_LOAD_TIME), run)
+    return reports.quarantine_trend_daily(build.table)

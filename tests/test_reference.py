@@ -62,6 +62,7 @@ REPORTS = [
     "offers_per_booking_profile",
     "bronze_load_audit",
     "late_arrival_profile",
+    "quarantine_trend_daily",
 ]
 
 

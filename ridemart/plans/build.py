@@ -68,6 +68,13 @@ GRAPH: dict[str, tuple[str, ...]] = {
 
 STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
 
+# Large day-grained tables stored one folder per day, so date filters prune files.
+PARTITIONED = {
+    "fct_booking": "date_key",
+    "fct_offer": "date_key",
+    "driver_activity_daily": "date_key",
+}
+
 # The 24 stored tables of a full rebuild, in an order where parents come first.
 STORED_TABLES = (
     "silver_drivers",
@@ -269,7 +276,7 @@ class Build:
         if resume and self.store.current_run_id(name) == self.run.run_id:
             stored = self.store.read(name, df.schema)
         else:
-            stored = self.store.replace(name, df, self.run.run_id)
+            stored = self.store.replace(name, df, self.run.run_id, PARTITIONED.get(name))
         self._tables[name] = stored
         self.published.append(name)
         return stored

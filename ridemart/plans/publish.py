@@ -49,10 +49,13 @@ def replace_all(build: Build) -> DataFrame:
 
 
 def stored_descriptions(build: Build, tables=STORED_TABLES) -> DataFrame:
-    """``table_name, column_name, table_comment, column_comment`` as read back from storage."""
+    """``table_name, column_name, table_comment, column_comment`` as read back from storage.
+
+    ``build`` must have published ``tables``; its copies are the stored ones.
+    """
     rows = []
     for name in tables:
-        for field in build.store.read(name).schema.fields:
+        for field in build.table(name).schema.fields:
             meta = field.metadata or {}
             rows.append((name, field.name, meta.get("table_comment"), meta.get("comment")))
     return build.spark.createDataFrame(

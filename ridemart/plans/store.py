@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SUCCESS = "_SUCCESS"
 _PREFIX = "v="
@@ -73,20 +74,36 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def _open(self, path: str, schema=None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(path)
+        # partition columns come back last and without metadata: restore both
+        df = self.spark.read.schema(schema).parquet(path)
+        return df.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema.fields])
+
     def read(self, name: str, schema=None) -> DataFrame:
+        """The current version; with ``schema``, in its column order and field metadata."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        return self._open(path, schema)
 
-    def replace(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, run_id: str, partition_by: str | None = None
+    ) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back.
 
-        The read-back uses the written schema (with its field metadata), so no
-        footer has to be scanned to infer it.
+        With ``partition_by`` the table is stored in one folder per value of that
+        column, so readers filtering on it skip the other folders. Rows are
+        rebalanced on the column first: adaptive execution then splits large
+        values and merges small ones, so each folder gets files of a sensible
+        size however the values are spread. The read-back uses the written
+        schema, so no footer has to be scanned to infer it.
         """
         version = f"{_PREFIX}{time.time_ns() // 1000:020d}-{run_id}"
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        if partition_by is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        return self._open(path, df.schema)

@@ -150,12 +150,28 @@ class DailyCounts:
         return valid.select("driver_id", date_key(utc_date(F.col("created_date_ts"))).alias("date_key")).distinct()
 
     def _recompute(self, keys: DataFrame) -> DataFrame:
+        """Counts of the driver-days in ``keys``, from the logs.
+
+        An offer's fate depends only on its own booking's versions and on
+        whether its driver and that booking's driver exist, so the logs are cut
+        down to those keys before the newest versions are taken.
+        """
         run = self.run
-        drivers = silver.silver_drivers(silver.latest_drivers(self.log("raw_drivers")), run)
-        bookings = silver.silver_bookings(silver.latest_bookings(self.log("raw_bookings")), drivers, run)
         offers = self.log("raw_offers")
         offers = offers.withColumn("date_key", date_key(utc_date(F.col("created_date_ts"))))
         offers = offers.join(keys, KEYS, "left_semi").drop("date_key")
+        booking_ids = offers.select("booking_id").distinct()
+        latest_b = silver.latest_bookings(self.log("raw_bookings").join(booking_ids, "booking_id", "left_semi"))
+        driver_ids = (
+            offers.select("driver_id")
+            .unionByName(latest_b.select(F.col("accepted_driver_id").alias("driver_id")))
+            .where(F.col("driver_id").isNotNull())
+            .distinct()
+        )
+        drivers = silver.silver_drivers(
+            silver.latest_drivers(self.log("raw_drivers").join(driver_ids, "driver_id", "left_semi")), run
+        )
+        bookings = silver.silver_bookings(latest_b, drivers, run)
         kept = silver.silver_offers(offers, drivers, bookings, run)
         fct_rows = star.fct_offer_rows(star.offers_with_booking(kept, star.fct_booking(bookings, run)), run)
         return metrics.agg_driver_offer_daily(metrics.offer_measures(fct_rows), run)

@@ -59,19 +59,35 @@ def touched_days(replay: Replay, batch_id: str, previous_bookings: DataFrame) ->
 
 
 def recompute(replay: Replay, days: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Mart rows for the touched driver-days, and the keys they replace."""
+    """Mart rows for the touched driver-days, and the keys they replace.
+
+    Only drivers named by the keys, the offers on those days, and the bookings
+    those offers or drivers refer to are read from the state.
+    """
     run = replay.run
+    key_drivers = days.select("driver_id").unionByName(drivers).distinct()
     silver_d = silver.silver_drivers(replay.state.drivers, run)
-    silver_b = silver.silver_bookings(replay.state.bookings, silver_d, run)
-    fct_b = star.fct_booking(silver_b, run)
-    spine_all = metrics.spine_rows(star.dim_driver(silver_d, run), run)
-    keys = days.unionByName(spine_all.join(drivers, "driver_id", "left_semi").select(*KEYS)).distinct()
-    spine = spine_all.join(keys, KEYS, "left_semi")
+    spine_d = metrics.spine_rows(star.dim_driver(silver_d.join(key_drivers, "driver_id", "left_semi"), run), run)
+    keys = days.unionByName(spine_d.join(drivers, "driver_id", "left_semi").select(*KEYS)).distinct()
+    spine = spine_d.join(keys, KEYS, "left_semi")
     offers = silver.silver_offer_rows(replay.published_offers(), run)
     offers = offers.withColumn("date_key", date_key(utc_date(F.col("created_date_ts"))))
     offers = offers.join(keys, KEYS, "left_semi").drop("date_key")
+    booking_ids = (
+        offers.select("booking_id")
+        .unionByName(
+            replay.state.bookings.join(
+                key_drivers.withColumnRenamed("driver_id", "accepted_driver_id"), "accepted_driver_id", "left_semi"
+            ).select("booking_id")
+        )
+        .distinct()
+    )
+    bookings_state = replay.state.bookings.join(booking_ids, "booking_id", "left_semi")
+    fct_b = star.fct_booking(silver.silver_bookings(bookings_state, silver_d, run), run)
     fct_rows = star.fct_offer_rows(star.offers_with_booking(offers, fct_b), run)
-    bookings = fct_b.join(keys.withColumnRenamed("driver_id", "accepted_driver_id"), ["accepted_driver_id", "date_key"], "left_semi")
+    bookings = fct_b.join(
+        keys.withColumnRenamed("driver_id", "accepted_driver_id"), ["accepted_driver_id", "date_key"], "left_semi"
+    )
     rows = metrics.driver_activity_daily(
         spine, metrics.offer_measures(fct_rows), metrics.booking_measures(bookings), run
     )

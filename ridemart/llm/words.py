@@ -75,15 +75,18 @@ def row_chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
         first = last
 
 
-def split_words(texts: pa.Array, of_words: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Cut a text column into words of the bytes marked in ``of_words``."""
+def split_words(texts: pa.Array, of_words: np.ndarray, limit: int = CHUNK_BYTES, fold: np.ndarray = LOWER) -> Iterator[Words]:
+    """Cut a text column into words of the bytes marked in ``of_words``.
+
+    ``fold`` maps each byte before it is looked up and hashed.
+    """
     if not len(texts):
         return
     data, offsets = byte_column(texts)
     for first, last in row_chunks(offsets, limit):
         begin = offsets[first]
         rows = offsets[first : last + 1] - begin
-        lower = LOWER[data[begin : offsets[last]]]
+        lower = fold[data[begin : offsets[last]]]
         inside = of_words[lower]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -127,6 +130,14 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def hash_spans(hashes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """A hash of each run ``hashes[first:last]``, in any order and overlapping."""
+    powers, inverse = _powers_to(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[lasts] - sums[firsts]) * inverse[firsts])
+
+
 def hash_words(words: Words) -> np.ndarray:
     return hash_ranges(words.data, words.starts, words.ends)
 

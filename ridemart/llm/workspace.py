@@ -35,7 +35,7 @@ class Workspace:
     def store(self, table: DataFrame) -> DataFrame:
         self.written += 1
         path = f"{self.folder}/{self.written:03d}"
-        table.write.parquet(path)
+        table.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(table.schema).parquet(path)
         stored.stored_at = path
         return stored

@@ -88,6 +88,15 @@ def _similar(percent: int):
     return compare
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = batch.column("node").to_numpy()
+        for words in split_words(batch.column("text"), NOT_SPACE):
+            sets = hash_shingles(hash_words(words), words.bounds, SHINGLE_WORDS)
+            owners = np.repeat(nodes[words.first : words.last], [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(sets).view(np.int64))], names=["node", "shingle"])
+
+
 def _confirm(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs (``node``, ``centre``) whose full shingle sets are similar, as edges ``a``, ``b``.
 
@@ -101,7 +110,7 @@ def _confirm(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         F.col("centre").alias("node"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     )
     return (
-        texts.join(members.union(centres), "node")
+        texts.join(members.union(centres).hint("merge"), "node")
         .repartition("centre", "part")
         .sortWithinPartitions("centre", "part", F.col("node") != F.col("centre"))
         .select("node", "centre", "text")
@@ -116,36 +125,53 @@ def _links(texts: DataFrame, buckets: DataFrame, percent: int, work: Workspace)
     the smallest number, then with the one of the largest; that joins large
     groups of near copies in a number of comparisons in proportion to their
     size. What shares a bucket and is still apart is then compared pair by
-    pair, so no link is lost.
+    pair, unless the shingles that each text has alone rule a link out. So no
+    link is lost, and a large group of loosely similar texts doesn't cost the
+    square of its size.
     """
     tried = work.store(
         buckets.join(buckets.groupBy("key").agg(F.min("node").alias("centre")), "key")
         .groupBy("node").agg(F.min("centre").alias("centre")).where("node != centre")
     )
     edges = work.store(_confirm(texts, tried, percent))
-    for last in (False, True):
-        roots = connected_components(edges, work)
-        apart = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_keys = (
-            apart.groupBy("key")
-            .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("node").alias("centre"))
-            .where("low != high")
-        )
-        apart = work.store(apart.join(open_keys.select("key", "centre"), "key"))
-        if last:
-            other = apart.select("key", F.col("node").alias("centre"), F.col("root").alias("other"), F.col("n_shingles").alias("size"))
-            pairs = (
-                apart.drop("centre").join(other, "key")
-                .where("node > centre and root != other")
-                .where(f"100 * least(n_shingles, size) >= {percent} * greatest(n_shingles, size)")
-            )
-        else:
-            pairs = apart.groupBy("node").agg(F.min("centre").alias("centre")).where("node != centre")
-        pairs = pairs.select("node", "centre").distinct()
-        new = work.store(pairs.join(tried, ["node", "centre"], "left_anti"))
-        edges = work.store(edges.union(_confirm(texts, new, percent)))
-        tried = work.store(tried.union(new))
-    return edges
+    apart = _still_apart(buckets, connected_components(edges, work), work)
+    again = apart.groupBy("node").agg(F.min("centre").alias("centre")).where("node != centre")
+    again = work.store(again.join(tried, ["node", "centre"], "left_anti"))
+    edges = work.store(edges.union(_confirm(texts, again, percent)))
+    tried = tried.union(again)
+
+    apart = _still_apart(buckets, connected_components(edges, work), work)
+    alone = (
+        texts.join(apart.select("node").distinct(), "node", "left_semi")
+        .mapInArrow(_shingles, "node long, shingle long")
+        .groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("texts")).where("texts = 1")
+        .groupBy("node").agg(F.count("*").alias("alone"))
+    )
+    apart = work.store(
+        apart.join(alone, "node", "left").select(
+            "key", "node", "root", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")
+        ).where(f"100 * common >= {percent} * n_shingles")
+    )
+    other = apart.toDF("key", "centre", "other", "size", "most")
+    rest = (
+        apart.join(other, "key")
+        .where("node > centre and root != other")
+        .where(f"{100 + percent} * least(common, most) >= {percent} * (n_shingles + size)")
+        .select("node", "centre").distinct()
+    )
+    rest = work.store(rest.join(tried, ["node", "centre"], "left_anti"))
+    return work.store(edges.union(_confirm(texts, rest, percent)))
+
+
+def _still_apart(buckets: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
+    """Buckets that hold texts of several components, with each text's ``root`` and a new centre."""
+    placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = (
+        placed.groupBy("key")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("node").alias("centre"))
+        .where("low != high")
+    )
+    return work.store(placed.join(mixed.select("key", "centre"), "key"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "
     members = firsts.select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     buckets = work.store(members.join(shared.select("key"), "key", "left_semi"))
-    edges = _links(rows.select("node", "text"), buckets, percent, work)
+    candidates = work.store(rows.select("node", "text").join(buckets.select("node").distinct().hint("merge"), "node"))
+    edges = _links(candidates, buckets, percent, work)
 
     roots = connected_components(edges, work).withColumnRenamed("node", "same")
     placed = work.store(

@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridemart.llm.words import CHUNK_BYTES, NOT_SPACE, hash_spans, hash_words, split_words
+from ridemart.llm.words import CHUNK_BYTES, NOT_SPACE, UNCHANGED, hash_spans, hash_words, split_words
 from ridemart.llm.workspace import Workspace
 
 IN_LINE = np.ones(256, bool)
 IN_LINE[10] = False
-UNCHANGED = np.arange(256, dtype=np.uint8)
 #: Copies of a chunk compared with its first copy in one task.
 COMPARED_TOGETHER = 1024
 

@@ -46,20 +46,23 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in split_words(batch.column("text"), NOT_SPACE):
-            sets = hash_shingles(hash_words(words), words.bounds, SHINGLE_WORDS)
-            rows = batch.slice(words.first, words.last - words.first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *rows.columns,
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets]),
-                    pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "text", "n_shingles", "content", "bands"],
-            )
+def _signatures(text_column: str):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row")
+            for words in split_words(rows.field(text_column), NOT_SPACE):
+                sets = hash_shingles(hash_words(words), words.bounds, SHINGLE_WORDS)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows.slice(words.first, words.last - words.first),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets]),
+                        pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    ],
+                    names=["row", "n_shingles", "content", "bands"],
+                )
+
+    return sign
 
 
 def _similar(percent: int):
@@ -174,62 +177,63 @@ def _still_apart(buckets: DataFrame, roots: DataFrame, work: Workspace) -> DataF
     return work.store(placed.join(mixed.select("key", "centre"), "key"))
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Group texts whose sets of 5-word shingles have a Jaccard similarity of ``percent`` or more.
-
-    One row for each input row: ``doc_id``, ``n_shingles`` (size of the set),
-    ``component_id`` (the smallest id that can be reached over similar texts,
-    its own included), ``kept`` (``doc_id = component_id``) and ``survivor``
-    (true for exactly one row of each group).
-
-    Words are runs of anything but white space, in lower case. A text of fewer
-    than five words is one shingle; a NULL or empty text is similar to nothing.
-    Rows that repeat an id are separate rows; only one of them survives if they
-    are similar. A NULL id is never a component's id unless the group has no
-    other, and then ``kept`` is false.
-    """
-    spark = docs.sparkSession
-    work = Workspace(spark)
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    schema = T.StructType(
-        [
-            *source.schema.fields,
-            T.StructField("n_shingles", T.LongType()),
-            T.StructField("content", T.BinaryType()),
-            T.StructField("bands", T.ArrayType(T.LongType())),
-        ]
-    )
-    rows = work.store(source.mapInArrow(_signatures, schema).withColumn("node", F.monotonically_increasing_id()))
+def _group(docs: DataFrame, percent: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of ``docs``, numbered by ``node``, and the group of each: its smallest id and its survivor."""
+    work = Workspace(docs.sparkSession)
+    source = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    schema = T.StructType([source.schema["row"], *T.StructType.fromDDL("n_shingles long, content binary, bands array<long>").fields])
+    rows = work.store(source.mapInArrow(_signatures(text_column), schema).withColumn("node", F.monotonically_increasing_id()))
 
     contents = work.store(rows.where("n_shingles > 0").groupBy("content").agg(F.min("node").alias("same")))
-    firsts = rows.join(contents.select(F.col("same").alias("node")), "node", "left_semi")
+    firsts = rows.select("node", "n_shingles", "bands").join(contents.select(F.col("same").alias("node")), "node", "left_semi")
     members = firsts.select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     buckets = work.store(members.join(shared.select("key"), "key", "left_semi"))
-    candidates = work.store(rows.select("node", "text").join(buckets.select("node").distinct().hint("merge"), "node"))
+    texts = rows.select("node", F.col("row").getField(text_column).alias("text"))
+    candidates = work.store(texts.join(buckets.select("node").distinct().hint("merge"), "node"))
     edges = _links(candidates, buckets, percent, work)
 
     roots = connected_components(edges, work).withColumnRenamed("node", "same")
     placed = work.store(
-        rows.select("node", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
+        rows.select("node", F.col("row").getField(id_column).alias("id"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
         .join(contents, "content", "left")
         .withColumn("same", F.coalesce("same", "node"))
         .join(roots, "same", "left")
-        .select("node", "doc_id", "n_shingles", F.coalesce("root", "same").alias("root"))
+        .select("node", "id", "n_shingles", F.coalesce("root", "same").alias("root"))
     )
     groups = placed.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"),
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).getField("node").alias("best"),
+        F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "node")).getField("node").alias("survivor")
     )
-    return placed.join(groups, "root").select(
-        "doc_id",
+    return rows, placed.join(groups, "root")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Group texts whose sets of 5-word shingles have a Jaccard similarity of ``percent`` or more.
+
+    One row for each input row: ``doc_id``, ``n_shingles`` (size of the set),
+    ``component_id`` (the smallest id that can be reached over similar texts,
+    its own included) and ``kept`` (``doc_id = component_id``).
+
+    Words are runs of anything but white space, in lower case. A text of fewer
+    than five words is one shingle; a NULL or empty text is similar to nothing.
+    Rows that repeat an id are separate rows. A NULL id is a component's id only
+    if the group has no other, and then ``kept`` is false.
+    """
+    _, groups = _group(docs.select(id_column, text_column), percent, id_column, text_column)
+    return groups.select(
+        F.col("id").alias("doc_id"),
         "n_shingles",
         "component_id",
-        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"),
-        (F.col("node") == F.col("best")).alias("survivor"),
+        F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"),
     )
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with exactly one row of each group of similar texts, that of the smallest id."""
+    rows, groups = _group(docs, percent, id_column, text_column)
+    return rows.select("node", "row").join(groups.where("node = survivor").select("node"), "node", "left_semi").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, at a similarity of 0.85."""
     return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), percent=85)

@@ -119,7 +119,10 @@ def fold_repeats(tokens: list[Token], longest: int = 8) -> list[Token]:
 
 def align(wrapper: list[Token], page: list[Token]) -> list[Token]:
     """The wrapper, made general enough for ``page`` too."""
-    if [t[0] for t in wrapper] == [t[0] for t in page]:
+    same = [t[0] for t in wrapper] == [t[0] for t in page]
+    if not same:
+        wrapper, page = fold_repeats(wrapper), fold_repeats(page)
+    if same or [t[0] for t in wrapper] == [t[0] for t in page]:
         steps = [("equal", 0, len(wrapper), 0, len(page))]
     else:
         steps = SequenceMatcher(None, [t[0] for t in wrapper], [t[0] for t in page], autojunk=False).get_opcodes()
@@ -129,7 +132,7 @@ def align(wrapper: list[Token], page: list[Token]) -> list[Token]:
             out += [(x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3]) for x, y in zip(wrapper[a:b], page[c:d], strict=True)]
         else:
             out += [(path, text, True, repeated) for path, text, _, repeated in wrapper[a:b] + page[c:d]]
-    return fold_repeats(out)
+    return out if same else fold_repeats(out)
 
 
 def host_of(url: str | Column) -> Column:
@@ -146,7 +149,7 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wrappers: dict[str, tuple[int, list[Token]]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            page = fold_repeats([(b.path, b.text, False, False) for b in blocks(html or "") if not b.around])
+            page = [(b.path, b.text, False, False) for b in blocks(html or "") if not b.around]
             pages, wrapper = wrappers.get(host, (0, page))
             wrappers[host] = pages + 1, align(wrapper, page)
         tokens = [[dict(zip(("path", "text", "optional", "repeated"), t, strict=True)) for t in w] for _, w in wrappers.values()]

@@ -1,7 +1,7 @@
 """Approximate aggregates over the offer fact, for dashboards at any scale.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 2%
-  relative standard deviation: a fixed-size sketch per group that merges
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which count
+  small groups exactly: a sketch of bounded size per group that merges
   map-side, so a hot driver or day costs no more memory than a cold one.
 * Percentiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
   whose answer is one of the group's values with rank error at most
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.02
+# Log2 of a sketch's registers; 12 gives a relative standard deviation of 1.6%.
+SKETCH_SIZE = 12
 PERCENTILE_ACCURACY = 1_000
 PERCENTILES = (0.5, 0.75, 0.9)
 
@@ -22,7 +23,7 @@ def approx_daily_active_drivers(fct_offer: DataFrame) -> DataFrame:
     """Per offer day: exact offers and an estimate of distinct drivers offered."""
     return fct_offer.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("offers"),
-        F.approx_count_distinct("driver_id", DISTINCT_RSD).cast("double").alias("approx_active_drivers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", SKETCH_SIZE)).cast("double").alias("approx_active_drivers"),
     )
 
 
@@ -30,7 +31,7 @@ def approx_distinct_bookings_offered(fct_offer: DataFrame) -> DataFrame:
     """Per driver and offer day: exact offers and an estimate of distinct bookings."""
     return fct_offer.groupBy("driver_id", "date_key").agg(
         F.count(F.lit(1)).alias("offers_sent"),
-        F.approx_count_distinct("booking_id", DISTINCT_RSD).cast("double").alias("approx_distinct_bookings"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("booking_id", SKETCH_SIZE)).cast("double").alias("approx_distinct_bookings"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions.cleansing import ratio, utc_date
-from ridemart.operators.star import in_calendar, offers_with_booking, rating_bucket
+from ridemart.operators.star import INVALID_FACT_BOOKING, in_calendar, offers_with_booking, rating_bucket
 from ridemart.settings import RunSettings
 
 Tables = Callable[[str], DataFrame]
@@ -242,7 +242,9 @@ def late_arrival_profile(stg_bookings: DataFrame, stg_offers: DataFrame) -> Data
     )
 
 
-# Quarantine tables that carry the load time of their rows, and its column.
+GOLD_QUARANTINE = "quarantine_offer_invalid_booking"
+
+# The column with the load time of each quarantine table's rows.
 QUARANTINE_LOAD_TIME = {
     "quarantine_drivers": "_ingested_at",
     "quarantine_bookings": "_ingested_at",
@@ -250,6 +252,7 @@ QUARANTINE_LOAD_TIME = {
     "quarantine_drivers_dup": "_bronze_ingested_at",
     "quarantine_bookings_fk": "_ingested_at",
     "quarantine_offers_fk": "_ingested_at",
+    GOLD_QUARANTINE: "_bronze_ingested_at",
 }
 
 
@@ -257,12 +260,16 @@ def quarantine_trend_daily(tables: Tables) -> DataFrame:
     """Quarantined rows per quarantine table, reason code and UTC load day.
 
     A source that starts sending bad rows shows up as a jump on its load day.
-    The gold quarantine carries no load time and is left out.
+    The gold quarantine carries no load time, so its rows are taken from the
+    silver offers, of which it is the part without a booking in the fact.
     """
+    orphans = tables("silver_offers").join(tables("fct_booking").select("booking_id"), "booking_id", "left_anti")
+    rows = {name: tables(name) for name in QUARANTINE_LOAD_TIME if name != GOLD_QUARANTINE}
+    rows[GOLD_QUARANTINE] = orphans.withColumn("error_code", F.lit(INVALID_FACT_BOOKING[0]))
     out = None
     for name, loaded in QUARANTINE_LOAD_TIME.items():
         part = (
-            tables(name)
+            rows[name]
             .groupBy("error_code", utc_date(F.col(loaded)).alias("load_date"))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "error_code", "load_date", "row_count")

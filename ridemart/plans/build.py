@@ -29,7 +29,9 @@ from ridemart.schemas import CONTRACTED
 from ridemart.settings import RunSettings
 from ridemart.sources.bronze import read_bronze_tables
 
-# Parents of each table; names starting with "_" are internal intermediates.
+# Parents of each table; names starting with "_" are internal intermediates. Some
+# parents are declared although the table computes what they hold (a calendar range,
+# keys, shared measures): a reader who joins the two must find both up to date.
 GRAPH: dict[str, tuple[str, ...]] = {
     "stg_drivers": ("raw_drivers",),
     "stg_bookings": ("raw_bookings",),
@@ -49,27 +51,36 @@ GRAPH: dict[str, tuple[str, ...]] = {
     "dim_driver": ("silver_drivers",),
     "dim_booking_status": ("silver_bookings",),
     "dim_offer_state": ("silver_offers",),
-    "fct_booking": ("silver_bookings",),
+    "fct_booking": ("silver_bookings", "dim_date", "dim_booking_status"),
     "_fct_offer_rows": ("silver_offers", "fct_booking"),
-    "fct_offer": ("_fct_offer_rows",),
+    "fct_offer": ("_fct_offer_rows", "dim_date", "dim_offer_state"),
     "quarantine_offer_invalid_booking": ("silver_offers", "fct_booking"),
     "_offer_measures": ("_fct_offer_rows",),
     "_booking_measures": ("fct_booking",),
-    "agg_driver_offer_daily": ("_offer_measures",),
+    "agg_driver_offer_daily": ("_offer_measures", "fct_offer"),
     "agg_driver_booking_request_daily": ("_booking_measures",),
     "agg_driver_booking_daily": ("_booking_measures",),
     "agg_driver_booking_status_daily": ("fct_booking",),
-    "agg_driver_offer_created_daily": ("_offer_measures",),
-    "agg_driver_same_day_conversion": ("_offer_measures",),
+    "agg_driver_offer_created_daily": ("_offer_measures", "fct_offer"),
+    "agg_driver_same_day_conversion": ("_offer_measures", "fct_offer"),
     "_spine": ("dim_driver",),
-    "spine_driver_day": ("_spine",),
-    "driver_activity_daily": ("_spine", "_offer_measures", "_booking_measures"),
+    "spine_driver_day": ("_spine", "dim_date"),
+    "driver_activity_daily": (
+        "_spine",
+        "_offer_measures",
+        "_booking_measures",
+        "spine_driver_day",
+        "agg_driver_offer_daily",
+        "agg_driver_booking_request_daily",
+        "agg_driver_offer_created_daily",
+        "agg_driver_same_day_conversion",
+    ),
 }
 
 STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
 
-# Large day-grained tables stored one folder per day, so date filters prune files.
-PARTITIONED = {
+# Large day-grained tables stored in day order, so date filters skip files and row groups.
+ORDERED_BY = {
     "fct_booking": "date_key",
     "fct_offer": "date_key",
     "driver_activity_daily": "date_key",
@@ -276,16 +287,24 @@ class Build:
         if resume and self.store.current_run_id(name) == self.run.run_id:
             stored = self.store.read(name, df.schema)
         else:
-            stored = self.store.replace(name, df, self.run.run_id, PARTITIONED.get(name))
+            stored = self.store.replace(name, df, self.run.run_id, ORDERED_BY.get(name))
         self._tables[name] = stored
         self.published.append(name)
         return stored
 
     def publish_views(self) -> None:
-        """Expose the staging results as temporary views, computed when read."""
+        """Expose the staging results as temporary views, computed when read.
+
+        A view keeps the list of raw files from when it was last refreshed; see ``read_view``.
+        """
         for name in STAGING_VIEWS:
             self.table(name).createOrReplaceTempView(name)
 
+    def read_view(self, name: str) -> DataFrame:
+        """A staging view over the raw files that are there now."""
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def stage(self, name: str) -> DataFrame:
         """Write an intermediate once under the checkpoint folder and read it back."""
         folder = checkpoint_folder(self.spark)

@@ -9,6 +9,7 @@ lazy DataFrame. ``run`` fixes the run id, run time and date ranges.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ridemart.plans.build import (
     checkpoint_folder,
     prepare_session,
 )
-from ridemart.plans.store import TableStore
+from ridemart.plans.store import TableStore, default_warehouse
 from ridemart.settings import RunSettings
 from ridemart.sources.bronze import BRONZE_TABLES, read_bronze_tables, stream_location
 from ridemart.streaming import offers as offer_streams
@@ -41,7 +42,9 @@ def build_for(
 
 
 def _stored(spark, source_dir, name, run, warehouse) -> DataFrame:
-    build = build_for(spark, source_dir, run, warehouse)
+    aside = checkpoint_folder(spark) or default_warehouse(spark)
+    build = build_for(spark, source_dir, run, f"{warehouse or aside}/asked-{uuid.uuid4().hex}")
+    build.store.in_catalog = False
     try:
         runs.publish_tables(build, [name])
     finally:
@@ -254,15 +257,19 @@ def _lazy_build(spark, source_dir, run=None) -> Build:
 
 
 def _built_tables(spark, source_dir, names, run=None, warehouse=None) -> Build:
-    """A build whose stored tables ``names`` (and their stored parents) are written first.
+    """A build whose stored tables ``names`` (and their stored parents) are written first, aside.
 
-    Reports and checks then scan the stored tables instead of re-deriving each
-    one from raw inside a single large plan.
+    Reports and checks then scan stored tables instead of re-deriving each one
+    from raw inside a single large plan. They only ask a question, so nothing
+    goes to the published tables: the copies lie under the checkpoint folder
+    (or, without one, beside the published tables) in a folder of their own.
     """
     needed = set(names)
     for n in names:
         needed |= ancestors(n)
-    build = build_for(spark, source_dir, run, warehouse)
+    aside = checkpoint_folder(spark) or default_warehouse(spark)
+    build = build_for(spark, source_dir, run, f"{warehouse or aside}/asked-{uuid.uuid4().hex}")
+    build.store.in_catalog = False
     try:
         runs.publish_tables(build, [t for t in STORED_TABLES if t in needed])
     finally:

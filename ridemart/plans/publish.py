@@ -19,10 +19,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def staging_view_counts(build: Build) -> DataFrame:
     """Register the staging views and count each through its view name."""
     build.publish_views()
-    spark = build.spark
     return _union(
         [
-            spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            build.read_view(name).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("view_name"), "row_count"
             )
             for name in STAGING_VIEWS

@@ -7,8 +7,12 @@ version that has ``_SUCCESS``, so a replace becomes visible in one step and a
 write interrupted part-way is simply ignored: the previous version stays
 current. Retrying a write creates another complete version, never a mix.
 
-Old versions are kept (they are previous snapshots); pruning them is left to
-the warehouse's retention policy. Paths may be any Hadoop file system URI.
+Every table also has a name in the session's catalog (``silver.drivers`` and so
+on): a view of the current version, with the table's column order and
+descriptions. Of the versions that one ``TableStore`` has written, it keeps the
+last two, for readers that have just opened the older one; versions of earlier
+runs are left to the warehouse's retention policy. Paths may be any Hadoop file
+system URI.
 """
 
 from __future__ import annotations
@@ -28,12 +32,24 @@ def default_warehouse(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/ridemart"
 
 
+SILVER = ("quarantine_drivers", "quarantine_bookings", "quarantine_offers", "quarantine_drivers_dup", "quarantine_bookings_fk", "quarantine_offers_fk")
+
+
+def catalog_name(name: str) -> tuple[str, str]:
+    """Schema and name under which SQL users find a stored table."""
+    if name.startswith("silver_"):
+        return "silver", name.removeprefix("silver_")
+    return ("silver" if name in SILVER else "gold"), name
+
+
 class TableStore:
     """Versioned Parquet tables below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_warehouse(spark)).rstrip("/")
+        self.in_catalog = True
+        self._written: dict[str, list[str]] = {}
 
     # -- file system helpers (Hadoop API, so HDFS, S3 and local paths all work)
     def _fs_path(self, path: str):
@@ -77,7 +93,6 @@ class TableStore:
     def _open(self, path: str, schema=None) -> DataFrame:
         if schema is None:
             return self.spark.read.parquet(path)
-        # partition columns come back last and without metadata: restore both
         df = self.spark.read.schema(schema).parquet(path)
         return df.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema.fields])
 
@@ -88,22 +103,39 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
         return self._open(path, schema)
 
-    def replace(
-        self, name: str, df: DataFrame, run_id: str, partition_by: str | None = None
-    ) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, run_id: str, ordered_by: str | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back.
 
-        With ``partition_by`` the table is stored in one folder per value of that
-        column, so readers filtering on it skip the other folders. Rows are
-        rebalanced on the column first: adaptive execution then splits large
-        values and merges small ones, so each folder gets files of a sensible
-        size however the values are spread. The read-back uses the written
-        schema, so no footer has to be scanned to infer it.
+        With ``ordered_by`` rows are dealt and sorted by that column, so readers
+        filtering on it skip files and row groups by their statistics. Adaptive
+        execution splits large values and merges small ones, so files get a
+        sensible size however the values are spread. The read-back uses the
+        written schema, so no footer has to be scanned to infer it.
         """
         version = f"{_PREFIX}{time.time_ns() // 1000:020d}-{run_id}"
         path = f"{self.root}/{name}/{version}"
-        if partition_by is None:
-            df.write.mode("errorifexists").parquet(path)
-        else:
-            df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        if ordered_by is not None:
+            df = df.hint("rebalance", ordered_by).sortWithinPartitions(ordered_by)
+        df.write.mode("errorifexists").parquet(path)
+        if self.in_catalog and "/" not in name:
+            self._register(name, df, path)
+        written = self._written.setdefault(name, [])
+        written.append(path)
+        while len(written) > 2:
+            fs, p = self._fs_path(written.pop(0))
+            fs.delete(p, True)
         return self._open(path, df.schema)
+
+    def _register(self, name: str, df: DataFrame, path: str) -> None:
+        """Point the table's catalog name at the version in ``path``."""
+
+        def quoted(text: str | None) -> str:
+            return "'" + (text or "").replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        fields = df.schema.fields
+        columns = ", ".join(f"`{f.name}` COMMENT {quoted(f.metadata.get('comment'))}" for f in fields)
+        names = ", ".join(f"`{f.name}`" for f in fields)
+        about = quoted(fields[0].metadata.get("table_comment"))
+        schema, table = catalog_name(name)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} ({columns}) COMMENT {about} AS SELECT {names} FROM parquet.`{path}`")

@@ -48,8 +48,9 @@ def load_order(raw: dict[str, DataFrame]) -> list[str]:
     return [r["_batch_id"] for r in first.orderBy("_first", "_batch_id").collect()]
 
 
-def of_load(df: DataFrame, batch_id: str) -> DataFrame:
-    return df.where(F.col("_batch_id") == F.lit(batch_id))
+def of_load(df: DataFrame, loads: str | list[str]) -> DataFrame:
+    """The rows of one load, or of several that are applied together."""
+    return df.where(F.col("_batch_id").isin(loads))
 
 
 # ---------------------------------------------------------------- merges
@@ -140,7 +141,7 @@ class Replay:
     def _by_load(self, name: str, staged: DataFrame) -> DataFrame:
         """Typed rows written once, partitioned by load, so each load reads only its own."""
         path = f"{self.store.root}/{self.namespace}/loads-{self.run.run_id}/{name}"
-        staged.repartition("_batch_id").write.mode("overwrite").partitionBy("_batch_id").parquet(path)
+        staged.hint("rebalance", "_batch_id").write.mode("overwrite").partitionBy("_batch_id").parquet(path)
         return self.spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
@@ -158,8 +159,8 @@ class Replay:
     def held_offers(self) -> DataFrame:
         return self.state.offers.where(~F.col(PUBLISHED)).drop(PUBLISHED)
 
-    def apply(self, batch_id: str, bookings: bool = True, offers: bool = True) -> None:
-        """Merge one load: drivers, then bookings, then offers; each is stored at once."""
+    def apply(self, batch_id: str | list[str], bookings: bool = True, offers: bool = True) -> None:
+        """Merge one load, or several at once: drivers, then bookings, then offers; each is stored at once."""
         s = self.state
         drivers = self._store("drivers", merge_drivers(s.drivers, of_load(self.stg["drivers"], batch_id)))
         booking_state, offer_state = s.bookings, s.offers

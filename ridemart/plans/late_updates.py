@@ -36,7 +36,7 @@ def _day_key(df: DataFrame, driver: str, ts: str) -> DataFrame:
     )
 
 
-def touched_days(replay: Replay, batch_id: str, previous_bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def touched_days(replay: Replay, batch_id: str | list[str], previous_bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Driver-days (``driver_id, date_key``) and drivers a load may have changed."""
     load_offers = silver.valid_offers(of_load(replay.stg["offers"], batch_id))
     load_bookings = silver.valid_rows(of_load(replay.stg["bookings"], batch_id), "booking_id")
@@ -94,10 +94,16 @@ def recompute(replay: Replay, days: DataFrame, drivers: DataFrame) -> tuple[Data
     return rows, keys
 
 
-def maintain_mart(replay: Replay) -> DataFrame:
-    """Apply every load in order, updating the stored mart after each one; return it."""
+def maintain_mart(replay: Replay, loads_per_run: int = 7) -> DataFrame:
+    """Apply all loads in order, updating the stored mart after each run; return it.
+
+    A run takes the loads that have arrived since the one before, here up to
+    ``loads_per_run`` of them, and recomputes each driver-day that any of them
+    touches once. The mart doesn't depend on how loads are spread over runs.
+    """
     mart = replay.spark.createDataFrame([], schema_of("driver_activity_daily"))
-    for batch_id in load_order(replay.raw):
+    loads = load_order(replay.raw)
+    for batch_id in (loads[i : i + loads_per_run] for i in range(0, len(loads), loads_per_run)):
         previous = replay.state.bookings
         replay.apply(batch_id)
         days, drivers = touched_days(replay, batch_id, previous)

@@ -117,25 +117,34 @@ class PieceTransducer(dict):
         self.follows[before, piece] = weight
         return weight
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Ids along the shortest path through the lattice of normalised ``text``."""
+    def last_pieces(self, text: str) -> list[str]:
+        """The last piece of the shortest path to each place of normalised ``text``."""
         totals, last = [0.0] + [FORBIDDEN] * len(text), [""] * (len(text) + 1)
-        arcs, longest, follows, merges = self.arcs, self.longest, self.follows, self.merges
         for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - longest), end):
+            for begin in range(max(0, end - self.longest), end):
+                piece = text[begin:end]
+                if piece in self.arcs or end - begin == 1:
+                    total = totals[begin] + (self.arcs[piece][1] if piece in self.arcs else SPELLED)
+                    if total < totals[end]:
+                        totals[end], last[end] = total, piece
+        return last
+
+    def last_free_pieces(self, text: str) -> list[str]:
+        """The same for a BPE model: to each place leads one path that is not forbidden, and it is free."""
+        arcs, longest, follows, last = self.arcs, self.longest, self.follows, [""]
+        for end in range(1, len(text) + 1):
+            for begin in range(end - longest if end > longest else 0, end):
                 piece = text[begin:end]
-                if piece in arcs:
-                    own = arcs[piece][1]
-                elif end - begin == 1:
-                    own = SPELLED
-                else:
-                    continue
-                weight = follows.get((last[begin], piece)) if merges else own
-                total = totals[begin] + (self.weight(last[begin], piece) if weight is None else weight)
-                if total < totals[end]:
-                    totals[end], last[end] = total, piece
-                    if merges:
-                        break  # all other paths to this place are forbidden
+                if piece in arcs or end - begin == 1:
+                    border = (last[begin], piece)
+                    if (follows[border] if border in follows else self.weight(*border)) == 0.0:
+                        last.append(piece)
+                        break
+        return last
+
+    def shortest_path(self, text: str) -> list[int]:
+        """Ids along the shortest path through the lattice of normalised ``text``."""
+        arcs, last = self.arcs, self.last_free_pieces(text) if self.merges else self.last_pieces(text)
         ids, end = [], len(text)
         while end:
             piece = last[end]

@@ -146,7 +146,7 @@ class ToxicityModel:
     """Lexicon, trees and calibration, learned from labelled texts.
 
     ``labelled`` has the columns ``id``, ``text`` and ``toxic`` (0 or 1); rows
-    without a label are left out. At most ``LABELLED_TEXTS`` rows are used.
+    without a label are left out.
     Without texts of both kinds, every score is the share of toxic ones.
     """
 
@@ -156,7 +156,7 @@ class ToxicityModel:
         part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(10))
         sample = work.store(
             labelled.where("toxic in (0, 1)").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
-            .orderBy(F.xxhash64("id"), "id").limit(LABELLED_TEXTS).withColumn("part", part)
+            .withColumn("part", part)
             .repartition(self.spark.sparkContext.defaultParallelism)
         )
         words, trees, steps = (sample.where(c) for c in ("part < 4", "part between 4 and 7", "part > 7"))
@@ -190,10 +190,13 @@ def is_held_out(doc_id) -> F.col:
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from the labelled documents that are not held out."""
-    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").where(~is_held_out(F.col("doc_id")))
-    return ToxicityModel(texts.join(marked, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    """A model from labelled documents that are not held out, ``LABELLED_TEXTS`` at most.
+
+    The labels are chosen first; so few of them can be sent to every task, and no text moves.
+    """
+    marked = labels.where("toxic is not null").where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = F.broadcast(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS))
+    return ToxicityModel(docs.join(chosen, "doc_id").select(F.col("doc_id").alias("id"), "text", chosen["toxic"]))
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

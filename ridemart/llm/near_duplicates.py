@@ -125,23 +125,20 @@ def _links(texts: DataFrame, buckets: DataFrame, percent: int, work: Workspace)
     """Edges that connect all texts of similarity ``percent`` that share a bucket.
 
     First every text is compared with one centre of its buckets, the text of
-    the smallest number, then with the one of the largest; that joins large
-    groups of near copies in a number of comparisons in proportion to their
-    size. What shares a bucket and is still apart is then compared pair by
-    pair, unless the shingles that each text has alone rule a link out. So no
-    link is lost, and a large group of loosely similar texts doesn't cost the
-    square of its size.
+    the smallest number; that joins most groups of near copies in a number of
+    comparisons in proportion to their size. Texts still apart from others in a
+    bucket are then compared with the one among those that has the fewest
+    shingles of its own: where many texts vary one original, that is the text
+    closest to it. What is apart after that is compared pair by pair where it
+    shares one of its rarest shingles, as all similar texts do. So no link is
+    lost, and a large group of loosely similar texts doesn't cost the square of
+    its size.
     """
     tried = work.store(
         buckets.join(buckets.groupBy("key").agg(F.min("node").alias("centre")), "key")
         .groupBy("node").agg(F.min("centre").alias("centre")).where("node != centre")
     )
     edges = work.store(_confirm(texts, tried, percent))
-    apart = _still_apart(buckets, connected_components(edges, work), work)
-    again = apart.groupBy("node").agg(F.min("centre").alias("centre")).where("node != centre")
-    again = work.store(again.join(tried, ["node", "centre"], "left_anti"))
-    edges = work.store(edges.union(_confirm(texts, again, percent)))
-    tried = tried.union(again)
 
     apart = _still_apart(buckets, connected_components(edges, work), work)
     alone = (
@@ -151,13 +148,22 @@ def _links(texts: DataFrame, buckets: DataFrame, percent: int, work: Workspace)
         .groupBy("node").agg(F.count("*").alias("alone"))
     )
     apart = work.store(
-        apart.join(alone, "node", "left").select(
-            "key", "node", "root", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")
-        ).where(f"100 * common >= {percent} * n_shingles")
+        apart.join(alone, "node", "left").fillna(0, ["alone"]).where(f"100 * (n_shingles - alone) >= {percent} * n_shingles")
     )
-    other = apart.toDF("key", "centre", "other", "size", "most")
+    closest = apart.groupBy("key").agg(F.min(F.struct("alone", "node", "root")).alias("closest"))
+    again = (
+        apart.join(closest, "key").where("root != closest.root")
+        .groupBy("node").agg(F.min("closest").getField("node").alias("centre"))
+    )
+    again = work.store(again.join(tried, ["node", "centre"], "left_anti"))
+    edges = work.store(edges.union(_confirm(texts, again, percent)))
+    tried = tried.union(again)
+
+    apart = _still_apart(apart.drop("root"), connected_components(edges, work), work)
+    rarest = _rarest_shingles(texts, apart.select("node", "root").distinct(), percent, work)
+    other = rarest.toDF("shingle", "centre", "other", "size", "most")
     rest = (
-        apart.join(other, "key")
+        rarest.join(other, "shingle")
         .where("node > centre and root != other")
         .where(f"{100 + percent} * least(common, most) >= {percent} * (n_shingles + size)")
         .select("node", "centre").distinct()
@@ -166,15 +172,31 @@ def _links(texts: DataFrame, buckets: DataFrame, percent: int, work: Workspace)
     return work.store(edges.union(_confirm(texts, rest, percent)))
 
 
+def _rarest_shingles(texts: DataFrame, nodes: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The shingles of each text, from the rarest on, until too few are left for a similar text to share.
+
+    ``common`` counts the shingles from this one on: two texts that share none
+    before it have at most so many in common.
+    """
+    shingles = work.store(texts.join(nodes, "node", "left_semi").mapInArrow(_shingles, "node long, shingle long"))
+    ordered = (
+        shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+        .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ordered"))
+    )
+    return work.store(
+        ordered.select("node", F.size("ordered").cast("long").alias("n_shingles"), F.posexplode("ordered").alias("before", "one"))
+        .withColumn("common", F.col("n_shingles") - F.col("before"))
+        .where(f"one.texts > 1 and 100 * common >= {percent} * n_shingles")
+        .join(nodes, "node")
+        .select("one.shingle", "node", "root", "n_shingles", "common")
+    )
+
+
 def _still_apart(buckets: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
-    """Buckets that hold texts of several components, with each text's ``root`` and a new centre."""
+    """Buckets that hold texts of several components, with each text's ``root``."""
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = (
-        placed.groupBy("key")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("node").alias("centre"))
-        .where("low != high")
-    )
-    return work.store(placed.join(mixed.select("key", "centre"), "key"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return work.store(placed.join(mixed.select("key"), "key", "left_semi"))
 
 
 def _group(docs: DataFrame, percent: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.functions.cleansing import ratio, utc_date
@@ -206,6 +206,23 @@ def offers_per_booking_profile(fct_booking: DataFrame, fct_offer: DataFrame) ->
     )
 
 
+def offer_response_time_profile(fct_booking: DataFrame, fct_offer: DataFrame) -> DataFrame:
+    """Per booking request day: offers by whole seconds since the request, and the share sent by then.
+
+    An offer before the request counts with negative seconds.
+    """
+    requests = fct_booking.select("booking_id", "date_key", "request_date_ts")
+    waited = F.unix_micros("created_date_ts") - F.unix_micros("request_date_ts")
+    per_second = (
+        fct_offer.select("booking_id", "created_date_ts").join(requests, "booking_id")
+        .groupBy("date_key", F.floor(waited / 1_000_000).alias("response_seconds"))
+        .agg(F.count(F.lit(1)).alias("offers"))
+    )
+    day = Window.partitionBy("date_key")
+    so_far = day.orderBy("response_seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_second.withColumn("share_within", F.sum("offers").over(so_far) / F.sum("offers").over(day))
+
+
 def bronze_load_audit(staged: dict[str, DataFrame]) -> DataFrame:
     """Per raw table and load: files, rows, load times and rows rejected by staging.
 

@@ -401,6 +401,12 @@ def offers_per_booking_profile(spark: SparkSession, source_dir: str, run=None) -
     return reports.offers_per_booking_profile(build.table("fct_booking"), build.table("fct_offer"))
 
 
+def offer_response_time_profile(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Distribution of seconds between a booking's request and its offers, per request day."""
+    build = _lazy_build(spark, source_dir, run)
+    return reports.offer_response_time_profile(build.table("fct_booking"), build.table("fct_offer"))
+
+
 def bronze_load_audit(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Files, rows, load times and rejected rows per raw table and load."""
     build = _lazy_build(spark, source_dir, run)

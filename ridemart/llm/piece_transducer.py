@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,11 @@ class PieceTransducer(dict):
         self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
         self.unknown = next((i for i, (_, _, kind) in enumerate(pieces) if kind == UNKNOWN), 0)
         self.longest = max(map(len, self.arcs), default=1)
+        #: Length of the longest piece that begins with these four characters.
+        self.reach: dict[str, int] = {}
+        for p in self.arcs:
+            if len(p) > 3:
+                self.reach[p[:4]] = max(len(p), self.reach.get(p[:4], 0))
         self.merges, self.prefix, self.single_spaces = merges, prefix, single_spaces
         self.older: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], float] = {}
@@ -117,8 +123,8 @@ class PieceTransducer(dict):
         self.follows[before, piece] = weight
         return weight
 
-    def last_pieces(self, text: str) -> list[str]:
-        """The last piece of the shortest path to each place of normalised ``text``."""
+    def lightest_path(self, text: str) -> list[str]:
+        """Pieces along the shortest path through the lattice of normalised ``text``."""
         totals, last = [0.0] + [FORBIDDEN] * len(text), [""] * (len(text) + 1)
         for end in range(1, len(text) + 1):
             for begin in range(max(0, end - self.longest), end):
@@ -127,31 +133,47 @@ class PieceTransducer(dict):
                     total = totals[begin] + (self.arcs[piece][1] if piece in self.arcs else SPELLED)
                     if total < totals[end]:
                         totals[end], last[end] = total, piece
-        return last
+        path, end = [], len(text)
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
 
-    def last_free_pieces(self, text: str) -> list[str]:
-        """The same for a BPE model: to each place leads one path that is not forbidden, and it is free."""
-        arcs, longest, follows, last = self.arcs, self.longest, self.follows, [""]
-        for end in range(1, len(text) + 1):
-            for begin in range(end - longest if end > longest else 0, end):
+    def free_path(self, text: str) -> list[str]:
+        """The same for a BPE model, whose lattice has one path without forbidden arcs.
+
+        Long pieces are tried first. Only one free path leads to each place, so
+        a place that led nowhere once is never tried again.
+        """
+        arcs, reach, follows = self.arcs, self.reach, self.follows
+        size, path, closed = len(text), [""], set()
+        begin, end = 0, min(reach.get(text[:4], 3), size)
+        while begin < size:
+            while end > begin:
                 piece = text[begin:end]
-                if piece in arcs or end - begin == 1:
-                    border = (last[begin], piece)
+                if (piece in arcs or end - begin == 1) and end not in closed:
+                    border = (path[-1], piece)
                     if (follows[border] if border in follows else self.weight(*border)) == 0.0:
-                        last.append(piece)
                         break
-        return last
+                end -= 1
+            if end > begin:
+                path.append(piece)
+                begin, end = end, min(end + reach.get(text[end : end + 4], 3), size)
+            else:
+                closed.add(begin)
+                end = begin - 1
+                begin -= len(path.pop())
+        return path[1:]
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the shortest path through the lattice of normalised ``text``."""
-        arcs, last = self.arcs, self.last_free_pieces(text) if self.merges else self.last_pieces(text)
-        ids, end = [], len(text)
-        while end:
-            piece = last[end]
-            arc = arcs.get(piece)
-            ids += [arc[0]] if arc else [self.bytes.get(b, self.unknown) for b in reversed(piece.encode())]
-            end -= len(piece)
-        return ids[::-1]
+        arcs, ids = self.arcs, []
+        for piece in self.free_path(text) if self.merges else self.lightest_path(text):
+            if piece in arcs:
+                ids.append(arcs[piece][0])
+            else:
+                ids += [self.bytes.get(b, self.unknown) for b in piece.encode()]
+        return ids
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -162,7 +184,7 @@ class PieceTransducer(dict):
             self.history.clear()
         ids = self.older.get(word)
         if ids is None:
-            ids = np.array(self.shortest_path(word), np.int32).tobytes()
+            ids = array("i", self.shortest_path(word)).tobytes()
         self[word] = ids
         return ids
 

@@ -85,22 +85,33 @@ def _texts_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _equal_to_original(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks whose text is that of the first copy, read before them."""
+    """Chunks whose text is that of the first copy, read before them.
+
+    A chunk that overlaps its first copy shares lines with it. It gives the
+    lines of the first copy instead, which are to stay.
+    """
+    names = ["original", "text", "node", "first", "last"]
     original = None
     for batch in batches:
-        same = []
-        for first, text in zip(batch.column("original").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            if first:
-                original = text
-            same.append(not first and text == original)
-        yield batch.select(["node", "first", "last"]).filter(pa.array(same))
+        found = []
+        for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+            if row[0]:
+                original = row
+            elif original is not None and row[1] == original[1]:
+                _, _, node, first, last = row
+                stays = node == original[2] and first < original[4]
+                found.append((*(original[2:] if stays else (node, first, last)), stays))
+        columns = zip(*found, strict=True) if found else [()] * 4
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["node", "first", "last", "stays"])
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch.column("text").to_pylist(), []
         for i, spans in enumerate(batch.column("spans").to_pylist()):
-            gone = {n for s in spans or () for n in range(s["first"], s["last"])}
+            gone, held = ({n for s in spans or () if s["stays"] == stays for n in range(s["first"], s["last"])} for stays in (False, True))
+            gone -= held
             removed.append(len(gone))
             if gone:
                 kept, n = [], 0
@@ -120,9 +131,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_column:
 
     A chunk has ``min_words`` words or more and is as short as whole lines
     allow. Its first copy stays; every other copy that is equal to it byte for
-    byte loses its lines, in other texts and in the same one. All rows stay, a
-    text may become empty, blank lines stay, and the column ``removed_lines``
-    is added (or replaced). NULL texts stay NULL.
+    byte loses its lines, in other texts and in the same one. Where lines recur
+    so closely that a copy overlaps the first one, both stay, and no other copy
+    takes lines of that first one. All rows stay, a text may become empty, blank
+    lines stay, and the column ``removed_lines`` is added (or replaced). NULL
+    texts stay NULL.
     """
     work = Workspace(docs.sparkSession)
     rows = work.store(docs.select(F.struct("*").alias("row")).withColumn("node", F.monotonically_increasing_id()))
@@ -151,9 +164,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_column:
         .mapInArrow(_texts_of_chunks, "chunk long, part long, original boolean, node long, first long, last long, text string")
         .repartition("chunk", "part")
         .sortWithinPartitions("chunk", "part", ~F.col("original"))
-        .mapInArrow(_equal_to_original, "node long, first long, last long")
+        .mapInArrow(_equal_to_original, "node long, first long, last long, stays boolean")
     )
-    lost = equal.groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    lost = equal.groupBy("node").agg(F.collect_set(F.struct("first", "last", "stays")).alias("spans"))
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType())])
     cleaned = (
         rows.join(lost, "node", "left")

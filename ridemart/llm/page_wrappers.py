@@ -33,14 +33,23 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag, or whose end tag may be missing.
 OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot hr input meta link base col source track embed area param".split())
-#: Elements, and words in class, id and role, of what surrounds an article.
-AROUND = frozenset("head nav footer aside form menu dialog button".split())
+#: Elements, and whole names in class, id and role, of what surrounds an article.
+AROUND = frozenset("head nav footer aside menu button".split())
+#: Elements that may also hold the article.
+AROUND_OR_HOLDING = frozenset(("form", "dialog"))
 AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer header masthead "
     "cookie cookies consent notice notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
-    "comment comments reply replies disqus discussion search widget toolbar pagination pager copyright complementary contentinfo".split()
+    "comment comments reply replies disqus discussion search widget toolbar pagination pager copyright complementary contentinfo "
+    "ad-container ad-slot ad-banner site-header page-header site-footer page-footer main-nav site-nav nav-links nav-menu main-menu main-navigation site-navigation "
+    "post-navigation sidebar-left sidebar-right left-sidebar right-sidebar widget-area cookie-banner cookie-notice cookie-consent newsletter-signup login-form search-form "
+    "social-links social-share share-buttons sharedaddy related-posts related-articles comments-area comment-list comment-form comment-respond disqus-thread".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Names that inside an article stand for its own head.
+HEADERS = frozenset(("header", "page-header"))
+#: Whether an element surrounds the article: no; yes, but for an article in it; yes, with articles in it (teasers, comments).
+NOT_AROUND, UNLESS_HOLDING, AROUND_ALL = range(3)
 #: Pages that must agree before a literal text counts as part of the template.
 LEAST_PAGES = 3
 
@@ -62,7 +71,7 @@ def blocks(html: str) -> list[Block]:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
             path = stack[-1][1] if stack else ""
-            found.append(Block(f"{path}/{leaf}", joined, bool(stack) and stack[-1][2], bool(stack) and stack[-1][3]))
+            found.append(Block(f"{path}/{leaf}", joined, bool(stack) and stack[-1][2] != NOT_AROUND, bool(stack) and stack[-1][3]))
         text.clear()
 
     leaf = ""
@@ -89,10 +98,17 @@ def blocks(html: str) -> list[Block]:
                     pass
         elif not part.endswith("/>"):
             leaf = ""
-            names = {w for x in NAMES.findall(part) for w in re.split(r"[^a-z]+", "".join(x).lower())}
-            above = stack[-1] if stack else ("", "", False, False)
+            names = {w for x in NAMES.findall(part) for w in "".join(x).lower().replace("_", "-").split()}
+            above = stack[-1] if stack else ("", "", NOT_AROUND, False)
             inside = above[3] or name in MAIN
-            around = above[2] or name in AROUND or (name == "header" and not inside) or (name not in ("html", "body", *MAIN) and bool(names & AROUND_NAMES))
+            named = not AROUND_NAMES.isdisjoint(names - HEADERS if inside else names)
+            around = above[2]
+            if name == "main" or (name == "article" and around == UNLESS_HOLDING and not named):
+                around = NOT_AROUND
+            elif name in AROUND:
+                around = AROUND_ALL
+            elif name in AROUND_OR_HOLDING or (name == "header" and not inside) or (named and name not in ("html", "body", "article")):
+                around = max(around, AROUND_ALL if any(x[0] == "article" for x in stack) else UNLESS_HOLDING)
             stack.append((name, f"{above[1]}/{name}", around, inside))
     close()
     return found

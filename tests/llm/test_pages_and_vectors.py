@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ridemart.llm.page_wrappers import align, extract_main_text, fold_repeats, infer_wrappers
+from ridemart.llm.page_wrappers import align, extract_main_text, fold_repeats, infer_wrappers, main_text
 from ridemart.llm.top_products import top_inner_products
 
 PAGE = (
@@ -26,6 +26,15 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_names_around_an_article_do_not_hide_it():
+    article = '<article><div class="entry-header"><h1>Title</h1></div><p>Text<div class="comments"><article>nice</article></div></article>'
+    for name in ("layout with-sidebar", "elementor-widget", "content sidebar", "widget"):
+        assert main_text(f'<body><div class="{name}">{article}</div><div class="widget">buy</div>') == "Title\nText"
+    assert main_text(f"<form>{article}</form>") == main_text(f'<main><div id="search">{article}</div></main>') == "Title\nText"
+    assert main_text('<div class="elementor-widget"><p>Text</div><div class="site-footer">end</div>') == "Text"
+    assert main_text(f'{article}<aside><article>teaser</article></aside><div id="comments"><article class="comment">nice</article></div>') == "Title\nText"
+
+
 def test_wrappers_generalise():
     token = lambda path, text: (path, text, False, False)
     assert fold_repeats([token("li", "a"), token("li", "b"), token("p", "c")]) == [("li", None, False, True), ("p", "c", False, False)]

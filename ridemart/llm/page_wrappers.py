@@ -6,14 +6,16 @@ after the other: where texts differ, a text slot takes their place; what one
 side lacks becomes optional; what follows itself becomes a repeated group.
 Every task infers wrappers for the hosts of its own pages, and these are then
 aligned with each other in the same way, so a host may have any number of pages.
-Texts that the finished wrapper still holds literally belong to the template.
+Texts that the finished wrapper still holds literally belong to the template if
+enough different pages have them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -50,7 +52,7 @@ MAIN = frozenset(("article", "main"))
 HEADERS = frozenset(("header", "page-header"))
 #: Whether an element surrounds the article: no; yes, but for an article in it; yes, with articles in it (teasers, comments).
 NOT_AROUND, UNLESS_HOLDING, AROUND_ALL = range(3)
-#: Pages that must agree before a literal text counts as part of the template.
+#: Different pages that must hold a literal text before it counts as part of the template.
 LEAST_PAGES = 3
 
 
@@ -157,19 +159,44 @@ def host_of(url: str | Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url) if isinstance(url, str) else url, F.lit("")), pattern, 1))
 
 
-WRAPPER = "host string, pages long, tokens array<struct<path:string,text:string,optional:boolean,repeated:boolean>>"
+#: ``seen`` has the hashes of some pages that hold the text, LEAST_PAGES at most.
+WRAPPER = "host string, pages long, tokens array<struct<path:string,text:string,optional:boolean,repeated:boolean,seen:array<long>>>"
+
+#: Hashes of pages by path and text.
+Seen = dict[tuple[str, str | None], set[int]]
+
+
+def note_pages(seen: Seen, token: tuple[str, str | None], pages: Iterable[int]) -> None:
+    """Add ``pages`` to those that hold a token's text, as far as they are needed."""
+    known = seen.setdefault(token, set())
+    for page in pages:
+        if len(known) < LEAST_PAGES:
+            known.add(page)
+
+
+def _rows(wrapper: list[Token], seen: Seen) -> list[dict]:
+    return [
+        {"path": path, "text": text, "optional": optional, "repeated": repeated, "seen": sorted(seen.get((path, text), ())) if text is not None else []}
+        for path, text, optional, repeated in wrapper
+    ]
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A wrapper for each host, from the pages of one batch."""
     for batch in batches:
         wrappers: dict[str, tuple[int, list[Token]]] = {}
+        seen: dict[str, Seen] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             page = [(b.path, b.text, False, False) for b in blocks(html or "") if not b.around]
             pages, wrapper = wrappers.get(host, (0, page))
             wrappers[host] = pages + 1, align(wrapper, page)
-        tokens = [[dict(zip(("path", "text", "optional", "repeated"), t, strict=True)) for t in w] for _, w in wrappers.values()]
-        kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("optional", pa.bool_()), ("repeated", pa.bool_())]))
+            digest = int.from_bytes(blake2b(repr(page).encode(), digest_size=8).digest(), "little", signed=True)
+            for path, text, _, _ in page:
+                note_pages(seen.setdefault(host, {}), (path, text), (digest,))
+        tokens = [_rows(wrapper, seen.get(host, {})) for host, (_, wrapper) in wrappers.items()]
+        kind = pa.list_(
+            pa.struct([("path", pa.string()), ("text", pa.string()), ("optional", pa.bool_()), ("repeated", pa.bool_()), ("seen", pa.list_(pa.int64()))])
+        )
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(wrappers), pa.string()), pa.array([n for n, _ in wrappers.values()], pa.int64()), pa.array(tokens, kind)],
             names=["host", "pages", "tokens"],
@@ -178,11 +205,10 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Align the wrappers of each host, which come one after the other."""
-    host, pages, wrapper = None, 0, []
+    host, pages, wrapper, seen = None, 0, [], {}
 
     def finished() -> pd.DataFrame:
-        rows = [dict(zip(("path", "text", "optional", "repeated"), t, strict=True)) for t in wrapper]
-        return pd.DataFrame({"host": [host], "pages": [pages], "tokens": [rows]})
+        return pd.DataFrame({"host": [host], "pages": [pages], "tokens": [_rows(wrapper, seen)]})
 
     for batch in batches:
         for row in batch.itertuples():
@@ -190,8 +216,13 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if row.host != host:
                 if host is not None:
                     yield finished()
-                host, pages, wrapper = row.host, 0, tokens
+                host, pages, wrapper, seen = row.host, 0, tokens, {}
             pages, wrapper = pages + row.pages, align(wrapper, tokens)
+            for t in row.tokens:
+                if t["text"] is not None:
+                    note_pages(seen, (t["path"], t["text"]), map(int, t["seen"]))
+            literal = {(path, text) for path, text, _, _ in wrapper}
+            seen = {token: found for token, found in seen.items() if token in literal}
     if host is not None:
         yield finished()
 
@@ -224,11 +255,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     One row for each page: ``page_id``, ``url``, ``text`` (blocks joined by line
     breaks; empty if there are none) and ``n_chars``. A NULL page counts as
     empty. A text is part of a host's template if it stands at the same place
-    in at least three pages of it, while other places differ.
+    in at least three different pages of it, while other places differ. A marked
+    article keeps such texts, as subheadings recur in articles, too.
     """
     work = Workspace(pages.sparkSession)
     wrappers = work.store(infer_wrappers(pages))
-    literal = F.filter("tokens", lambda t: t["text"].isNotNull())
+    literal = F.filter("tokens", lambda t: t["text"].isNotNull() & (F.size(t["seen"]) >= LEAST_PAGES))
     templates = wrappers.where((F.col("pages") >= LEAST_PAGES) & F.exists("tokens", lambda t: t["text"].isNull())).select(
         "host", F.transform(literal, lambda t: F.struct(t["path"].alias("path"), t["text"].alias("text"))).alias("template")
     )

@@ -26,6 +26,17 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_blocks_of_a_single_page_are_not_template(spark):
+    quote = "<blockquote>Only here</blockquote><table><tr><td>same<td>same<td>same</table>"
+    pages = [(i, f"http://c.example.org/{i}", f"<body><h2>Welcome</h2><div><p>Story {i} of today</div>{quote if i == 2 else ''}<p>All rights") for i in range(6)]
+    pages += [(10 + i, f"http://c.example.org/copy{i}", pages[2][2]) for i in range(4)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for parts in (1, 4):
+        rows = {r.page_id: r.text for r in extract_main_text(table.repartition(parts)).collect()}
+        assert rows[2] == rows[10] == "Story 2 of today\nOnly here\nsame\nsame\nsame"
+        assert rows[3] == "Story 3 of today"
+
+
 def test_names_around_an_article_do_not_hide_it():
     article = '<article><div class="entry-header"><h1>Title</h1></div><p>Text<div class="comments"><article>nice</article></div></article>'
     for name in ("layout with-sidebar", "elementor-widget", "content sidebar", "widget"):

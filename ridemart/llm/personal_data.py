@@ -31,8 +31,8 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 EDGES = "\"'()[]{}<>,;:.!?*#$%&|="
 
 ROUNDS = 3
-#: A pattern needs so many different seeds, and this share of seeds among what follows it.
-LEAST_SEEDS = 5
+#: A pattern needs so many different values that are trusted already, and this mean trust of all that follows it.
+LEAST_TRUSTED = 5
 LEAST_CONFIDENCE = 0.8
 #: An identifier without a known format has so many digits at least.
 LEAST_DIGITS = 5
@@ -122,21 +122,22 @@ def confident_patterns(seen: DataFrame, work: Workspace) -> DataFrame:
     """Patterns and the kind they mark, from ``pattern``, ``value`` and ``kind`` of all mentions.
 
     A value's confidence is 1 for a known format, else that of its best
-    pattern; a pattern's is the mean over its different values.
+    pattern; a pattern's is the mean over its different values. Values learned
+    with high confidence support further patterns in the next round.
     """
     links = work.store(seen.groupBy("pattern", F.xxhash64("value").alias("value")).agg(F.max("kind").alias("kind")))
     sizes = links.groupBy("pattern").agg(F.count("*").alias("values"))
     seeds = links.where("kind >= 0").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
     trusted = seeds
     for _ in range(ROUNDS):
-        sums = links.select("pattern", "value", F.col("kind").alias("own")).join(trusted, "value").groupBy("pattern", "kind").agg(
-            F.sum("trust").alias("trust"), F.count_if(F.col("own") == F.col("kind")).alias("seeds")
+        sums = links.select("pattern", "value").join(trusted, "value").groupBy("pattern", "kind").agg(
+            F.sum("trust").alias("trust"), F.count_if(F.col("trust") >= LEAST_CONFIDENCE).alias("support")
         )
         patterns = work.store(
-            sums.where(F.col("seeds") >= LEAST_SEEDS).join(sizes, "pattern").select("pattern", "kind", (F.col("trust") / F.col("values")).alias("trust"))
+            sums.where(F.col("support") >= LEAST_TRUSTED).join(sizes, "pattern").select("pattern", "kind", (F.col("trust") / F.col("values")).alias("trust"))
         )
         learned = links.where("kind < 0").select("pattern", "value").join(patterns, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("trust"))
-        trusted = work.store(seeds.union(learned))
+        trusted = work.store(seeds.union(learned).groupBy("value", "kind").agg(F.max("trust").alias("trust")))
     return patterns.where(F.col("trust") >= LEAST_CONFIDENCE).groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("like"))
 
 

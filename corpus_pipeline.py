@@ -12,9 +12,6 @@ from ridemart.llm.piece_transducer import decode_ids, encode_texts
 from ridemart.llm.toxicity import learn_from_labels
 from ridemart.llm.workspace import Workspace
 
-#: Words of benchmark phrases that a document may hold; a full phrase has ten.
-HARMLESS_WORDS = 9
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5, by a model of the labelled ones."""
@@ -35,11 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no ten words in a row of a benchmark item."""
+    """Documents that hold no ten words in a row of a benchmark item, and don't consist of shorter items.
+
+    An item of one to nine words may occur in any text by chance, so it only
+    counts where a document has no other words than those of such items.
+    """
     rows = Workspace(spark).store(docs.select(F.struct("*").alias("row")).withColumn("place", F.monotonically_increasing_id()))
     texts = rows.select("place", F.col("row.text").alias("text"))
     found = find_phrases(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="place")
-    copies = found.where(F.col("n_hit") > HARMLESS_WORDS).select(F.col("doc_id").alias("place"))
+    copies = found.where(F.col("has_full_run") | ((F.col("n_hit") > 0) & (F.col("n_hit") == F.col("n_words")))).select(F.col("doc_id").alias("place"))
     return rows.join(copies, "place", "left_anti").select("row.*")
 
 

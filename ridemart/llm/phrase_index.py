@@ -133,8 +133,8 @@ def match_block(
     return found, alive[phrase]
 
 
-def _search(wanted, distance: int | None):
-    """Matches in each block, by text: the positions of words in matches, and the matched items."""
+def _search(wanted, window: int, distance: int | None):
+    """Matches in each block, by text: the positions of words in matches, the matched items, and whether any match has ``window`` words."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_terms, phrase_sets, item_ids = wanted.value
@@ -145,12 +145,13 @@ def _search(wanted, distance: int | None):
                     for c, kind in (("terms", np.uint64), ("counts", np.uint32), ("positions", np.uint32))
                 )
                 begins = batch.column("begins")[i].values.to_numpy()
-                hits, owners = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+                hits, owners, full = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)], np.zeros(len(begins), bool)
                 for phrases in phrase_sets:
                     found, rows = match_block(terms, counts.astype(np.int64), positions.astype(np.int64), query_terms, phrases, distance)
                     if len(rows):
                         text = np.searchsorted(begins, found[:, 0], "right") - 1
                         hits.append(found.ravel())
+                        full[text] |= found.shape[1] == window
                         owners.append(np.unique(np.stack((text, phrases.items[rows]), 1), axis=0))
                 places = np.unique(np.concatenate(hits))
                 owner = np.unique(np.concatenate(owners), axis=0)
@@ -162,8 +163,9 @@ def _search(wanted, distance: int | None):
                         pa.array(touched, pa.int32()),
                         pa.array([places[text == t] - begins[t] for t in touched], pa.list_(pa.int64())),
                         pa.array([item_ids[owner[owner[:, 0] == t, 1]] for t in touched], pa.list_(pa.string())),
+                        pa.array(full[touched]),
                     ],
-                    names=["block", "row", "hits", "items"],
+                    names=["block", "row", "hits", "items", "full"],
                 )
 
     return search
@@ -186,8 +188,9 @@ def find_phrases(
 
     One row for each text: ``doc_id``, ``n_words``, ``n_hit`` (words in any
     match), ``n_items``, ``items`` (matched ids as sorted strings; a NULL id
-    counts for ``n_hit`` alone) and ``hits`` (their positions). A text or item that is NULL or empty
-    matches nothing.
+    counts for ``n_hit`` alone), ``hits`` (their positions) and ``has_full_run`` (whether
+    any match has ``window`` words, not just those of a shorter item). A text or item that is
+    NULL or empty matches nothing.
     """
     if distance is not None and distance > GAP:
         raise ValueError(f"distance is at most {GAP}")
@@ -203,13 +206,13 @@ def find_phrases(
         wanted = spark.sparkContext.broadcast((*phrases_of([x.text for x in share], window), np.array([x.item_id for x in share], object)))
         matches.append(
             index.select("block", "begins", "terms", "counts", "positions").mapInArrow(
-                _search(wanted, distance), "block long, row int, hits array<long>, items array<string>"
+                _search(wanted, window, distance), "block long, row int, hits array<long>, items array<string>, full boolean"
             )
         )
     matches = (
         reduce(DataFrame.union, matches)
         .groupBy("block", "row")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+        .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"), F.max("full").alias("full"))
     )
     texts = index.select("block", F.posexplode(F.arrays_zip("ids", "n_words")).alias("row", "text"))
     empty = F.array().cast("array<string>")
@@ -220,6 +223,7 @@ def find_phrases(
             F.col("text.n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.coalesce("hits", F.array().cast("array<long>")))).alias("hits"),
             F.array_sort(F.array_distinct(F.array_compact(F.coalesce("items", empty)))).alias("items"),
+            F.coalesce("full", F.lit(False)).alias("has_full_run"),
         )
         .select(
             "doc_id",
@@ -228,6 +232,7 @@ def find_phrases(
             F.size("items").cast("long").alias("n_items"),
             "items",
             "hits",
+            "has_full_run",
         )
     )
 

@@ -94,16 +94,10 @@ def recompute(replay: Replay, days: DataFrame, drivers: DataFrame) -> tuple[Data
     return rows, keys
 
 
-def maintain_mart(replay: Replay, loads_per_run: int = 7) -> DataFrame:
-    """Apply all loads in order, updating the stored mart after each run; return it.
-
-    A run takes the loads that have arrived since the one before, here up to
-    ``loads_per_run`` of them, and recomputes each driver-day that any of them
-    touches once. The mart doesn't depend on how loads are spread over runs.
-    """
+def maintain_mart(replay: Replay) -> DataFrame:
+    """Apply all loads in order, updating the stored mart after each one; return it."""
     mart = replay.spark.createDataFrame([], schema_of("driver_activity_daily"))
-    loads = load_order(replay.raw)
-    for batch_id in (loads[i : i + loads_per_run] for i in range(0, len(loads), loads_per_run)):
+    for batch_id in load_order(replay.raw):
         previous = replay.state.bookings
         replay.apply(batch_id)
         days, drivers = touched_days(replay, batch_id, previous)

@@ -62,5 +62,9 @@ def test_late_older_row_never_wins(spark, scratch_dir):
 
 
 def test_mart_updated_load_by_load_equals_rebuild(spark, scratch_dir, batch):
-    mart = late_updates.maintain_mart(_replay(spark, scratch_dir))
+    replay, updates = _replay(spark, scratch_dir), []
+    store = replay._store
+    replay._store = lambda name, rows: updates.append(name) or store(name, rows)
+    mart = late_updates.maintain_mart(replay)
     assert _rows(mart) == _rows(batch.table("driver_activity_daily"))
+    assert updates.count("driver_activity_daily") == len(incremental.load_order(replay.raw)) == 2

@@ -27,7 +27,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 FORBIDDEN = float("inf")
 #: Words whose encoding a worker remembers; as many older ones stay until they are not used any more.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Pairs of neighbouring pieces whose weight a worker remembers.
+BORDERS = 500_000
 #: Weight of a character without a piece in a unigram model.
 SPELLED = 1e6
 
@@ -179,7 +181,7 @@ class PieceTransducer(dict):
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
-        if len(self.follows) >= 2 * REMEMBERED:
+        if len(self.follows) >= BORDERS:
             self.follows.clear()
             self.history.clear()
         ids = self.older.get(word)
@@ -207,7 +209,7 @@ def _restore(state: dict) -> PieceTransducer:
     return new
 
 
-def _encode(shared):
+def _encode(shared, decoding: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
@@ -216,7 +218,10 @@ def _encode(shared):
                 encoded = [model.encode(t or "") for t in part.column("text").to_pylist()]
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in encoded]))).astype(np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *encoded]))
-                yield pa.RecordBatch.from_arrays([part.column("row"), ids], names=["row", "ids"])
+                columns = {"row": part.column("row"), "ids": ids}
+                if decoding:
+                    columns["decoded"] = pa.array([model.decode(x.tolist()) for x in encoded], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return encode
 
@@ -237,12 +242,22 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_texts(docs: DataFrame, model_path: str | None = None, text_column: str = "text") -> DataFrame:
-    """``docs`` with the piece ids of each text in the column ``ids`` (added or replaced); NULL has none."""
+def encode_texts(
+    docs: DataFrame, model_path: str | None = None, text_column: str = "text", decoding: bool = False
+) -> DataFrame:
+    """``docs`` with the piece ids of each text in the column ``ids`` (added or replaced); NULL has none.
+
+    With ``decoding``, the column ``decoded`` holds the text that the ids stand
+    for; a worker then needs one transducer for both ways. Of several encodings
+    with equal weight, the one whose last piece is longest wins.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(PieceTransducer.from_model(model_path or default_model()))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "ids")).alias("row"), F.col(text_column).alias("text"))
+    added = ["ids", "decoded"] if decoding else ["ids"]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in added)).alias("row"), F.col(text_column).alias("text"))
     schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return rows.mapInArrow(_encode(shared), schema).select("row.*", "ids")
+    if decoding:
+        schema.add("decoded", T.StringType())
+    return rows.mapInArrow(_encode(shared, decoding), schema).select("row.*", *added)
 
 
 def decode_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -256,4 +271,4 @@ def decode_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's piece ids, and the text that they decode to."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs).drop("text")).withColumn("n_pieces", F.size("ids").cast("long"))
+    return encode_texts(docs, decoding=True).drop("text").withColumn("n_pieces", F.size("ids").cast("long"))

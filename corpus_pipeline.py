@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridemart.llm.line_deduplication import remove_repeated_passages
 from ridemart.llm.near_duplicates import without_near_duplicates
 from ridemart.llm.phrase_index import find_phrases
-from ridemart.llm.piece_transducer import decode_ids, encode_texts
+from ridemart.llm.piece_transducer import encode_texts
 from ridemart.llm.toxicity import learn_from_labels
 from ridemart.llm.workspace import Workspace
 
@@ -46,7 +46,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their piece ids, and whether these decode to the very same text."""
-    return decode_ids(encode_texts(docs)).withColumn("exact", F.col("decoded") == F.col("text")).drop("decoded")
+    return encode_texts(docs, decoding=True).withColumn("exact", F.col("decoded") == F.col("text")).drop("decoded")
 
 
 STAGES = [

@@ -7,7 +7,8 @@ border is encoded anew and grows until it has a token in common with either
 side. Two neighbouring tokens of a BPE encoding stay neighbours in any text
 that has them in a row, so the joined tokens are those of the whole text.
 
-Shorter texts are taken run by run between spaces, as no token crosses a space.
+In shorter texts, each word is encoded once and remembered: no token crosses a
+space, nor the border between ASCII letters, digits and signs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -30,12 +32,15 @@ from ridemart.llm.workspace import Workspace
 PART = 32_768
 #: Characters on either side of a border that are encoded anew at first.
 WINDOW = 64
-#: Runs without spaces whose tokens a worker remembers; as many older ones stay until they are not used any more.
+#: Words whose tokens a worker remembers, and their greatest length. As many older ones stay until they are not used any more.
 REMEMBERED = 200_000
-#: Longer runs are encoded again each time.
 LONGEST_REMEMBERED = 48
 
-_runs = re.compile("[^ \t-\r]+").findall
+#: Runs without spaces if they hold other than ASCII characters; else contractions, letters, single digits, signs.
+WORDS = re.compile(
+    r"[\x00-\x08\x0e-\x1f!-\x7f]*[^\x00-\x7f][^ \t-\r]*"
+    r"|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[A-Za-z]+|[0-9]|[^ \t-\rA-Za-z0-9]+"
+).findall
 
 
 class Tokens(NamedTuple):
@@ -134,42 +139,60 @@ class Vocabulary:
 
     def open(self) -> Vocabulary:
         if self.tokenizer is None:
+            # Tasks share the cores already.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
             self.tokenizer = Tokenizer.from_str(self.content)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
-            self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-            self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
-            self.recent: dict[str, bytes] = {}
+            special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+            self.between = re.compile("(" + "|".join(map(re.escape, special)) + ")" if special else "(?!)")
+            self.strings = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+            #: Ids of each word, as 32-bit integers.
+            self.known: dict[str, bytes] = {}
             self.older: dict[str, bytes] = {}
         return self
 
+    def remember(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of at least these words."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        known, new, others = self.known, words - self.known.keys(), []
+        for word in new & self.older.keys():
+            known[word] = self.older[word]
+        tokenize = self.tokenizer.model.tokenize
+        for word in new - self.older.keys():
+            if word.isascii() and word.isprintable():
+                # Nothing is left to normalise but the case.
+                known[word] = array("i", [t.id for t in tokenize(word.lower())]).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False) if others else [], strict=True):
+            known[word] = array("i", found.ids).tobytes()
+        if new and max(map(len, new)) > LONGEST_REMEMBERED:
+            self.known = {w: t for w, t in known.items() if len(w) <= LONGEST_REMEMBERED}
+        return known
+
+    def encode_short(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        words = [[] if self.between.search(t) else WORDS(t) for t in texts]
+        of = self.remember(set().union(*words)).__getitem__
+        ids = [np.frombuffer(b"".join(map(of, w)), np.int32) for w in words]
+        for i, text in enumerate(texts):
+            if text and not words[i]:
+                ids[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return ids
+
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of a part, and the first and last character of each token."""
         found = self.tokenizer.encode(text, add_special_tokens=False)
         places = np.array(found.offsets, np.int32).reshape(-1, 2)
         return np.array(found.ids, np.int32), places[:, 0], places[:, 1]
 
-    def encode_short(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; runs that the worker doesn't remember are encoded together."""
-        runs = [_runs(t) for t in texts]
-        recent, older, new, long = self.recent, self.older, set(), {}
-        for run in {r for text in runs for r in text}:
-            if run not in recent:
-                if run in older:
-                    recent[run] = older[run]
-                else:
-                    new.add(run)
-        new = list(new)
-        for run, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            (recent if len(run) <= LONGEST_REMEMBERED else long)[run] = np.array(found.ids, np.int32).tobytes()
-        of = (recent | long if long else recent).__getitem__
-        out = [np.frombuffer(b"".join(map(of, text)), np.int32) for text in runs]
-        if len(recent) > REMEMBERED:
-            self.recent, self.older = {}, recent
-        return out
-
     def decode(self, ids: list[np.ndarray]) -> list[str]:
+        if self.tokenizer.decoder is None:
+            return [" ".join(map(self.strings.__getitem__, i.tolist())) for i in ids]
         return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
 
 
@@ -256,8 +279,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, text_c
     """``docs`` with the columns ``ids`` (of each text) and ``decoded`` (what they stand for), added or replaced.
 
     Ids are those that the tokenizer gives the whole text, special tokens only
-    where their strings stand in it. The tokenizer has to drop spaces. NULL
-    counts as an empty text and has no ids. All other columns stay as they are.
+    where their strings stand in it. The tokenizer must be one that drops spaces
+    and case and marks the ends of words. NULL counts as an empty text and has no
+    ids. All other columns stay as they are.
     """
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(file.read()))

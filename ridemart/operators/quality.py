@@ -420,14 +420,14 @@ def violations(tables: Tables, table: str) -> DataFrame:
     return quality_report(tables, checks) if checks else None
 
 
-def contract_report(spark, definition: Callable[[str], DataFrame]) -> DataFrame:
-    """``table_name, passed`` for each contracted table, from its planned (unwritten) schema."""
+def contract_report(spark, table: Callable[[str], DataFrame]) -> DataFrame:
+    """``table_name, passed`` for each contracted table, as ``table`` gives it."""
     from ridemart.schemas import CONTRACTED
 
     rows = []
     for name in CONTRACTED:
         try:
-            passed = contract_matches(definition(name), name)
+            passed = contract_matches(table(name), name)
         except ContractError:
             passed = False
         rows.append((name, passed))

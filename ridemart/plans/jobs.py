@@ -10,13 +10,16 @@ lazy DataFrame. ``run`` fixes the run id, run time and date ranges.
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridemart.operators import approx, quality, reports
 from ridemart.operators import silver as silver_ops
-from ridemart.plans import incremental, late_updates, publish, runs
+from ridemart.plans import incremental, late_updates, loads, publish, runs
 from ridemart.plans.build import (
     STAGING_VIEWS,
     STORED_TABLES,
@@ -26,6 +29,7 @@ from ridemart.plans.build import (
     prepare_session,
 )
 from ridemart.plans.store import TableStore, default_warehouse
+from ridemart.schemas import CONTRACTED
 from ridemart.settings import RunSettings
 from ridemart.sources.bronze import BRONZE_TABLES, read_bronze_tables, stream_location
 from ridemart.streaming import offers as offer_streams
@@ -42,9 +46,8 @@ def build_for(
 
 
 def _stored(spark, source_dir, name, run, warehouse) -> DataFrame:
-    aside = checkpoint_folder(spark) or default_warehouse(spark)
-    build = build_for(spark, source_dir, run, f"{warehouse or aside}/asked-{uuid.uuid4().hex}")
-    build.store.in_catalog = False
+    """Replace the stored table ``name`` and return it as read back; its parents stay as they are."""
+    build = build_for(spark, source_dir, run, warehouse)
     try:
         runs.publish_tables(build, [name])
     finally:
@@ -256,31 +259,33 @@ def _lazy_build(spark, source_dir, run=None) -> Build:
     return Build.from_folder(spark, source_dir, run)
 
 
-def _built_tables(spark, source_dir, names, run=None, warehouse=None) -> Build:
-    """A build whose stored tables ``names`` (and their stored parents) are written first, aside.
+def _answer(spark, source_dir, report: str, names, ask: Callable[[Build], DataFrame], run=None, warehouse=None) -> DataFrame:
+    """What ``ask`` finds in the stored tables ``names``.
 
-    Reports and checks then scan stored tables instead of re-deriving each one
-    from raw inside a single large plan. They only ask a question, so nothing
-    goes to the published tables: the copies lie under the checkpoint folder
-    (or, without one, beside the published tables) in a folder of their own.
+    Reports and checks scan stored tables instead of deriving each one from raw
+    inside a single large plan. They only ask a question, so nothing goes to the
+    published tables: the tables are written aside, under the checkpoint folder
+    (or, without one, in the warehouse), and deleted once the answer, which
+    stays there, is stored.
     """
     needed = set(names)
     for n in names:
         needed |= ancestors(n)
-    aside = checkpoint_folder(spark) or default_warehouse(spark)
-    build = build_for(spark, source_dir, run, f"{warehouse or aside}/asked-{uuid.uuid4().hex}")
+    aside = f"{checkpoint_folder(spark) or warehouse or default_warehouse(spark)}/asked-{uuid.uuid4().hex}"
+    build = build_for(spark, source_dir, run, f"{aside}/tables")
     build.store.in_catalog = False
     try:
         runs.publish_tables(build, [t for t in STORED_TABLES if t in needed])
+        return TableStore(spark, aside).replace(f"answers/{report}", ask(build), build.run.run_id)
     finally:
         build.clear_staged()
-    return build
+        build.store.drop_all_written()
 
 
-def _built(spark, source_dir, checks, run=None, warehouse=None) -> Build:
-    """A build with every table named by ``checks`` (as child or parent) stored."""
+def _checked(spark, source_dir, report: str, find, checks, run) -> DataFrame:
+    """The result of one kind of check over every table that ``checks`` name as child or parent."""
     names = {c.table for c in checks} | {c.parent for c in checks if c.parent}
-    return _built_tables(spark, source_dir, names, run, warehouse)
+    return _answer(spark, source_dir, report, names, lambda build: find(build.table, checks), run)
 
 
 def staging_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
@@ -290,12 +295,12 @@ def staging_not_null_check(spark: SparkSession, source_dir: str, run=None) -> Da
 
 def silver_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """NULL counts of every column silver tables and rule quarantines declare not null."""
-    return quality.null_counts(_built(spark, source_dir, quality.SILVER_NOT_NULL, run).table, quality.SILVER_NOT_NULL)
+    return _checked(spark, source_dir, "silver_not_null_check", quality.null_counts, quality.SILVER_NOT_NULL, run)
 
 
 def gold_not_null_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """NULL counts of every column gold tables declare not null."""
-    return quality.null_counts(_built(spark, source_dir, quality.GOLD_NOT_NULL, run).table, quality.GOLD_NOT_NULL)
+    return _checked(spark, source_dir, "gold_not_null_check", quality.null_counts, quality.GOLD_NOT_NULL, run)
 
 
 def staging_lineage_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
@@ -307,44 +312,48 @@ def staging_lineage_unique_check(spark: SparkSession, source_dir: str, run=None)
 
 def silver_key_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Key values that repeat in the silver driver, booking and offer tables."""
-    return quality.repeated_keys(_built(spark, source_dir, quality.SILVER_UNIQUE, run).table, quality.SILVER_UNIQUE)
+    return _checked(spark, source_dir, "silver_key_unique_check", quality.repeated_keys, quality.SILVER_UNIQUE, run)
 
 
 def gold_key_unique_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Key values that repeat in gold dimensions and facts."""
-    return quality.repeated_keys(_built(spark, source_dir, quality.GOLD_UNIQUE, run).table, quality.GOLD_UNIQUE)
+    return _checked(spark, source_dir, "gold_key_unique_check", quality.repeated_keys, quality.GOLD_UNIQUE, run)
 
 
 def accepted_values_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Values outside their fixed list, with counts."""
-    return quality.unlisted_values(_built(spark, source_dir, quality.ACCEPTED_VALUES, run).table, quality.ACCEPTED_VALUES)
+    return _checked(spark, source_dir, "accepted_values_check", quality.unlisted_values, quality.ACCEPTED_VALUES, run)
 
 
 def silver_range_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Silver values outside their declared ranges."""
-    return quality.out_of_range(_built(spark, source_dir, quality.SILVER_RANGE, run).table, quality.SILVER_RANGE)
+    return _checked(spark, source_dir, "silver_range_check", quality.out_of_range, quality.SILVER_RANGE, run)
 
 
 def silver_relationship_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Silver rows whose foreign key names no parent row."""
-    return quality.orphan_counts(
-        _built(spark, source_dir, quality.SILVER_RELATIONSHIPS, run).table, quality.SILVER_RELATIONSHIPS)
+    return _checked(spark, source_dir, "silver_relationship_check", quality.orphan_counts, quality.SILVER_RELATIONSHIPS, run)
 
 
 def gold_relationship_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Gold rows whose foreign key names no parent row."""
-    return quality.orphan_counts(_built(spark, source_dir, quality.GOLD_RELATIONSHIPS, run).table, quality.GOLD_RELATIONSHIPS)
+    return _checked(spark, source_dir, "gold_relationship_check", quality.orphan_counts, quality.GOLD_RELATIONSHIPS, run)
 
 
 def schema_contract_check(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
-    """Whether each contracted table's columns equal its declared names, order and types."""
-    build = _lazy_build(spark, source_dir, run)
-    return quality.contract_report(spark, build.definition)
+    """Whether each contracted table, as stored, has its declared column names, order and types.
+
+    A table that would break its contract isn't written: the build stops there.
+    """
+    return _answer(
+        spark, source_dir, "schema_contract_check", CONTRACTED,
+        lambda build: quality.contract_report(spark, build.store.read), run,
+    )
 
 
 def quality_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """All 137 declared checks with their failure counts."""
-    return quality.quality_report(_built(spark, source_dir, quality.CHECKS, run).table)
+    return _checked(spark, source_dir, "quality_report", quality.quality_report, quality.CHECKS, run)
 
 
 # ---------------------------------------------------------------- reports
@@ -352,20 +361,23 @@ def quality_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
 
 def raw_row_reconciliation(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Where every raw row went: silver, a quarantine, or dropped as a superseded copy."""
-    build = _built_tables(spark, source_dir, reports.RECONCILED_TABLES, run)
-    return reports.raw_row_reconciliation(build.table)
+    return _answer(
+        spark, source_dir, "raw_row_reconciliation", reports.RECONCILED_TABLES, lambda build: reports.raw_row_reconciliation(build.table), run
+    )
 
 
 def gold_reconciliation(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Silver bookings and offers split into facts, gold quarantine and out-of-calendar rows."""
-    build = _built_tables(spark, source_dir, reports.GOLD_RECONCILED_TABLES, run)
-    return reports.gold_reconciliation(build.table, build.run)
+    return _answer(
+        spark, source_dir, "gold_reconciliation", reports.GOLD_RECONCILED_TABLES, lambda build: reports.gold_reconciliation(build.table, build.run), run
+    )
 
 
 def quarantine_reason_summary(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Quarantined rows per quarantine table and reason code."""
-    build = _built_tables(spark, source_dir, reports.QUARANTINES, run)
-    return reports.quarantine_reason_summary(build.table)
+    return _answer(
+        spark, source_dir, "quarantine_reason_summary", reports.QUARANTINES, lambda build: reports.quarantine_reason_summary(build.table), run
+    )
 
 
 def country_daily_activity(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
@@ -528,6 +540,58 @@ def late_offer_mart_update(spark: SparkSession, source_dir: str, run=None, wareh
     return late_updates.maintain_mart(replay)
 
 
+def _kept_tables(spark, source_dir, run, warehouse) -> loads.KeptTables:
+    return loads.KeptTables(spark, read_bronze_tables(spark, source_dir), warehouse, run or RunSettings())
+
+
+def _new_warehouse(spark) -> str:
+    return f"{default_warehouse(spark)}/kept-{uuid.uuid4().hex}"
+
+
+def apply_new_loads(
+    spark: SparkSession,
+    source_dir: str,
+    begun_before: tuple[datetime | None, ...] = (datetime(2021, 6, 12, tzinfo=timezone.utc), None),
+    run: RunSettings | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Bring all kept tables up to date with the loads that no earlier run applied.
+
+    There is one run for each moment in ``begun_before``; it sees the loads begun
+    before that moment (None: all). A daily job passes ``(None,)`` and its
+    ``warehouse``, where the tables and the list of applied loads stay; without
+    one, the first run starts from nothing. Returns ``run_number, table_name,
+    row_count, rows_added, rows_removed``; a run that finds no new load writes nothing.
+    """
+    root = warehouse or _new_warehouse(spark)
+    reports = []
+    for number, moment in enumerate(begun_before, 1):
+        tables = _kept_tables(spark, source_dir, run, root)
+        changes = tables.apply(tables.new_loads(moment))
+        reports.append(changes.select(F.lit(number).alias("run_number"), *changes.columns))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def withdraw_load(
+    spark: SparkSession,
+    source_dir: str,
+    begun_on: date = date(2021, 6, 10),
+    run: RunSettings | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Take the loads begun on a faulty day (UTC) out of every kept table again; returns the mart.
+
+    Versions of drivers and bookings that the loads had replaced return. Without
+    a ``warehouse`` that holds the loads already, all are applied to a new one first.
+    The raw tables stay as they are.
+    """
+    tables = _kept_tables(spark, source_dir, run, warehouse or _new_warehouse(spark))
+    if warehouse is None:
+        tables.apply(tables.new_loads())
+    tables.withdraw(tables.loads_of(begun_on))
+    return tables.read(runs.MART)
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -559,5 +623,6 @@ def offers_stream_daily_counts(spark: SparkSession, source_dir: str, run=None, w
 
 def quarantine_trend_daily(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Quarantined rows per quarantine table, reason code and load day."""
-    build = _built_tables(spark, source_dir, list(reports.QUARANTINE_LOAD_TIME), run)
-    return reports.quarantine_trend_daily(build.table)
+    return _answer(
+        spark, source_dir, "quarantine_trend_daily", list(reports.QUARANTINE_LOAD_TIME), lambda build: reports.quarantine_trend_daily(build.table), run
+    )

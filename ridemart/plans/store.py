@@ -126,6 +126,20 @@ class TableStore:
             fs.delete(p, True)
         return self._open(path, df.schema)
 
+    def drop_all_written(self) -> None:
+        """Delete every version that this store has written, e.g. of tables built for one question."""
+        for name, paths in self._written.items():
+            for path in paths:
+                fs, p = self._fs_path(path)
+                fs.delete(p, True)
+            fs, p = self._fs_path(f"{self.root}/{name}")
+            if fs.exists(p) and not fs.listStatus(p):
+                fs.delete(p, False)
+        fs, p = self._fs_path(self.root)
+        if fs.exists(p) and not fs.listStatus(p):
+            fs.delete(p, False)
+        self._written.clear()
+
     def _register(self, name: str, df: DataFrame, path: str) -> None:
         """Point the table's catalog name at the version in ``path``."""
 

@@ -93,6 +93,14 @@ TABLES = {
         f"receive_marketing boolean, country string, {_SRC}, _row_number bigint, {_ERR}, "
         "_processed_at timestamp, _dbt_invocation_id string"
     ),
+    "quarantine_bookings_fk": (
+        "id string, request_date string, status string, id_driver string, "
+        f"estimated_route_fare string, {_ERR}, {_LINEAGE}, _quarantined_at timestamp"
+    ),
+    "quarantine_offers_fk": (
+        "id string, datecreated string, bookingid string, driverid string, routedistance string, "
+        f"state string, driverread string, {_ERR}, {_LINEAGE}, _quarantined_at timestamp"
+    ),
     "dim_date": (
         "date_key int, date_day date, day_of_week smallint, day_name string, is_weekend boolean, "
         "week_of_year smallint, week_start_date date, month smallint, month_name string, "

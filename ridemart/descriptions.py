@@ -34,6 +34,8 @@ TABLES = {
     "agg_driver_offer_created_daily": "Offers and the bookings they won per driver and offer day.",
     "agg_driver_same_day_conversion": "Offers won for bookings requested the same day, per driver and day.",
     "spine_driver_day": "Every reportable driver-day from registration on.",
+    "dim_driver_history": "Every version of each driver with the time it was valid.",
+    "driver_activity_weekly_mart": "The daily mart's measures per driver and week.",
     "driver_activity_daily": "Dense driver-by-day mart of engagement, distance, fare and conversion.",
 }
 

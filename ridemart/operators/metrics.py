@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.functions.cleansing import date_key, ratio
+from ridemart.functions.cleansing import date_key, ratio, utc_date
 from ridemart.functions.lineage import run_columns, run_time
 from ridemart.settings import RunSettings
 
@@ -25,8 +25,8 @@ PERCENTILES = (0.5, 0.75, 0.9)
 DAY_KEYS = ("driver_id", "date_key")
 
 
-def offer_measures(fct_rows: DataFrame) -> DataFrame:
-    """Every offer measure per (driver_id, date_key) of the offer fact.
+def offer_measures(fct_rows: DataFrame, keys: tuple[str, ...] = DAY_KEYS) -> DataFrame:
+    """Every offer measure per (driver_id, date_key), or other ``keys``, of the offer fact.
 
     ``fct_rows`` are offer-fact rows that still carry their booking's driver and
     day (``ridemart.operators.star.fct_offer_rows``).
@@ -34,7 +34,7 @@ def offer_measures(fct_rows: DataFrame) -> DataFrame:
     assigned = F.col("_booking_driver_id") == F.col("driver_id")
     same_day = assigned & (F.col("_booking_date_key") == F.col("date_key"))
     pct = F.percentile(F.col("route_distance_m"), list(PERCENTILES))
-    grouped = fct_rows.groupBy(*DAY_KEYS).agg(
+    grouped = fct_rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("offers_sent"),
         F.count_if(F.col("is_read")).alias("offers_read"),
         F.count_if(F.col("is_accepted")).alias("offers_accepted"),
@@ -46,7 +46,7 @@ def offer_measures(fct_rows: DataFrame) -> DataFrame:
         F.count_if(same_day).alias("same_day_conversions"),
     )
     return grouped.select(
-        *DAY_KEYS,
+        *keys,
         "offers_sent",
         "offers_read",
         "offers_accepted",
@@ -104,9 +104,9 @@ def _assigned_bookings(fct_booking: DataFrame) -> DataFrame:
     )
 
 
-def booking_measures(fct_booking: DataFrame) -> DataFrame:
-    """Assigned bookings per (accepted driver, request day), any status."""
-    return _assigned_bookings(fct_booking).groupBy(*DAY_KEYS).agg(
+def booking_measures(fct_booking: DataFrame, keys: tuple[str, ...] = DAY_KEYS) -> DataFrame:
+    """Assigned bookings per (accepted driver, request day), or other ``keys``, any status."""
+    return _assigned_bookings(fct_booking).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("bookings_assigned_count"),
         F.sum("estimated_route_fare_eur").alias("sum_estimated_fare_eur"),
         F.avg("estimated_route_fare_eur").alias("avg_estimated_fare_eur"),
@@ -166,12 +166,6 @@ def driver_activity_daily(
     ``offers`` is ``offer_measures``; ``bookings`` is ``booking_measures``.
     """
     j = spine.join(offers, list(DAY_KEYS), "left").join(bookings, list(DAY_KEYS), "left")
-
-    def zero(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    sent, read = zero("offers_sent"), zero("offers_read")
-    accepted, canceled = zero("offers_accepted"), zero("offers_canceled")
     return j.select(
         "driver_id",
         "date_key",
@@ -182,6 +176,20 @@ def driver_activity_daily(
         F.datediff(F.col("date_day"), F.col("date_registration")).cast("int").alias("tenure_days"),
         "driver_rating",
         "rating_count",
+        *activity_columns(),
+        *run_columns(run),
+    )
+
+
+def activity_columns() -> list:
+    """The mart's measures from joined offer and booking measures; counts are 0 without input."""
+
+    def zero(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    sent, read = zero("offers_sent"), zero("offers_read")
+    accepted, canceled = zero("offers_accepted"), zero("offers_canceled")
+    return [
         sent.alias("offers_sent"),
         read.alias("offers_read"),
         accepted.alias("offers_accepted"),
@@ -210,5 +218,24 @@ def driver_activity_daily(
         ),
         zero("same_day_conversions").alias("same_day_conversions"),
         ratio(F.col("same_day_conversions"), F.col("offers_sent")).alias("same_day_conversion_rate"),
-        *run_columns(run),
-    )
+    ]
+
+
+def driver_activity_weekly_mart(spine: DataFrame, fct_rows: DataFrame, fct_booking: DataFrame, run: RunSettings) -> DataFrame:
+    """The mart's measures per driver and week (from Monday), over the reportable days of each.
+
+    Every offer and booking of the week counts, not the daily results: distinct
+    bookings count once a week, and percentiles are exact.
+    """
+
+    def weekly(rows: DataFrame, driver: str, ts: str) -> DataFrame:
+        days = spine.select(F.col("driver_id").alias(driver), "date_key")
+        return rows.join(days, [driver, "date_key"], "left_semi").withColumn("week_start_date", F.trunc(utc_date(F.col(ts)), "week"))
+
+    keys = ("driver_id", "week_start_date")
+    attributes = ("country", "receive_marketing", "date_registration", "driver_rating", "rating_count")
+    weeks = spine.groupBy("driver_id", F.trunc("date_day", "week").alias("week_start_date"), *attributes).agg(F.count(F.lit(1)).alias("days"))
+    offers = offer_measures(weekly(fct_rows, "driver_id", "created_date_ts"), keys)
+    bookings = booking_measures(weekly(fct_booking, "accepted_driver_id", "request_date_ts"), keys)
+    joined = weeks.join(offers, list(keys), "left").join(bookings, list(keys), "left")
+    return joined.select(*keys, "days", *attributes, *activity_columns(), run_time(run).alias("_processed_at"))

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.descriptions import TABLES as TABLE_DESCRIPTIONS
 from ridemart.descriptions import column_description
-from ridemart.operators import metrics, silver, staging, star
+from ridemart.operators import history, metrics, silver, staging, star
 from ridemart.operators.quality import enforce_contract
 from ridemart.plans.store import TableStore
 from ridemart.schemas import CONTRACTED
 from ridemart.settings import RunSettings
-from ridemart.sources.bronze import read_bronze_tables
+from ridemart.sources.bronze import bronze_path, read_bronze_tables
 
 # Parents of each table; names starting with "_" are internal intermediates. Some
 # parents are declared although the table computes what they hold (a calendar range,
@@ -75,6 +75,9 @@ GRAPH: dict[str, tuple[str, ...]] = {
         "agg_driver_offer_created_daily",
         "agg_driver_same_day_conversion",
     ),
+    # Not part of a full rebuild; each has a job of its own.
+    "dim_driver_history": ("stg_drivers",),
+    "driver_activity_weekly_mart": ("_spine", "_fct_offer_rows", "fct_booking"),
 }
 
 STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
@@ -157,6 +160,24 @@ def with_descriptions(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def select_text(df: DataFrame, path: str) -> str:
+    """SQL text of a chain of projections over the Parquet files in ``path``.
+
+    A view needs text: one made from a DataFrame is temporary and keeps the list
+    of files that were there when it was made.
+    """
+    plan, levels = df._jdf.queryExecution().analyzed(), []
+    while plan.nodeName() == "Project":
+        columns = plan.projectList()
+        levels.append(", ".join(columns.apply(i).sql() for i in range(columns.size())))
+        plan = plan.child()
+    text = f"parquet.`{path}`"
+    for columns in reversed(levels):
+        text = f"(SELECT {columns} FROM {text})"
+    # Spark prints raise_error with an error class, which SQL text can't hold.
+    return text[1:-1].replace("raise_error('USER_RAISED_EXCEPTION', map('errorMessage', ", "raise_error(coalesce(")
+
+
 class Build:
     """Lazily defined tables of one run over one set of raw tables."""
 
@@ -175,6 +196,7 @@ class Build:
         self._raw_names = set(raw)
         self.published: list[str] = []
         self._stage_root: str | None = None
+        self.source_dir: str | None = None
 
     @classmethod
     def from_folder(
@@ -184,7 +206,9 @@ class Build:
         run: RunSettings | None = None,
         store: TableStore | None = None,
     ) -> "Build":
-        return cls(spark, read_bronze_tables(spark, source_dir), run, store)
+        build = cls(spark, read_bronze_tables(spark, source_dir), run, store)
+        build.source_dir = source_dir
+        return build
 
     # ------------------------------------------------------------ definitions
     def _definitions(self) -> dict[str, Callable[[], DataFrame]]:
@@ -251,6 +275,10 @@ class Build:
             "driver_activity_daily": lambda: metrics.driver_activity_daily(
                 t("_spine"), t("_offer_measures"), t("_booking_measures"), run
             ),
+            "dim_driver_history": lambda: history.dim_driver_history(t("stg_drivers")),
+            "driver_activity_weekly_mart": lambda: metrics.driver_activity_weekly_mart(
+                t("_spine"), t("_fct_offer_rows"), t("fct_booking"), run
+            ),
         }
 
     def table(self, name: str) -> DataFrame:
@@ -292,13 +320,19 @@ class Build:
         self.published.append(name)
         return stored
 
-    def publish_views(self) -> None:
-        """Expose the staging results as temporary views, computed when read.
+    def publish_views(self, schema: str | None = None) -> None:
+        """Expose the staging results as views, computed when read and not stored.
 
-        A view keeps the list of raw files from when it was last refreshed; see ``read_view``.
+        With a source folder they read the files that are there at that moment.
+        They are temporary, or permanent ones in ``schema``, if given.
         """
         for name in STAGING_VIEWS:
-            self.table(name).createOrReplaceTempView(name)
+            if self.source_dir is None:
+                self.table(name).createOrReplaceTempView(name)
+                continue
+            text = select_text(self.table(name), bronze_path(self.source_dir, name.replace("stg_", "raw_")))
+            view = f"TEMPORARY VIEW {name}" if schema is None else f"VIEW {schema}.{name}"
+            self.spark.sql(f"CREATE OR REPLACE {view} AS {text}")
 
     def read_view(self, name: str) -> DataFrame:
         """A staging view over the raw files that are there now."""

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.operators import approx, quality, reports
+from ridemart.operators import approx, history, quality, reports
 from ridemart.operators import silver as silver_ops
 from ridemart.plans import incremental, late_updates, loads, publish, runs
 from ridemart.plans.build import (
@@ -213,6 +213,16 @@ def driver_activity_daily(spark: SparkSession, source_dir: str, run=None, wareho
     return _stored(spark, source_dir, "driver_activity_daily", run, warehouse)
 
 
+def dim_driver_history(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Every version of each driver with the time it was valid, to read past activity as it was."""
+    return _stored(spark, source_dir, "dim_driver_history", run, warehouse)
+
+
+def driver_activity_weekly_mart(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """The mart's measures per driver and week, for dashboards that read weeks."""
+    return _stored(spark, source_dir, "driver_activity_weekly_mart", run, warehouse)
+
+
 # Reporting range of the range-parameterised mart: the whole period of requests.
 FULL_PERIOD = (date(2021, 5, 28), date(2021, 7, 3))
 
@@ -432,6 +442,21 @@ def late_arrival_profile(spark: SparkSession, source_dir: str, run=None) -> Data
     return reports.late_arrival_profile(build.table("stg_bookings"), build.table("stg_offers"))
 
 
+def driver_retention_weekly(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Drivers newly active, retained, returning and lapsed, per country and week."""
+    return _answer(
+        spark, source_dir, "driver_retention_weekly", ("fct_offer", "dim_driver"),
+        lambda build: history.driver_retention_weekly(build.table("fct_offer"), build.table("dim_driver"), build.run), run,
+    )
+
+
+def lost_records_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Records of which no version reached silver, to ask the source for them again."""
+    return _answer(
+        spark, source_dir, "lost_records_report", history.LOST_RECORDS_TABLES, lambda build: history.lost_records(build.table), run
+    )
+
+
 # ---------------------------------------------------------------- approximations
 
 
@@ -468,6 +493,11 @@ def publish_with_comments(spark: SparkSession, source_dir: str, run=None, wareho
     return publish.replace_all_with_descriptions(build_for(spark, source_dir, run, warehouse))
 
 
+def publish_catalog(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Publish every table under its schema and name; rows and NULLs of each column as any user reads them."""
+    return publish.publish_catalog(build_for(spark, source_dir, run, warehouse))
+
+
 class RunStopped(RuntimeError):
     """Raised to stop a run part-way."""
 

@@ -155,6 +155,10 @@ TABLES = {
     ),
     "spine_driver_day": "driver_id string, date_key int, date_day date",
     "driver_activity_daily": _MART,
+    "dim_driver_history": (
+        "driver_id string, version int, date_registration date, driver_rating double, rating_count bigint, "
+        "receive_marketing boolean, country string, valid_from timestamp, valid_to timestamp, is_current boolean"
+    ),
 }
 
 # Tables whose column names, order and types are enforced before writing.

@@ -8,7 +8,7 @@ side. Two neighbouring tokens of a BPE encoding stay neighbours in any text
 that has them in a row, so the joined tokens are those of the whole text.
 
 In shorter texts, each word is encoded once and remembered: no token crosses a
-space, nor the border between ASCII letters, digits and signs.
+space, nor the border between letters, digits and signs.
 """
 
 from __future__ import annotations
@@ -36,11 +36,16 @@ WINDOW = 64
 REMEMBERED = 200_000
 LONGEST_REMEMBERED = 48
 
-#: Runs without spaces if they hold other than ASCII characters; else contractions, letters, single digits, signs.
+#: Contractions, letters, single digits and signs, of ASCII and the letters of Western European
+#: languages; a run between spaces that holds any other character stays whole.
 WORDS = re.compile(
-    r"[\x00-\x08\x0e-\x1f!-\x7f]*[^\x00-\x7f][^ \t-\r]*"
-    r"|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[A-Za-z]+|[0-9]|[^ \t-\rA-Za-z0-9]+"
-).findall
+    r"[\x00-\x08\x0e-\x1f!-\x7fÀ-ÖØ-öø-ÿ]*[^\x00-\x7fÀ-ÖØ-öø-ÿ][^ \t-\r]*"
+    r"|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[^ \t-\rA-Za-z0-9À-ÖØ-öø-ÿ]+"
+)
+
+#: Byte-level vocabularies write a printable Latin-1 byte as its character, and the others as those from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512), strict=False))
 
 
 class Tokens(NamedTuple):
@@ -158,14 +163,16 @@ class Vocabulary:
         """Ids of at least these words."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        known, new, others = self.known, words - self.known.keys(), []
-        for word in new & self.older.keys():
-            known[word] = self.older[word]
+        known, older, others = self.known, self.older, []
+        new = [w for w in words if w not in known]
         tokenize = self.tokenizer.model.tokenize
-        for word in new - self.older.keys():
-            if word.isascii() and word.isprintable():
+        for word in new:
+            if word in older:
+                known[word] = older[word]
+            elif (word.isascii() and word.isprintable()) or (word.isalpha() and max(word) <= "ÿ"):
                 # Nothing is left to normalise but the case.
-                known[word] = array("i", [t.id for t in tokenize(word.lower())]).tobytes()
+                characters = word.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                known[word] = array("i", [t.id for t in tokenize(characters)]).tobytes()
             else:
                 others.append(word)
         for word, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False) if others else [], strict=True):
@@ -176,7 +183,7 @@ class Vocabulary:
 
     def encode_short(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        words = [[] if self.between.search(t) else WORDS(t) for t in texts]
+        words = [[] if self.between.search(t) else WORDS.findall(t) for t in texts]
         of = self.remember(set().union(*words)).__getitem__
         ids = [np.frombuffer(b"".join(map(of, w)), np.int32) for w in words]
         for i, text in enumerate(texts):

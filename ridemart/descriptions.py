@@ -36,6 +36,7 @@ TABLES = {
     "spine_driver_day": "Every reportable driver-day from registration on.",
     "dim_driver_history": "Every version of each driver with the time it was valid.",
     "driver_activity_weekly_mart": "The daily mart's measures per driver and week.",
+    "fct_booking_dispatch": "Each booking's way from request over offers to its assigned driver.",
     "driver_activity_daily": "Dense driver-by-day mart of engagement, distance, fare and conversion.",
 }
 

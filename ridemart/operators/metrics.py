@@ -130,14 +130,14 @@ def agg_driver_booking_status_daily(fct_booking: DataFrame, run: RunSettings) ->
     )
 
 
-def spine_rows(dim_driver: DataFrame, run: RunSettings) -> DataFrame:
-    """Each driver on each reportable day from registration on, with its attributes.
+def spine_rows(dim_driver: DataFrame, run: RunSettings, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Each driver on each reportable day from registration on, with its attributes and columns ``carried`` along.
 
     Reportable days are those of the spine window that are also calendar days.
     """
     first = max(run.calendar_start, run.spine_start)
     last = min(run.calendar_end, run.spine_end)
-    attrs = ["country", "receive_marketing", "date_registration", "driver_rating", "rating_count"]
+    attrs = ["country", "receive_marketing", "date_registration", "driver_rating", "rating_count", *carried]
     if last < first:
         return dim_driver.where(F.lit(False)).select(
             "driver_id",
@@ -159,16 +159,21 @@ def spine_driver_day(spine: DataFrame) -> DataFrame:
 
 
 def driver_activity_daily(
-    spine: DataFrame, offers: DataFrame, bookings: DataFrame, run: RunSettings
+    spine: DataFrame,
+    offers: DataFrame,
+    bookings: DataFrame,
+    run: RunSettings,
+    keys: tuple[str, ...] = DAY_KEYS,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Dense driver-by-day mart: zero-filled counts, rates, distances, fares, conversions.
 
-    ``offers`` is ``offer_measures``; ``bookings`` is ``booking_measures``.
+    ``offers`` is ``offer_measures``; ``bookings`` is ``booking_measures``, all by
+    ``keys``. Columns of the spine that are ``carried`` along come last.
     """
-    j = spine.join(offers, list(DAY_KEYS), "left").join(bookings, list(DAY_KEYS), "left")
+    j = spine.join(offers, list(keys), "left").join(bookings, list(keys), "left")
     return j.select(
-        "driver_id",
-        "date_key",
+        *keys,
         "date_day",
         "country",
         "receive_marketing",
@@ -178,6 +183,7 @@ def driver_activity_daily(
         "rating_count",
         *activity_columns(),
         *run_columns(run),
+        *carried,
     )
 
 

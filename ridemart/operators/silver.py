@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions.cleansing import first_match
@@ -178,9 +178,11 @@ def latest_bookings(stg_bookings: DataFrame) -> DataFrame:
     return newest_per_key(valid, ["booking_id"])
 
 
-def with_driver_check(latest: DataFrame, drivers: DataFrame) -> DataFrame:
+def with_driver_check(latest: DataFrame, drivers: DataFrame, flag: Column | None = None) -> DataFrame:
     """Bookings flagged ``_driver_known`` when their accepted driver is in ``drivers``.
 
+    The flag is true, or the value that the driver has for ``flag``.
+
     The join key is ``(driver is NULL, coalesce(driver, booking_id))``. Parent
     rows always have ``False`` in the first part, so a booking without a driver
     never matches, and its key is its own booking id, so the many unassigned
@@ -196,7 +198,7 @@ def with_driver_check(latest: DataFrame, drivers: DataFrame) -> DataFrame:
     right = drivers.select(
         F.lit(False).alias("_no_driver"),
         F.col("driver_id").alias("_driver_key"),
-        F.lit(True).alias("_driver_known"),
+        (F.lit(True) if flag is None else flag).alias("_driver_known"),
     )
     return left.join(right, ["_no_driver", "_driver_key"], "left").drop("_no_driver", "_driver_key")
 

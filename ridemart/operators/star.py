@@ -103,8 +103,8 @@ def fct_booking(bookings: DataFrame, run: RunSettings) -> DataFrame:
     )
 
 
-def offers_with_booking(offers: DataFrame, fact_bookings: DataFrame) -> DataFrame:
-    """Silver offers whose booking is in the booking fact, with the booking's driver and day.
+def offers_with_booking(offers: DataFrame, fact_bookings: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Silver offers whose booking is in the booking fact, with the booking's driver, day and columns ``carried`` along.
 
     Offers keep their own columns; ``_booking_driver_id`` and ``_booking_date_key``
     come from the booking. Booking ids are unique in the fact, so no offer is
@@ -114,12 +114,13 @@ def offers_with_booking(offers: DataFrame, fact_bookings: DataFrame) -> DataFram
         "booking_id",
         F.col("accepted_driver_id").alias("_booking_driver_id"),
         F.col("date_key").alias("_booking_date_key"),
+        *carried,
     )
     return offers.join(booking, "booking_id", "inner")
 
 
-def fct_offer_rows(paired: DataFrame, run: RunSettings) -> DataFrame:
-    """Offers created on a calendar day, with keys, flags and the booking columns."""
+def fct_offer_rows(paired: DataFrame, run: RunSettings, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Offers created on a calendar day, with keys, flags, the booking columns and those ``carried`` along."""
     day = utc_date(F.col("created_date_ts"))
     return paired.where(in_calendar(day, run)).select(
         "offer_id",
@@ -136,6 +137,7 @@ def fct_offer_rows(paired: DataFrame, run: RunSettings) -> DataFrame:
         *run_columns(run),
         "_booking_driver_id",
         "_booking_date_key",
+        *carried,
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.descriptions import TABLES as TABLE_DESCRIPTIONS
 from ridemart.descriptions import column_description
-from ridemart.operators import history, metrics, silver, staging, star
+from ridemart.operators import dispatch, history, metrics, silver, staging, star
 from ridemart.operators.quality import enforce_contract
 from ridemart.plans.store import TableStore
 from ridemart.schemas import CONTRACTED
@@ -78,6 +78,7 @@ GRAPH: dict[str, tuple[str, ...]] = {
     # Not part of a full rebuild; each has a job of its own.
     "dim_driver_history": ("stg_drivers",),
     "driver_activity_weekly_mart": ("_spine", "_fct_offer_rows", "fct_booking"),
+    "fct_booking_dispatch": ("_fct_offer_rows", "fct_booking"),
 }
 
 STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
@@ -276,6 +277,7 @@ class Build:
                 t("_spine"), t("_offer_measures"), t("_booking_measures"), run
             ),
             "dim_driver_history": lambda: history.dim_driver_history(t("stg_drivers")),
+            "fct_booking_dispatch": lambda: dispatch.fct_booking_dispatch(t("_fct_offer_rows"), t("fct_booking")),
             "driver_activity_weekly_mart": lambda: metrics.driver_activity_weekly_mart(
                 t("_spine"), t("_fct_offer_rows"), t("fct_booking"), run
             ),

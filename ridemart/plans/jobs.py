@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.operators import approx, history, quality, reports
+from ridemart.operators import approx, dispatch, history, quality, reports
 from ridemart.operators import silver as silver_ops
 from ridemart.plans import incremental, late_updates, loads, publish, runs
 from ridemart.plans.build import (
@@ -227,6 +227,11 @@ def driver_activity_weekly_mart(spark: SparkSession, source_dir: str, run=None,
 FULL_PERIOD = (date(2021, 5, 28), date(2021, 7, 3))
 
 
+def fct_booking_dispatch(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Each booking's offers, waiting time and accepting drivers, to find bad dispatching."""
+    return _stored(spark, source_dir, "fct_booking_dispatch", run, warehouse)
+
+
 def driver_activity_for_range(
     spark: SparkSession,
     source_dir: str,
@@ -252,6 +257,11 @@ def full_refresh_run(spark: SparkSession, source_dir: str, run=None, warehouse=N
     return runs.full_refresh(build_for(spark, source_dir, run, warehouse))
 
 
+def repair_orphan_keys(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """Replace all stored tables, rescuing rows that only misspell a parent's key; one row per repaired key."""
+    return runs.refresh_with_repaired_keys(build_for(spark, source_dir, run, warehouse))
+
+
 def mart_refresh_run(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
     """Rebuild only the mart and its ancestors; quarantines stay as they were."""
     return runs.mart_refresh(build_for(spark, source_dir, run, warehouse))
@@ -450,6 +460,14 @@ def driver_retention_weekly(spark: SparkSession, source_dir: str, run=None) -> D
     )
 
 
+def driver_shifts(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
+    """Drivers' working shifts by the pauses between their offers, with hours, rest and fares."""
+    return _answer(
+        spark, source_dir, "driver_shifts", ("fct_offer", "fct_booking"),
+        lambda build: dispatch.driver_shifts(build.table("fct_offer"), build.table("fct_booking")), run,
+    )
+
+
 def lost_records_report(spark: SparkSession, source_dir: str, run=None) -> DataFrame:
     """Records of which no version reached silver, to ask the source for them again."""
     return _answer(
@@ -559,15 +577,27 @@ def offers_append_by_batch(spark: SparkSession, source_dir: str, run=None, wareh
     return silver_ops.silver_offer_rows(replay.published_offers(), replay.run)
 
 
-def late_offer_mart_update(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
-    """The mart kept current load by load, recomputing only the driver-days each load touches."""
+def _mart_updates(spark, source_dir, run, warehouse) -> tuple[DataFrame, DataFrame]:
+    """The stored updates that each load made to the mart, and the numbered loads."""
     settings = run or RunSettings()
     prepare_session(spark)
     raw = read_bronze_tables(spark, source_dir)
-    replay = incremental.Replay(
-        spark, raw, TableStore(spark, warehouse), settings, f"incremental/{settings.run_id}"
-    )
-    return late_updates.maintain_mart(replay)
+    numbered = late_updates.numbered_loads(spark, raw)
+    updates = late_updates.mart_updates(raw, numbered, settings)
+    name = f"incremental/{settings.run_id}/driver_activity_updates"
+    return TableStore(spark, warehouse).replace(name, updates, settings.run_id, "load"), numbered
+
+
+def late_offer_mart_update(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """The mart kept current load by load, recomputing only the driver-days each load touches."""
+    updates, _ = _mart_updates(spark, source_dir, run, warehouse)
+    return late_updates.mart_after(updates)
+
+
+def published_figures_history(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:
+    """How each day's totals in the mart changed with later loads, to know when they are final."""
+    updates, numbered = _mart_updates(spark, source_dir, run, warehouse)
+    return late_updates.figures_over_time(updates, numbered)
 
 
 def _kept_tables(spark, source_dir, run, warehouse) -> loads.KeptTables:

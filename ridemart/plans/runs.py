@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.operators import quality
+from ridemart.operators import quality, repairs, silver
 from ridemart.plans.build import GRAPH, STAGING_VIEWS, STORED_TABLES, Build, ancestors
 
 MART = "driver_activity_daily"
@@ -76,6 +77,37 @@ def full_refresh(
         build.clear_staged()
 
 
+def refresh_with_repaired_keys(build: Build) -> DataFrame:
+    """A full rebuild that first gives misspelled foreign keys their parent's spelling; lists each repair.
+
+    Bookings are repaired once the drivers are stored, offers once the bookings
+    are. Keys that stay unknown are quarantined as in any rebuild. Staging shows
+    keys as they were received.
+    """
+    listed = []
+
+    def repair(table: str, raw_name: str, valid: DataFrame, spread_by: str, parents: dict[str, tuple[str, str]]) -> None:
+        repaired = build.table(table)
+        for column, (parent, key) in parents.items():
+            found = repairs.key_repairs(valid, column, build.table(parent), key)
+            found = build.store.replace(f"repaired_keys/{raw_name}_{column}", found, build.run.run_id)
+            listed.append(repairs.repaired_rows(valid, raw_name, column, found))
+            repaired = repairs.with_repaired_key(repaired, column, found, spread_by)
+        build.use(table, repaired)
+
+    def after(name: str) -> None:
+        if name == "silver_drivers":
+            bookings = build.table("_latest_bookings")
+            repair("_latest_bookings", "raw_bookings", bookings, "booking_id", {"accepted_driver_id": ("silver_drivers", "driver_id")})
+        if name == "silver_bookings":
+            offers = silver.valid_offers(build.table("stg_offers"))
+            parents = {"driver_id": ("silver_drivers", "driver_id"), "booking_id": ("silver_bookings", "booking_id")}
+            repair("stg_offers", "raw_offers", offers, "offer_id", parents)
+
+    full_refresh(build, on_published=after)
+    return build.store.replace("repaired_keys/all", reduce(DataFrame.unionByName, listed), build.run.run_id)
+
+
 def mart_tables() -> list[str]:
     """The stored ancestors of the mart, then the mart, parents first."""
     needed = ancestors(MART) | {MART}

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridemart.plans import incremental, late_updates
 from ridemart.plans.build import Build
+from ridemart.plans.loads import comparable
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
+from ridemart.sources.bronze import read_bronze_tables
+from tests.conftest import data_dir
 from tests.fixture_data import raw_frames
 
 RUN = RunSettings(run_id="incremental-test")
@@ -61,10 +65,52 @@ def test_late_older_row_never_wins(spark, scratch_dir):
     assert d1["driver_rating"] == 4.5
 
 
-def test_mart_updated_load_by_load_equals_rebuild(spark, scratch_dir, batch):
-    replay, updates = _replay(spark, scratch_dir), []
-    store = replay._store
-    replay._store = lambda name, rows: updates.append(name) or store(name, rows)
-    mart = late_updates.maintain_mart(replay)
-    assert _rows(mart) == _rows(batch.table("driver_activity_daily"))
-    assert updates.count("driver_activity_daily") == len(incremental.load_order(replay.raw)) == 2
+def _check_each_load(spark, raw, loads_to_check):
+    """The mart and its daily totals after a load equal a rebuild from the loads up to then."""
+    numbered = late_updates.numbered_loads(spark, raw)
+    updates = late_updates.mart_updates(raw, numbered, RUN).cache()
+    figures = late_updates.figures_over_time(updates, numbered).collect()
+    order = [(r.load, r._batch_id, r.begun_day) for r in numbered.orderBy("load").collect()]
+    for load, _, day in order:
+        if load not in loads_to_check:
+            continue
+        upto = [b for n, b, _ in order if n <= load]
+        rebuilt = Build(spark, {n: df.where(F.col("_batch_id").isin(upto)) for n, df in raw.items()}, RUN).table("driver_activity_daily")
+        expected = _rows(comparable(rebuilt))
+        assert _rows(comparable(late_updates.mart_after(updates, load))) == expected
+        if load == max(n for n, _, d in order if d == day):
+            totals = rebuilt.groupBy("date_day").agg(
+                F.count("*"), F.sum("offers_sent"), F.sum("offers_accepted"), F.sum("bookings_assigned_count_request_anchor"), F.sum("sum_estimated_fare_eur_request_anchor")
+            )
+            found = sorted(tuple(r)[1:6] for r in figures if r.as_of_day == day)
+            assert found == sorted(tuple(r)[:5] for r in totals.collect())
+    last = {r.date_day: r for r in figures if r.as_of_day == order[-1][2]}
+    for r in figures:
+        later = [x for x in figures if x.date_day == r.date_day and x.as_of_day >= r.as_of_day]
+        same = all(x[2:6] == last[r.date_day][2:6] and abs(x.fare_eur - last[r.date_day].fare_eur) < 0.005 for x in later)
+        assert r.is_settled == same
+    updates.unpersist()
+    return figures
+
+
+def test_mart_after_each_load_equals_rebuild(spark):
+    assert {r.is_settled for r in _check_each_load(spark, raw_frames(spark), {1, 2})} == {True, False}
+
+
+def test_mart_of_irregular_rows_after_some_loads(spark):
+    raw = read_bronze_tables(spark, data_dir("odd"))
+    _check_each_load(spark, raw, {20, late_updates.numbered_loads(spark, raw).count()})
+
+
+def test_load_touches_only_its_driver_days(spark):
+    raw = raw_frames(spark)
+    updates = late_updates.mart_updates(raw, late_updates.numbered_loads(spark, raw), RUN).where("load = 2")
+    # The second load also brings booking b7 of d2 again, but with a fare that is rejected.
+    assert {r.driver_id for r in updates.collect()} == {"d1"}
+
+
+def test_no_loads(spark):
+    raw = {name: df.limit(0) for name, df in raw_frames(spark).items()}
+    loads = late_updates.numbered_loads(spark, raw)
+    updates = late_updates.mart_updates(raw, loads, RUN)
+    assert late_updates.mart_after(updates).count() == late_updates.figures_over_time(updates, loads).count() == 0

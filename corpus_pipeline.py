@@ -37,10 +37,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     An item of one to nine words may occur in any text by chance, so it only
     counts where a document has no other words than those of such items.
     """
-    rows = Workspace(spark).store(docs.select(F.struct("*").alias("row")).withColumn("place", F.monotonically_increasing_id()))
+    kept, work = Workspace(spark), Workspace(spark)
+    rows = kept.store(docs.select(F.struct("*").alias("row")).withColumn("place", F.monotonically_increasing_id()))
     texts = rows.select("place", F.col("row.text").alias("text"))
-    found = find_phrases(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="place")
+    found = find_phrases(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="place", work=work)
     copies = found.where(F.col("has_full_run") | ((F.col("n_hit") > 0) & (F.col("n_hit") == F.col("n_words")))).select(F.col("doc_id").alias("place"))
+    copies = kept.store(copies)
+    work.clear()
     return rows.join(copies, "place", "left_anti").select("row.*")
 
 

@@ -9,6 +9,7 @@ precedes or follows it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridemart.llm.words import CHUNK_BYTES, NOT_SPACE, UNCHANGED, hash_spans, hash_words, split_words
+from ridemart.llm.words import NOT_SPACE, UNCHANGED, Words, hash_spans, hash_words, split_words
 from ridemart.llm.workspace import Workspace
 
 IN_LINE = np.ones(256, bool)
 IN_LINE[10] = False
-#: Copies of a chunk compared with its first copy in one task.
-COMPARED_TOGETHER = 1024
+#: Bytes of a digest; texts of equal digests are taken as equal byte for byte.
+DIGEST = 16
 
 
 def chunk_spans(words_in_line: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +43,12 @@ def chunk_spans(words_in_line: np.ndarray, bounds: np.ndarray, min_words: int) -
     return spans[:, 0], spans[:, 1]
 
 
+def line_digests(lines: Words) -> bytes:
+    """The digests of all lines, one after the other."""
+    data = lines.data.tobytes()
+    return b"".join(hashlib.blake2b(data[a:b], digest_size=DIGEST).digest() for a, b in zip(lines.starts.tolist(), lines.ends.tolist(), strict=True))
+
+
 def _chunks(min_words: int):
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,60 +59,22 @@ def _chunks(min_words: int):
                 counts = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
                 first, last = chunk_spans(counts, lines.bounds, min_words)
                 row = np.searchsorted(lines.bounds, first, "right") - 1
+                digests = line_digests(lines)
+                spans = zip((first * DIGEST).tolist(), (last * DIGEST).tolist(), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hash_spans(hash_words(lines), first, last).view(np.int64)),
+                        pa.array([hashlib.blake2b(digests[a:b], digest_size=DIGEST).digest() for a, b in spans], pa.binary()),
                         pa.array(nodes[lines.first + row]),
                         pa.array(first - lines.bounds[row]),
                         pa.array(last - lines.bounds[row]),
                     ],
-                    names=["chunk", "node", "first", "last"],
+                    names=["chunk", "digest", "node", "first", "last"],
                 )
 
     return of_texts
 
 
-def _texts_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each listed chunk; the first copy once for every task that compares with it."""
-    names = ["chunk", "part", "original", "node", "first", "last", "text"]
-    rows, size = [], 0
-    for batch in batches:
-        for text, node, spans in zip(*(batch.column(c).to_pylist() for c in ("text", "node", "spans")), strict=True):
-            lines = [x for x in text.split("\n") if x]
-            for s in spans:
-                cut = "\n".join(lines[s["first"] : s["last"]])
-                parts = range(s["parts"]) if s["original"] else [s["part"]]
-                rows += [(s["chunk"], part, s["original"], node, s["first"], s["last"], cut) for part in parts]
-                size += len(cut) * len(parts)
-            if size > CHUNK_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=names)
-                rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=names)
-
-
-def _equal_to_original(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks whose text is that of the first copy, read before them.
-
-    A chunk that overlaps its first copy shares lines with it. It gives the
-    lines of the first copy instead, which are to stay.
-    """
-    names = ["original", "text", "node", "first", "last"]
-    original = None
-    for batch in batches:
-        found = []
-        for row in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
-            if row[0]:
-                original = row
-            elif original is not None and row[1] == original[1]:
-                _, _, node, first, last = row
-                stays = node == original[2] and first < original[4]
-                found.append((*(original[2:] if stays else (node, first, last)), stays))
-        columns = zip(*found, strict=True) if found else [()] * 4
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["node", "first", "last", "stays"])
-
-
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch.column("text").to_pylist(), []
@@ -137,35 +106,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_column:
     lines stay, and the column ``removed_lines`` is added (or replaced). NULL
     texts stay NULL.
     """
-    work = Workspace(docs.sparkSession)
-    rows = work.store(docs.select(F.struct("*").alias("row")).withColumn("node", F.monotonically_increasing_id()))
+    kept, work = Workspace(docs.sparkSession), Workspace(docs.sparkSession)
+    rows = kept.store(docs.select(F.struct("*").alias("row")).withColumn("node", F.monotonically_increasing_id()))
     texts = rows.select("node", F.col("row").getField(text_column).alias("text"))
 
     chunks = work.store(
-        texts.mapInArrow(_chunks(min_words), "chunk long, node long, first long, last long")
+        texts.mapInArrow(_chunks(min_words), "chunk long, digest binary, node long, first long, last long")
         .withColumn("place", F.monotonically_increasing_id())
     )
-    repeated = chunks.groupBy("chunk").agg(F.min("place").alias("origin"), F.count("*").alias("copies")).where("copies > 1")
-    parts = F.ceil(F.col("copies") / COMPARED_TOGETHER)
-    copies = (
-        chunks.join(repeated, "chunk")
-        .select(
-            "node",
-            F.struct(
-                "chunk", "first", "last", parts.alias("parts"),
-                F.pmod(F.xxhash64("place"), parts).alias("part"),
-                (F.col("place") == F.col("origin")).alias("original"),
-            ).alias("span"),
-        )
-        .groupBy("node").agg(F.collect_list("span").alias("spans"))
+    origins = (
+        chunks.groupBy("chunk").agg(F.min(F.struct("place", "digest", "node", "first", "last")).alias("origin"), F.count("*").alias("copies"))
+        .where("copies > 1").select("chunk", "origin")
     )
-    equal = work.store(
-        texts.join(copies, "node")
-        .mapInArrow(_texts_of_chunks, "chunk long, part long, original boolean, node long, first long, last long, text string")
-        .repartition("chunk", "part")
-        .sortWithinPartitions("chunk", "part", ~F.col("original"))
-        .mapInArrow(_equal_to_original, "node long, first long, last long, stays boolean")
+    # A copy that overlaps the first one shares lines with it, so it names the lines of the first, which are to stay.
+    stays = (F.col("node") == F.col("origin.node")) & (F.col("first") < F.col("origin.last"))
+    equal = kept.store(
+        chunks.join(origins, "chunk").where("place != origin.place and digest = origin.digest")
+        .select("node", *(F.when(stays, F.col(f"origin.{c}")).otherwise(F.col(c)).alias(c) for c in ("first", "last")), stays.alias("stays"))
+        .distinct()
     )
+    work.clear()
     lost = equal.groupBy("node").agg(F.collect_set(F.struct("first", "last", "stays")).alias("spans"))
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType())])
     cleaned = (

@@ -201,10 +201,10 @@ def _still_apart(buckets: DataFrame, roots: DataFrame, work: Workspace) -> DataF
 
 def _group(docs: DataFrame, percent: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
     """The stored rows of ``docs``, numbered by ``node``, and the group of each: its smallest id and its survivor."""
-    work = Workspace(docs.sparkSession)
+    kept, work = Workspace(docs.sparkSession), Workspace(docs.sparkSession)
     source = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     schema = T.StructType([source.schema["row"], *T.StructType.fromDDL("n_shingles long, content binary, bands array<long>").fields])
-    rows = work.store(source.mapInArrow(_signatures(text_column), schema).withColumn("node", F.monotonically_increasing_id()))
+    rows = kept.store(source.mapInArrow(_signatures(text_column), schema).withColumn("node", F.monotonically_increasing_id()))
 
     contents = work.store(rows.where("n_shingles > 0").groupBy("content").agg(F.min("node").alias("same")))
     firsts = rows.select("node", "n_shingles", "bands").join(contents.select(F.col("same").alias("node")), "node", "left_semi")
@@ -216,13 +216,14 @@ def _group(docs: DataFrame, percent: int, id_column: str, text_column: str) -> t
     edges = _links(candidates, buckets, percent, work)
 
     roots = connected_components(edges, work).withColumnRenamed("node", "same")
-    placed = work.store(
+    placed = kept.store(
         rows.select("node", F.col("row").getField(id_column).alias("id"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
         .join(contents, "content", "left")
         .withColumn("same", F.coalesce("same", "node"))
         .join(roots, "same", "left")
         .select("node", "id", "n_shingles", F.coalesce("root", "same").alias("root"))
     )
+    work.clear()
     groups = placed.groupBy("root").agg(
         F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "node")).getField("node").alias("survivor")
     )
@@ -253,7 +254,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "
 def without_near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with exactly one row of each group of similar texts, that of the smallest id."""
     rows, groups = _group(docs, percent, id_column, text_column)
-    return rows.select("node", "row").join(groups.where("node = survivor").select("node"), "node", "left_semi").select("row.*")
+    others = Workspace(docs.sparkSession).store(groups.where("node != survivor").select("node"))
+    return rows.select("node", "row").join(others, "node", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

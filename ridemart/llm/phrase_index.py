@@ -23,6 +23,8 @@ from ridemart.llm.workspace import Workspace
 
 #: Positions left free between two texts of a block, so that no match spans both.
 GAP = 64
+#: Text of one block. Files and batches hold many rows at once, so a row must stay small.
+BLOCK_BYTES = 1 << 19
 #: Benchmark text searched for in one pass over the index, in bytes; more text means more passes.
 PASS_BYTES = 4_000_000
 
@@ -48,7 +50,7 @@ def build_index(docs: DataFrame, work: Workspace, id_column: str = "doc_id", tex
 
 def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in split_words(batch.column("text"), ALPHANUMERIC):
+        for words in split_words(batch.column("text"), ALPHANUMERIC, BLOCK_BYTES):
             lengths = np.diff(words.bounds)
             begins = words.bounds[:-1] + GAP * np.arange(len(lengths))
             places = np.arange(len(words.starts)) + GAP * np.repeat(np.arange(len(lengths)), lengths)
@@ -178,6 +180,7 @@ def find_phrases(
     distance: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    work: Workspace | None = None,
 ) -> DataFrame:
     """For each text, its words inside phrases of ``items`` (``item_id``, ``text``).
 
@@ -190,12 +193,13 @@ def find_phrases(
     match), ``n_items``, ``items`` (matched ids as sorted strings; a NULL id
     counts for ``n_hit`` alone), ``hits`` (their positions) and ``has_full_run`` (whether
     any match has ``window`` words, not just those of a shorter item). A text or item that is
-    NULL or empty matches nothing.
+    NULL or empty matches nothing. The index is stored in ``work``, if given;
+    the caller may clear that once the result is stored.
     """
     if distance is not None and distance > GAP:
         raise ValueError(f"distance is at most {GAP}")
     spark = docs.sparkSession
-    work = Workspace(spark)
+    work = work or Workspace(spark)
     index = build_index(docs, work, id_column, text_column)
     items = work.store(items.select(F.col("item_id").cast("string").alias("item_id"), "text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

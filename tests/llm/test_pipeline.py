@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from corpus_pipeline import drop_benchmark_copies
+from ridemart.llm.phrase_index import build_index
+from ridemart.llm.workspace import Workspace, shared_folder
 
 
 def test_benchmark_copies_go_by_match(spark, scratch_dir):
@@ -15,3 +19,14 @@ def test_benchmark_copies_go_by_match(spark, scratch_dir):
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id for r in drop_benchmark_copies(spark, docs, scratch_dir).collect()} == {4, 5, 6, 7, 8}
+
+
+def test_benchmark_stage_keeps_small_rows_and_leaves_no_index(spark, scratch_dir):
+    texts = spark.range(400).selectExpr("id as doc_id", "repeat(concat('word', id, ' and more '), 600) as text").coalesce(1)
+    index = build_index(texts, Workspace(spark))
+    assert index.selectExpr("max(length(positions))").first()[0] < 1_000_000
+
+    spark.createDataFrame([(1, "red fox")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    before = set(Path(shared_folder(spark)).glob("job-*/*"))
+    assert drop_benchmark_copies(spark, texts, scratch_dir).count() == 400
+    assert len(set(Path(shared_folder(spark)).glob("job-*/*")) - before) == 2

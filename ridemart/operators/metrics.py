@@ -231,11 +231,13 @@ def driver_activity_weekly_mart(spine: DataFrame, fct_rows: DataFrame, fct_booki
     """The mart's measures per driver and week (from Monday), over the reportable days of each.
 
     Every offer and booking of the week counts, not the daily results: distinct
-    bookings count once a week, and percentiles are exact.
+    bookings count once a week, and percentiles are exact. Reportable days are
+    merged with the facts: a file of them is far smaller than its rows in memory,
+    so Spark would take them for small enough to gather on one machine.
     """
 
     def weekly(rows: DataFrame, driver: str, ts: str) -> DataFrame:
-        days = spine.select(F.col("driver_id").alias(driver), "date_key")
+        days = spine.select(F.col("driver_id").alias(driver), "date_key").hint("merge")
         return rows.join(days, [driver, "date_key"], "left_semi").withColumn("week_start_date", F.trunc(utc_date(F.col(ts)), "week"))
 
     keys = ("driver_id", "week_start_date")

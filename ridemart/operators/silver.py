@@ -244,10 +244,24 @@ def valid_offers(stg_offers: DataFrame) -> DataFrame:
     return valid_rows(stg_offers, "offer_id")
 
 
+def unknown_keys(valid: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Each value of ``column`` that no parent row has, once; NULL is left out."""
+    used = valid.where(F.col(column).isNotNull()).select(column).distinct()
+    return used.join(keys_of(parents, column), column, "left_anti")
+
+
 def silver_offers(
-    stg_offers: DataFrame, drivers: DataFrame, bookings: DataFrame, run: RunSettings
+    stg_offers: DataFrame, drivers: DataFrame, bookings: DataFrame, run: RunSettings, unknown: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
-    """Valid offers whose booking and driver both exist in silver; repeats are kept."""
+    """Valid offers whose booking and driver both exist in silver; repeats are kept.
+
+    ``unknown`` are the stored ``unknown_keys`` of drivers and bookings. They are
+    few, so with them offers needn't be shuffled to meet their parents.
+    """
+    if unknown is not None:
+        named = valid_offers(stg_offers).where(F.col("booking_id").isNotNull() & F.col("driver_id").isNotNull())
+        kept = named.join(unknown[0], "driver_id", "left_anti").join(unknown[1], "booking_id", "left_anti")
+        return silver_offer_rows(kept, run)
     kept = (
         valid_offers(stg_offers)
         .join(keys_of(bookings, "booking_id"), "booking_id", "left_semi")
@@ -262,16 +276,19 @@ def silver_offer_rows(valid: DataFrame, run: RunSettings) -> DataFrame:
 
 
 def quarantine_offers_fk(
-    stg_offers: DataFrame, drivers: DataFrame, bookings: DataFrame, run: RunSettings
+    stg_offers: DataFrame, drivers: DataFrame, bookings: DataFrame, run: RunSettings, unknown: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
-    """Valid offers whose driver, booking or both are unknown, labelled by which."""
+    """Valid offers whose driver, booking or both are unknown, labelled by which; ``unknown`` as for ``silver_offers``."""
+    listed = (drivers, bookings) if unknown is None else unknown
     flagged = (
         valid_offers(stg_offers)
-        .join(bookings.select("booking_id", F.lit(True).alias("_has_booking")), "booking_id", "left")
-        .join(drivers.select("driver_id", F.lit(True).alias("_has_driver")), "driver_id", "left")
+        .join(listed[1].select("booking_id", F.lit(True).alias("_booking_listed")), "booking_id", "left")
+        .join(listed[0].select("driver_id", F.lit(True).alias("_driver_listed")), "driver_id", "left")
     )
-    no_booking = F.col("_has_booking").isNull()
-    no_driver = F.col("_has_driver").isNull()
+    no_booking = F.col("_booking_listed").isNull()
+    no_driver = F.col("_driver_listed").isNull()
+    if unknown is not None:
+        no_booking, no_driver = ~no_booking | F.col("booking_id").isNull(), ~no_driver | F.col("driver_id").isNull()
     cases = [
         (no_booking & no_driver, UNKNOWN_OFFER_PARENTS["both"]),
         (no_driver, UNKNOWN_OFFER_PARENTS["driver"]),

@@ -44,9 +44,11 @@ GRAPH: dict[str, tuple[str, ...]] = {
     "silver_bookings": ("_latest_bookings", "silver_drivers"),
     "quarantine_bookings": ("stg_bookings",),
     "quarantine_bookings_fk": ("_latest_bookings", "silver_drivers"),
-    "silver_offers": ("stg_offers", "silver_drivers", "silver_bookings"),
+    "_unknown_drivers": ("stg_offers", "silver_drivers"),
+    "_unknown_bookings": ("stg_offers", "silver_bookings"),
+    "silver_offers": ("stg_offers", "silver_drivers", "silver_bookings", "_unknown_drivers", "_unknown_bookings"),
     "quarantine_offers": ("stg_offers",),
-    "quarantine_offers_fk": ("stg_offers", "silver_drivers", "silver_bookings"),
+    "quarantine_offers_fk": ("stg_offers", "silver_drivers", "silver_bookings", "_unknown_drivers", "_unknown_bookings"),
     "dim_date": (),
     "dim_driver": ("silver_drivers",),
     "dim_booking_status": ("silver_bookings",),
@@ -83,6 +85,9 @@ GRAPH: dict[str, tuple[str, ...]] = {
 
 STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
 
+# Short lists that spare their readers a shuffle, so even one reader is worth storing them.
+SHORT_LISTS = ("_unknown_drivers", "_unknown_bookings")
+
 # Large day-grained tables stored in day order, so date filters skip files and row groups.
 ORDERED_BY = {
     "fct_booking": "date_key",
@@ -136,10 +141,12 @@ def prepare_session(spark: SparkSession) -> None:
 
     Timestamp text without an offset means UTC, and adaptive execution re-plans
     joins and shuffle sizes from runtime statistics (including skewed keys).
+    Tables are compressed with zstd, as most of their bytes are ids and repeated text.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
 
 
 def checkpoint_folder(spark: SparkSession) -> str | None:
@@ -233,12 +240,14 @@ class Build:
                 t("_latest_bookings"), t("silver_drivers"), run
             ),
             "silver_offers": lambda: silver.silver_offers(
-                t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run
+                t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run, self._unknown_keys()
             ),
             "quarantine_offers": lambda: silver.quarantine_offers(t("stg_offers"), run),
             "quarantine_offers_fk": lambda: silver.quarantine_offers_fk(
-                t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run
+                t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run, self._unknown_keys()
             ),
+            "_unknown_drivers": lambda: silver.unknown_keys(silver.valid_offers(t("stg_offers")), "driver_id", t("silver_drivers")),
+            "_unknown_bookings": lambda: silver.unknown_keys(silver.valid_offers(t("stg_offers")), "booking_id", t("silver_bookings")),
             "dim_date": lambda: star.dim_date(self.spark, run.calendar_start, run.calendar_end),
             "dim_driver": lambda: star.dim_driver(t("silver_drivers"), run),
             "dim_booking_status": lambda: star.dim_booking_status(t("silver_bookings")),
@@ -283,6 +292,10 @@ class Build:
             ),
         }
 
+    def _unknown_keys(self) -> tuple[DataFrame, DataFrame] | None:
+        """Keys of offers without a parent, where a run has stored them."""
+        return tuple(self._tables[n] for n in SHORT_LISTS) if all(n in self._tables for n in SHORT_LISTS) else None
+
     def table(self, name: str) -> DataFrame:
         """The DataFrame of a table: written copy if published, else its definition."""
         if name not in self._tables:

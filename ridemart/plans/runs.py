@@ -2,8 +2,8 @@
 
 A run publishes tables parents-first. Every stored table is read back from
 storage by its children, and any other table that two or more tables of the
-run need is staged once (see ``Build.stage``) just before its first consumer is
-written, so no table is computed twice and a retried run recomputes from
+run need, but for typed raw rows, is staged once (see ``Build.stage``) just before its first consumer is
+written, so no join or grouping is done twice and a retried run recomputes from
 stored inputs only.
 """
 
@@ -96,7 +96,8 @@ def refresh_with_repaired_keys(build: Build) -> DataFrame:
             listed.append(repairs.repaired_rows(valid, raw_name, column, found))
             repaired = repairs.with_repaired_key(repaired, column, found, spread_by)
         build.use(table, repaired)
-        build.stage(table)
+        if table in STAGING_VIEWS:  # a run doesn't store these itself, and would repeat the repair for each reader
+            build.stage(table)
 
     def after(name: str) -> None:
         if name == "silver_drivers":

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from ridemart.operators import silver
 from ridemart.plans.build import SHORT_LISTS, STAGING_VIEWS, STORED_TABLES, Build
-from ridemart.plans.runs import tables_to_stage
+from ridemart.plans.runs import refresh_with_repaired_keys, tables_to_stage
+from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
 from tests.fixture_data import raw_frames
 
@@ -29,3 +30,11 @@ def test_typed_raw_rows_are_not_written_again():
     staged = tables_to_stage(STORED_TABLES)
     assert not set(staged) & set(STAGING_VIEWS)
     assert set(SHORT_LISTS) <= set(tables_to_stage(["silver_offers"]))
+
+
+def test_full_rebuild_with_repaired_keys_stores_each_intermediate_once(spark, scratch_dir):
+    build = Build(spark, raw_frames(spark), RunSettings(), TableStore(spark, scratch_dir))
+    staged, stage = [], build.stage
+    build.stage = lambda name: (staged.append(name), stage(name))[1]
+    assert refresh_with_repaired_keys(build).columns
+    assert "stg_offers" in staged and len(staged) == len(set(staged))

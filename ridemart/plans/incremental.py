@@ -5,14 +5,16 @@ tables, and loads are applied in order of their earliest ``_ingested_at``.
 Within a load, drivers merge first, then bookings, then offers, so a booking or
 offer whose parent arrives in the same load is accepted at once.
 
-* Drivers and bookings keep the newest valid version per key. A merge is
-  ``newest_per_key(state ∪ load)``, so an older row arriving late never wins and
-  merging the same load twice changes nothing.
-* Offers are split into published rows (both parents known) and held rows.
-  Each load appends its new valid offers, re-checks the held ones, and
-  withdraws published offers whose booking left silver; only bookings the load
-  touched can leave. Rows already seen (by raw-row identity) are skipped, so a
-  load processed twice adds nothing.
+* Drivers and bookings keep the newest valid version per key, so an older row
+  arriving late never wins and merging the same load twice changes nothing. The
+  small driver table is merged with each load. Bookings are kept in parts: a load
+  adds one, and ``MERGED_PARTS`` parts of one size become a larger one, so a
+  booking is rewritten a few times in all and not once a load.
+* Offers are appended: each load adds its rows once, and none is rewritten. Beside
+  them stand two short lists, of the drivers and of the bookings that are named by
+  a load but aren't in silver. Offers that name one of them are held. Each load
+  re-checks both lists and what it names itself, so a parent that arrives releases
+  its offers, and a booking that leaves silver withdraws them.
 
 Every merge is a DataFrame operation. The typed raw rows are written once,
 partitioned by load id, so a load reads only its own partition. After each
@@ -22,12 +24,16 @@ durable and every plan spans one load only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.functions.lineage import LINEAGE, RAW_ROW_ID
+from ridemart.functions.lineage import LINEAGE, RECENCY
 from ridemart.operators import silver, staging
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
@@ -48,11 +54,6 @@ def load_order(raw: dict[str, DataFrame]) -> list[str]:
     return [r["_batch_id"] for r in first.orderBy("_first", "_batch_id").collect()]
 
 
-def of_load(df: DataFrame, loads: str | list[str]) -> DataFrame:
-    """The rows of one load, or of several that are applied together."""
-    return df.where(F.col("_batch_id").isin(loads))
-
-
 # ---------------------------------------------------------------- merges
 
 
@@ -62,43 +63,27 @@ def merge_drivers(state: DataFrame, stg_load: DataFrame) -> DataFrame:
     return silver.newest_per_key(state.select(*DRIVER_STATE).unionByName(new), ["driver_id"])
 
 
-def merge_bookings(state: DataFrame, stg_load: DataFrame) -> DataFrame:
-    """Newest valid version per booking after adding one load's staged bookings."""
-    new = silver.latest_bookings(stg_load)
-    return silver.newest_per_key(state.select(*new.columns).unionByName(new), ["booking_id"])
-
-
 PUBLISHED = "_published"
+#: Parts of one size that are merged into a larger one.
+MERGED_PARTS = 6
+#: What tells whether a booking is in silver.
+BOOKING_CHECK = ["booking_id", "accepted_driver_id", *RECENCY]
 
 
-def merge_offers(
-    state: DataFrame,
-    stg_load: DataFrame,
-    drivers: DataFrame,
-    bookings: DataFrame,
-    touched_bookings: DataFrame,
-) -> DataFrame:
-    """Append a load's valid offers, re-check held ones, withdraw orphaned ones.
+def unknown_parents(named: DataFrame, parents: DataFrame) -> DataFrame:
+    """The keys in ``named``, a table of one column, that no row of ``parents`` has."""
+    (key,) = named.columns
+    return named.where(F.col(key).isNotNull()).distinct().join(silver.keys_of(parents, key), key, "left_anti")
 
-    ``state`` holds every valid offer seen so far with a ``_published`` flag;
-    ``drivers`` and ``bookings`` are the silver tables after this load's merges
-    and ``touched_bookings`` the booking ids the load brought.
-    """
-    cols = [c for c in state.columns if c != PUBLISHED]
-    seen = state.select(*RAW_ROW_ID)
-    new = silver.valid_offers(stg_load).select(*cols).join(seen, list(RAW_ROW_ID), "left_anti")
-    gone = touched_bookings.join(silver.keys_of(bookings, "booking_id"), "booking_id", "left_anti")
-    published = state.where(F.col(PUBLISHED))
-    kept = published.join(gone, "booking_id", "left_anti")
-    withdrawn = published.join(gone, "booking_id", "left_semi").select(*cols)
-    candidates = state.where(~F.col(PUBLISHED)).select(*cols).unionByName(withdrawn).unionByName(new)
-    known_b = bookings.select("booking_id", F.lit(True).alias("_b"))
-    known_d = drivers.select("driver_id", F.lit(True).alias("_d"))
-    checked = candidates.join(known_b, "booking_id", "left").join(known_d, "driver_id", "left")
-    rechecked = checked.select(
-        *cols, (F.col("_b").isNotNull() & F.col("_d").isNotNull()).alias(PUBLISHED)
+
+def with_published(offers: DataFrame, unknown_drivers: DataFrame, unknown_bookings: DataFrame) -> DataFrame:
+    """Offers with a flag that says whether both their driver and their booking are known."""
+    published = F.col("driver_id").isNotNull() & F.col("booking_id").isNotNull() & F.col("_no_driver").isNull() & F.col("_no_booking").isNull()
+    return (
+        offers.join(unknown_drivers.withColumn("_no_driver", F.lit(True)), "driver_id", "left")
+        .join(unknown_bookings.withColumn("_no_booking", F.lit(True)), "booking_id", "left")
+        .select(*offers.columns, published.alias(PUBLISHED))
     )
-    return kept.select(*cols, PUBLISHED).unionByName(rechecked)
 
 
 # ---------------------------------------------------------------- replay
@@ -111,6 +96,15 @@ class SilverState:
     offers: DataFrame
 
 
+@dataclass
+class Part:
+    """Newest versions of the bookings of some loads."""
+
+    name: str
+    merges: int
+    rows: DataFrame
+
+
 class Replay:
     """Apply loads in order to durable silver state kept in a table store."""
 
@@ -124,34 +118,82 @@ class Replay:
     ):
         self.spark, self.raw, self.store, self.run = spark, raw, store, run
         self.namespace = namespace
-        self.stg = {
-            name: self._by_load(name, stage(raw[f"raw_{name}"]))
-            for name, stage in (
-                ("drivers", staging.stg_drivers),
-                ("bookings", staging.stg_bookings),
-                ("offers", staging.stg_offers),
-            )
-        }
-        empty_d = silver.valid_rows(self.stg["drivers"], "driver_id").select(*DRIVER_STATE).limit(0)
-        empty_b = silver.latest_bookings(self.stg["bookings"]).limit(0)
-        offer_cols = self.stg["offers"].columns
-        empty_o = self.stg["offers"].select(*offer_cols, F.lit(False).alias(PUBLISHED)).limit(0)
-        self.state = SilverState(empty_d, empty_b, empty_o)
-
-    def _by_load(self, name: str, staged: DataFrame) -> DataFrame:
-        """Typed rows written once, partitioned by load, so each load reads only its own."""
-        path = f"{self.store.root}/{self.namespace}/loads-{self.run.run_id}/{name}"
-        staged.hint("rebalance", "_batch_id").write.mode("overwrite").partitionBy("_batch_id").parquet(path)
-        return self.spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
+        self._stored_loads: dict[str, tuple[DataFrame, dict[str, str]]] = {}
+        self._parts: list[Part] = []
+        self._parts_stored = 0
+        self._offer_loads: set[str] = set()
+        self._drivers = self._staged("drivers", []).select(*DRIVER_STATE)
+        offers = self._staged("offers", [])
+        self._unknown_drivers, self._unknown_bookings = offers.select("driver_id"), offers.select("booking_id")
+
+    def _staged(self, name: str, loads: Iterable[str]) -> DataFrame:
+        """Typed rows of ``loads``. All are written once, partitioned by load, when the first are asked for."""
+        stage = {"drivers": staging.stg_drivers, "bookings": staging.stg_bookings, "offers": staging.stg_offers}[name]
+        raw = self.raw[f"raw_{name}"]
+        loads = set(loads)
+        if not loads:
+            return stage(raw.limit(0))
+        if name not in self._stored_loads:
+            path = f"{self.store.root}/{self.namespace}/loads-{self.run.run_id}/{name}"
+            typed = stage(raw.hint("rebalance", "_batch_id"))
+            typed.write.mode("overwrite").partitionBy("_batch_id").parquet(path)
+            folders = {unquote(f.removeprefix("_batch_id=")): f"{path}/{f}" for f in self.store.folders(path)}
+            self._stored_loads[name] = typed, folders
+        typed, folders = self._stored_loads[name]
+        found = [folders[load] for load in sorted(loads) if load in folders]
+        if not found:
+            return stage(raw.limit(0))
+        # Opened by folder, so that the planner knows how small a load is.
+        base = found[0].rsplit("/", 1)[0]
+        return self.spark.read.schema(typed.schema).option("basePath", base).parquet(*found).select(*typed.columns)
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.replace(f"{self.namespace}/{name}", df, self.run.run_id)
 
+    @property
+    def state(self) -> SilverState:
+        """All tables as they stand after the loads applied so far."""
+        offers = silver.valid_offers(self._staged("offers", self._offer_loads))
+        return SilverState(self._drivers, self._bookings(), with_published(offers, self._unknown_drivers, self._unknown_bookings))
+
+    def _bookings(self) -> DataFrame:
+        if not self._parts:
+            return silver.latest_bookings(self._staged("bookings", []))
+        return self._newest([p.rows for p in self._parts])
+
+    @staticmethod
+    def _newest(parts: list[DataFrame]) -> DataFrame:
+        return silver.newest_per_key(reduce(DataFrame.unionByName, parts), ["booking_id"]) if len(parts) > 1 else parts[0]
+
+    def _add_bookings(self, rows: DataFrame, merges: int = 0) -> None:
+        """Store newest versions as a further part, then merge the last parts if enough of them are of one size."""
+        self._parts_stored += 1
+        name = f"bookings/{self._parts_stored:06d}"
+        self._parts.append(Part(name, merges, self._store(name, rows)))
+        last = self._parts[-MERGED_PARTS:]
+        if len(last) == MERGED_PARTS and all(p.merges == merges for p in last):
+            del self._parts[-MERGED_PARTS:]
+            self._add_bookings(self._newest([p.rows for p in last]), merges + 1)
+            for part in last:
+                self.store.drop_written(f"{self.namespace}/{part.name}")
+
+    def _check_parents(self, offers: DataFrame, bookings: DataFrame) -> None:
+        """Re-check the keys that were unknown so far, and check those that a load names."""
+        drivers = self._unknown_drivers.union(offers.select("driver_id"))
+        named = self._unknown_bookings.union(offers.select("booking_id")).union(bookings.select("booking_id")).distinct()
+        versions = reduce(DataFrame.union, [p.rows.select(*BOOKING_CHECK) for p in self._parts])
+        current = silver.newest_per_key(versions.join(named, "booking_id", "left_semi"), ["booking_id"])
+        checked = silver.with_driver_check(current, self._drivers)
+        in_silver = checked.where(F.col("accepted_driver_id").isNull() | F.col("_driver_known").isNotNull())
+        with ThreadPoolExecutor(2) as pool:
+            stored = pool.map(self._store, ("unknown_drivers", "unknown_bookings"), (unknown_parents(drivers, self._drivers), unknown_parents(named, in_silver)))
+            self._unknown_drivers, self._unknown_bookings = stored
+
     def silver_drivers(self) -> DataFrame:
-        return silver.silver_drivers(self.state.drivers, self.run)
+        return silver.silver_drivers(self._drivers, self.run)
 
     def silver_bookings(self, drivers: DataFrame | None = None) -> DataFrame:
-        return silver.silver_bookings(self.state.bookings, drivers or self.silver_drivers(), self.run)
+        return silver.silver_bookings(self._bookings(), drivers or self.silver_drivers(), self.run)
 
     def published_offers(self) -> DataFrame:
         return self.state.offers.where(F.col(PUBLISHED)).drop(PUBLISHED)
@@ -160,24 +202,20 @@ class Replay:
         return self.state.offers.where(~F.col(PUBLISHED)).drop(PUBLISHED)
 
     def apply(self, batch_id: str | list[str], bookings: bool = True, offers: bool = True) -> None:
-        """Merge one load, or several at once: drivers, then bookings, then offers; each is stored at once."""
-        s = self.state
-        drivers = self._store("drivers", merge_drivers(s.drivers, of_load(self.stg["drivers"], batch_id)))
-        booking_state, offer_state = s.bookings, s.offers
-        if bookings or offers:
-            merged = merge_bookings(s.bookings, of_load(self.stg["bookings"], batch_id))
-            booking_state = self._store("bookings", merged)
+        """Merge one load, or several at once; each table is stored at once.
+
+        Offers come last, as they are checked against the drivers and bookings of the same load.
+        """
+        loads = [batch_id] if isinstance(batch_id, str) else batch_id
+        with ThreadPoolExecutor(2) as pool:
+            drivers = pool.submit(lambda: self._store("drivers", merge_drivers(self._drivers, self._staged("drivers", loads))))
+            if bookings or offers:
+                self._add_bookings(silver.latest_bookings(self._staged("bookings", loads)))
+            self._drivers = drivers.result()
         if offers:
-            silver_d = silver.silver_drivers(drivers, self.run)
-            silver_b = silver.silver_bookings(booking_state, silver_d, self.run)
-            touched = (
-                silver.valid_rows(of_load(self.stg["bookings"], batch_id), "booking_id")
-                .select("booking_id")
-                .distinct()
-            )
-            merged = merge_offers(s.offers, of_load(self.stg["offers"], batch_id), silver_d, silver_b, touched)
-            offer_state = self._store("offers", merged)
-        self.state = SilverState(drivers, booking_state, offer_state)
+            touched = silver.valid_rows(self._staged("bookings", loads), "booking_id")
+            self._check_parents(silver.valid_offers(self._staged("offers", loads)), touched)
+            self._offer_loads |= set(loads)
 
     def replay(self, bookings: bool = True, offers: bool = True) -> "Replay":
         """Apply every load in arrival order."""

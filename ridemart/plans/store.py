@@ -126,6 +126,17 @@ class TableStore:
             fs.delete(p, True)
         return self._open(path, df.schema)
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``, sorted."""
+        fs, p = self._fs_path(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+    def drop_written(self, name: str) -> None:
+        """Delete the versions of one table that this store has written."""
+        for path in self._written.pop(name, []):
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+
     def drop_all_written(self) -> None:
         """Delete every version that this store has written, e.g. of tables built for one question."""
         for name, paths in self._written.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,49 @@ def test_late_older_row_never_wins(spark, scratch_dir):
     assert d1["driver_rating"] == 4.5
 
 
+def _frames_of_loads(spark, loads):
+    """Raw tables of made-up loads: each a dict of raw table to the values before the lineage columns."""
+    whole = raw_frames(spark)
+    frames = {}
+    for name, df in whole.items():
+        rows = [
+            (*values, f"load-{n:02d}", f"landing://{n}", datetime(2021, 6, 1 + n, tzinfo=timezone.utc), i)
+            for n, load in enumerate(loads)
+            for i, values in enumerate(load.get(name, []), 1)
+        ]
+        frames[name] = spark.createDataFrame(rows, df.schema)
+    return frames
+
+
+def test_no_load_rewrites_what_earlier_ones_stored(spark, scratch_dir, monkeypatch):
+    booking = lambda n, driver=None: (f"b{n}", "2021-06-02 10:00:00", "CARRIED_OUT", driver, "10.5")
+    offer = lambda n, booking, driver: (str(n), "2021-06-02 10:00:01", booking, driver, "900", "ACCEPTED", "1")
+    driver = lambda name: (name, "2020-01-01 00:00:00", "4.5", "10", "true", "DE")
+    loads = [
+        {"raw_drivers": [driver("d1")], "raw_bookings": [booking(0)], "raw_offers": [offer(1, "b0", "d1"), offer(2, "b1", "d1")]},
+        {"raw_bookings": [booking(1)], "raw_offers": [offer(3, "b0", "d2"), offer(4, None, "d1")]},
+        {"raw_bookings": [booking(0, "d9")]},  # b0 leaves silver, its offers are withdrawn
+        {"raw_drivers": [driver("d2")]},
+        {"raw_drivers": [driver("d9")]},  # b0 returns
+        *({"raw_bookings": [booking(n)], "raw_offers": [offer(n, f"b{n}", "d1")]} for n in range(5, 9)),
+    ]
+    raw = _frames_of_loads(spark, loads)
+    store, written = TableStore(spark, scratch_dir), []
+    replace = store.replace
+    monkeypatch.setattr(store, "replace", lambda name, df, *args: written.append((name, replace(name, df, *args))) or written[-1][1])
+    replay = incremental.Replay(spark, raw, store, RUN, "state")
+    published = []
+    for load in incremental.load_order(raw):
+        replay.apply(load)
+        published.append({r.offer_id for r in replay.published_offers().collect()})
+        assert {r.offer_id for r in replay.held_offers().collect()}.isdisjoint(published[-1])
+    assert published[:5] == [{"1"}, {"1", "2"}, {"2"}, {"2"}, {"1", "2", "3"}]
+    assert published[-1] == {"1", "2", "3", "5", "6", "7", "8"}
+    assert _rows(replay.silver_bookings()) == _rows(Build(spark, raw, RUN).table("silver_bookings"))
+    assert not [name for name, df in written if "offer_id" in df.columns]
+    assert len({name for name, _ in written if name.startswith("state/bookings/")}) == len(loads) + 1
+
+
 def _check_each_load(spark, raw, loads_to_check):
     """The mart and its daily totals after a load equal a rebuild from the loads up to then."""
     numbered = late_updates.numbered_loads(spark, raw)

@@ -74,7 +74,8 @@ def driver_shifts(fct_offer: DataFrame, fct_booking: DataFrame, pause: timedelta
     )
 
     fares = fct_booking.select("booking_id", F.col("accepted_driver_id").alias("driver_id"), "estimated_route_fare_eur")
-    won = offers.select("driver_id", "stretch", "booking_id").distinct().join(fares, ["booking_id", "driver_id"])
+    # Most offers win no booking, so repeats are dropped only after the join.
+    won = offers.select("driver_id", "stretch", "booking_id").join(fares, ["booking_id", "driver_id"]).distinct()
     won = won.join(of_shift.select("driver_id", "stretch", "shift_start"), ["driver_id", "stretch"])
     won = won.select("driver_id", "shift_start", "booking_id", "estimated_route_fare_eur").distinct()
     earned = won.groupBy("driver_id", "shift_start").agg(

@@ -330,7 +330,9 @@ class Build:
         if resume and self.store.current_run_id(name) == self.run.run_id:
             stored = self.store.read(name, df.schema)
         else:
-            stored = self.store.replace(name, df, self.run.run_id, ORDERED_BY.get(name))
+            # Tables written aside for one question are read whole, so their order isn't worth a shuffle.
+            ordered_by = ORDERED_BY.get(name) if self.store.in_catalog else None
+            stored = self.store.replace(name, df, self.run.run_id, ordered_by)
         self._tables[name] = stored
         self.published.append(name)
         return stored

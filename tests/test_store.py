@@ -59,3 +59,12 @@ def test_descriptions_are_stored(spark, scratch_dir):
     field = store.read("silver_drivers").schema["driver_id"]
     assert field.metadata["comment"] == "Driver key."
     assert "newest valid record" in field.metadata["table_comment"]
+
+
+def test_only_published_tables_are_stored_in_day_order(spark, scratch_dir, monkeypatch):
+    for in_catalog, expected in ((True, "date_key"), (False, None)):
+        store, orders = TableStore(spark, scratch_dir), {}
+        store.in_catalog = in_catalog
+        monkeypatch.setattr(store, "replace", lambda name, df, run_id, ordered_by=None: orders.update({name: ordered_by}) or df)
+        Build(spark, raw_frames(spark), RunSettings(), store).publish("fct_booking")
+        assert orders == {"fct_booking": expected}

@@ -110,6 +110,12 @@ def test_no_load_rewrites_what_earlier_ones_stored(spark, scratch_dir, monkeypat
     assert len({name for name, _ in written if name.startswith("state/bookings/")}) == len(loads) + 1
 
 
+def test_bookings_alone_store_no_offers(spark, scratch_dir):
+    replay = _replay(spark, scratch_dir).replay(offers=False)
+    assert _rows(replay.silver_bookings()) == _rows(Build(spark, replay.raw, RUN).table("silver_bookings"))
+    assert replay.store.folders(f"{scratch_dir}/state/loads-{RUN.run_id}") == ["bookings", "drivers"]
+
+
 def _check_each_load(spark, raw, loads_to_check):
     """The mart and its daily totals after a load equal a rebuild from the loads up to then."""
     numbered = late_updates.numbered_loads(spark, raw)

@@ -289,12 +289,17 @@ def quarantine_offers_fk(
     no_driver = F.col("_driver_listed").isNull()
     if unknown is not None:
         no_booking, no_driver = ~no_booking | F.col("booking_id").isNull(), ~no_driver | F.col("driver_id").isNull()
+    return _orphaned_offers(flagged, no_booking, no_driver, run)
+
+
+def _orphaned_offers(offers: DataFrame, no_booking: Column, no_driver: Column, run: RunSettings) -> DataFrame:
+    """Offers without a booking or driver as received, labelled by what is missing."""
     cases = [
         (no_booking & no_driver, UNKNOWN_OFFER_PARENTS["both"]),
         (no_driver, UNKNOWN_OFFER_PARENTS["driver"]),
         (no_booking, UNKNOWN_OFFER_PARENTS["booking"]),
     ]
-    orphans = flagged.where(no_booking | no_driver)
+    orphans = offers.where(no_booking | no_driver)
     return orphans.select(
         *[F.col(src).alias(dst) for dst, src in _OFFER_RAW.items()],
         first_match([(cond, code) for cond, (code, _) in cases]).alias("error_code"),
@@ -304,5 +309,46 @@ def quarantine_offers_fk(
     )
 
 
+def _same_text(raw: str) -> Column:
+    """The typed value of a raw offer column as text, which mostly equals the raw text."""
+    typed = {"created_date_raw": "created_date_ts", "route_distance_raw": "route_distance_m"}
+    return F.col(typed.get(raw, raw.removesuffix("_raw"))).cast("string")
+
+
+def offers_with_parents(stg_offers: DataFrame, unknown_drivers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Valid offers with what all later tables need of their parents, so offers meet them only once.
+
+    ``_booking_known`` and ``_driver_known`` are true or NULL; ``_booking_driver_id`` and
+    ``_booking_request_ts`` come from the booking. ``unknown_drivers`` are the
+    ``unknown_keys`` of drivers, a short list. Raw text is kept only where it
+    differs from the typed value, as it would double the size of a row.
+    """
+    raw = [c for c in _OFFER_RAW.values() if c.endswith("_raw")]
+    offers = valid_offers(stg_offers).select(
+        *OFFER_ATTRIBUTES, *LINEAGE, *[F.when(~F.col(c).eqNullSafe(_same_text(c)), F.col(c)).alias(c) for c in raw]
+    )
+    booking = bookings.select(
+        "booking_id",
+        F.lit(True).alias("_booking_known"),
+        F.col("accepted_driver_id").alias("_booking_driver_id"),
+        F.col("request_date_ts").alias("_booking_request_ts"),
+    )
+    listed = unknown_drivers.select("driver_id", F.lit(True).alias("_driver_listed"))
+    checked = offers.join(listed, "driver_id", "left").join(booking, "booking_id", "left")
+    known = F.when(F.col("driver_id").isNotNull() & F.col("_driver_listed").isNull(), True)
+    return checked.withColumn("_driver_known", known).drop("_driver_listed")
+
+
+def offers_with_known_parents(checked: DataFrame) -> DataFrame:
+    """Those of ``offers_with_parents`` whose booking and driver both exist."""
+    return checked.where(F.col("_booking_known").isNotNull() & F.col("_driver_known").isNotNull())
+
+
+def offers_with_unknown_parents(checked: DataFrame, run: RunSettings) -> DataFrame:
+    """Those of ``offers_with_parents`` whose driver, booking or both are unknown, as in ``quarantine_offers_fk``."""
+    raw = {c: F.coalesce(F.col(c), _same_text(c)) for c in _OFFER_RAW.values() if c.endswith("_raw")}
+    return _orphaned_offers(checked.withColumns(raw), F.col("_booking_known").isNull(), F.col("_driver_known").isNull(), run)
+
+
 def quarantine_offers(stg_offers: DataFrame, run: RunSettings) -> DataFrame:
     return rejected_rows(stg_offers, _OFFER_RAW, run)

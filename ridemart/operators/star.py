@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.functions.cleansing import date_key, surrogate_key, utc_date
@@ -119,6 +119,21 @@ def offers_with_booking(offers: DataFrame, fact_bookings: DataFrame, carried: tu
     return offers.join(booking, "booking_id", "inner")
 
 
+def _in_booking_fact(run: RunSettings) -> Column:
+    """Whether an offer's booking was requested on a calendar day, which puts it in the booking fact."""
+    return F.coalesce(in_calendar(utc_date(F.col("_booking_request_ts")), run), F.lit(False))
+
+
+def offers_paired(checked: DataFrame, run: RunSettings) -> DataFrame:
+    """``offers_with_booking`` for silver offers that already carry their booking (``silver.offers_with_parents``)."""
+    return checked.where(_in_booking_fact(run)).withColumn("_booking_date_key", date_key(utc_date(F.col("_booking_request_ts"))))
+
+
+def offers_outside_fact(checked: DataFrame, run: RunSettings) -> DataFrame:
+    """``quarantine_offer_invalid_booking`` for silver offers that already carry their booking."""
+    return invalid_booking_rows(checked.where(~_in_booking_fact(run)), run)
+
+
 def fct_offer_rows(paired: DataFrame, run: RunSettings, carried: tuple[str, ...] = ()) -> DataFrame:
     """Offers created on a calendar day, with keys, flags, the booking columns and those ``carried`` along."""
     day = utc_date(F.col("created_date_ts"))
@@ -149,7 +164,11 @@ def quarantine_offer_invalid_booking(
     offers: DataFrame, fact_bookings: DataFrame, run: RunSettings
 ) -> DataFrame:
     """Silver offers whose booking is not in the booking fact (repeats stay repeated)."""
-    orphans = offers.join(fact_bookings.select("booking_id"), "booking_id", "left_anti")
+    return invalid_booking_rows(offers.join(fact_bookings.select("booking_id"), "booking_id", "left_anti"), run)
+
+
+def invalid_booking_rows(orphans: DataFrame, run: RunSettings) -> DataFrame:
+    """Silver offers without a booking in the fact, with the reason."""
     return orphans.select(
         "offer_id",
         "booking_id",

@@ -45,18 +45,18 @@ GRAPH: dict[str, tuple[str, ...]] = {
     "quarantine_bookings": ("stg_bookings",),
     "quarantine_bookings_fk": ("_latest_bookings", "silver_drivers"),
     "_unknown_drivers": ("stg_offers", "silver_drivers"),
-    "_unknown_bookings": ("stg_offers", "silver_bookings"),
-    "silver_offers": ("stg_offers", "silver_drivers", "silver_bookings", "_unknown_drivers", "_unknown_bookings"),
+    "_offers_with_parents": ("stg_offers", "_unknown_drivers", "silver_drivers", "silver_bookings"),
+    "silver_offers": ("_offers_with_parents",),
     "quarantine_offers": ("stg_offers",),
-    "quarantine_offers_fk": ("stg_offers", "silver_drivers", "silver_bookings", "_unknown_drivers", "_unknown_bookings"),
+    "quarantine_offers_fk": ("_offers_with_parents",),
     "dim_date": (),
     "dim_driver": ("silver_drivers",),
     "dim_booking_status": ("silver_bookings",),
     "dim_offer_state": ("silver_offers",),
     "fct_booking": ("silver_bookings", "dim_date", "dim_booking_status"),
-    "_fct_offer_rows": ("silver_offers", "fct_booking"),
+    "_fct_offer_rows": ("_offers_with_parents", "silver_offers", "fct_booking"),
     "fct_offer": ("_fct_offer_rows", "dim_date", "dim_offer_state"),
-    "quarantine_offer_invalid_booking": ("silver_offers", "fct_booking"),
+    "quarantine_offer_invalid_booking": ("_offers_with_parents", "silver_offers", "fct_booking"),
     "_offer_measures": ("_fct_offer_rows",),
     "_booking_measures": ("fct_booking",),
     "agg_driver_offer_daily": ("_offer_measures", "fct_offer"),
@@ -86,7 +86,10 @@ GRAPH: dict[str, tuple[str, ...]] = {
 STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
 
 # Short lists that spare their readers a shuffle, so even one reader is worth storing them.
-SHORT_LISTS = ("_unknown_drivers", "_unknown_bookings")
+SHORT_LISTS = ("_unknown_drivers",)
+
+# Rows picked from ``_offers_with_parents`` without a shuffle, so reading that again costs less than storing them.
+PICKED_ROWS = ("silver_offers", "_fct_offer_rows")
 
 # Large day-grained tables stored in day order, so date filters skip files and row groups.
 ORDERED_BY = {
@@ -239,27 +242,34 @@ class Build:
             "quarantine_bookings_fk": lambda: silver.quarantine_bookings_fk(
                 t("_latest_bookings"), t("silver_drivers"), run
             ),
-            "silver_offers": lambda: silver.silver_offers(
-                t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run, self._unknown_keys()
+            "_offers_with_parents": lambda: silver.offers_with_parents(
+                t("stg_offers"), t("_unknown_drivers"), t("silver_bookings")
             ),
+            "silver_offers": lambda: silver.silver_offer_rows(silver.offers_with_known_parents(t("_offers_with_parents")), run)
+            if self._offers_meet_parents_once()
+            else silver.silver_offers(t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run),
             "quarantine_offers": lambda: silver.quarantine_offers(t("stg_offers"), run),
-            "quarantine_offers_fk": lambda: silver.quarantine_offers_fk(
-                t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run, self._unknown_keys()
-            ),
+            "quarantine_offers_fk": lambda: silver.offers_with_unknown_parents(t("_offers_with_parents"), run)
+            if self._offers_meet_parents_once()
+            else silver.quarantine_offers_fk(t("stg_offers"), t("silver_drivers"), t("silver_bookings"), run),
             "_unknown_drivers": lambda: silver.unknown_keys(silver.valid_offers(t("stg_offers")), "driver_id", t("silver_drivers")),
-            "_unknown_bookings": lambda: silver.unknown_keys(silver.valid_offers(t("stg_offers")), "booking_id", t("silver_bookings")),
             "dim_date": lambda: star.dim_date(self.spark, run.calendar_start, run.calendar_end),
             "dim_driver": lambda: star.dim_driver(t("silver_drivers"), run),
             "dim_booking_status": lambda: star.dim_booking_status(t("silver_bookings")),
             "dim_offer_state": lambda: star.dim_offer_state(t("silver_offers")),
             "fct_booking": lambda: star.fct_booking(t("silver_bookings"), run),
             "_fct_offer_rows": lambda: star.fct_offer_rows(
-                star.offers_with_booking(t("silver_offers"), t("fct_booking")), run
+                star.offers_paired(silver.offers_with_known_parents(t("_offers_with_parents")), run)
+                if self._offers_meet_parents_once()
+                else star.offers_with_booking(t("silver_offers"), t("fct_booking")),
+                run,
             ),
             "fct_offer": lambda: star.fct_offer(t("_fct_offer_rows")),
-            "quarantine_offer_invalid_booking": lambda: star.quarantine_offer_invalid_booking(
-                t("silver_offers"), t("fct_booking"), run
-            ),
+            "quarantine_offer_invalid_booking": lambda: star.offers_outside_fact(
+                silver.offers_with_known_parents(t("_offers_with_parents")), run
+            )
+            if self._offers_meet_parents_once()
+            else star.quarantine_offer_invalid_booking(t("silver_offers"), t("fct_booking"), run),
             "_offer_measures": lambda: metrics.offer_measures(t("_fct_offer_rows")),
             "_booking_measures": lambda: metrics.booking_measures(t("fct_booking")),
             "agg_driver_offer_daily": lambda: metrics.agg_driver_offer_daily(
@@ -292,9 +302,9 @@ class Build:
             ),
         }
 
-    def _unknown_keys(self) -> tuple[DataFrame, DataFrame] | None:
-        """Keys of offers without a parent, where a run has stored them."""
-        return tuple(self._tables[n] for n in SHORT_LISTS) if all(n in self._tables for n in SHORT_LISTS) else None
+    def _offers_meet_parents_once(self) -> bool:
+        """Whether this is a run that has stored the short lists which this takes."""
+        return all(n in self._tables for n in SHORT_LISTS)
 
     def table(self, name: str) -> DataFrame:
         """The DataFrame of a table: written copy if published, else its definition."""

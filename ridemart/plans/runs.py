@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators import quality, repairs, silver
-from ridemart.plans.build import GRAPH, SHORT_LISTS, STAGING_VIEWS, STORED_TABLES, Build, ancestors
+from ridemart.plans.build import GRAPH, PICKED_ROWS, SHORT_LISTS, STAGING_VIEWS, STORED_TABLES, Build, ancestors
 
 MART = "driver_activity_daily"
 
@@ -28,13 +28,14 @@ def tables_to_stage(targets: list[str] | tuple[str, ...]) -> list[str]:
     Published tables are read back from storage by their children already;
     anything else with several consumers would be recomputed by each of them.
     Staging results are not written: they only type raw rows, without a shuffle,
-    and are twice as large as those.
+    and are twice as large as those. Nor are rows picked from a staged table.
     """
     needed = set(targets)
     for t in targets:
         needed |= ancestors(t)
     consumers = Counter(p for t in needed for p in GRAPH.get(t, ()) if p in GRAPH)
-    return [n for n in GRAPH if n in needed and n not in targets and n not in STAGING_VIEWS and consumers[n] >= (1 if n in SHORT_LISTS else 2)]
+    repeated = {*targets, *STAGING_VIEWS, *PICKED_ROWS}
+    return [n for n in GRAPH if n in needed and n not in repeated and consumers[n] >= (1 if n in SHORT_LISTS else 2)]
 
 
 def publish_tables(

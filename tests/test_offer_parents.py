@@ -26,6 +26,22 @@ def test_unknown_keys_give_the_same_offers_as_their_parents(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_offers_meet_their_parents_once(spark):
+    run = RunSettings()
+    plain, once = Build(spark, raw_frames(spark), run), Build(spark, raw_frames(spark), run)
+    assert "_offers_with_parents" in tables_to_stage(STORED_TABLES)
+    try:
+        for name in (*SHORT_LISTS, "_offers_with_parents"):
+            once.stage(name)
+        for name in ("silver_offers", "quarantine_offers_fk", "fct_offer", "quarantine_offer_invalid_booking"):
+            expected, found = (b.table(name).drop("_processed_at", "_quarantined_at") for b in (plain, once))
+            assert found.columns == expected.columns
+            assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+            assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        once.clear_staged()
+
+
 def test_typed_raw_rows_are_not_written_again():
     staged = tables_to_stage(STORED_TABLES)
     assert not set(staged) & set(STAGING_VIEWS)

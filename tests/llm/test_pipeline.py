@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 from corpus_pipeline import drop_benchmark_copies
@@ -30,3 +31,17 @@ def test_benchmark_stage_keeps_small_rows_and_leaves_no_index(spark, scratch_dir
     before = set(Path(shared_folder(spark)).glob("job-*/*"))
     assert drop_benchmark_copies(spark, texts, scratch_dir).count() == 400
     assert len(set(Path(shared_folder(spark)).glob("job-*/*")) - before) == 2
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    Workspace(spark).store(spark.range(1000).selectExpr("id % 100 as k").groupBy("k").count())
+    for _ in range(100):  # Spark deletes them in the background
+        if not shuffle_files() - before:
+            return
+        time.sleep(0.1)
+    raise AssertionError("shuffle files are left")

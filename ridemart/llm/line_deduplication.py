@@ -95,6 +95,19 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _marked(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with ``has_copies``: whether their ``node`` is in ``found``.
+
+    Every task gets one bit for each row, so texts that stay as they are needn't be shuffled.
+    """
+    word, bit = F.expr("node div 64"), F.expr("cast(node % 64 as int)")
+    bits = found.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return (
+        rows.join(F.broadcast(bits), word == F.col("word"), "left")
+        .select(*rows.columns, (F.getbit(F.coalesce("bits", F.lit(0)), bit) == 1).alias("has_copies"))
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_column: str = "text") -> DataFrame:
     """``docs`` with every repeated chunk of lines left in one place only.
 
@@ -128,13 +141,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_column:
     work.clear()
     lost = equal.groupBy("node").agg(F.collect_set(F.struct("first", "last", "stays")).alias("spans"))
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType())])
-    cleaned = (
-        rows.join(lost, "node", "left")
-        .select("row", F.col("row").getField(text_column).alias("text"), "spans")
-        .mapInArrow(_without_lines, schema)
-    )
+    marked = _marked(rows, equal)
+    text = F.col("row").getField(text_column).alias("text")
+    cleaned = marked.where("has_copies").join(lost, "node").select("row", text, "spans").mapInArrow(_without_lines, schema)
+    unchanged = marked.where("not has_copies").select("row", text, F.lit(0).cast("long").alias("removed_lines"))
     kept = [F.col("text").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
-    return cleaned.select(*kept, "removed_lines")
+    return unchanged.union(cleaned).select(*kept, "removed_lines")
 
 
 def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

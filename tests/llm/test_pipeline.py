@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 from corpus_pipeline import drop_benchmark_copies
+from ridemart.llm.line_deduplication import remove_repeated_passages
 from ridemart.llm.phrase_index import build_index
 from ridemart.llm.workspace import Workspace, shared_folder
 
@@ -33,15 +34,40 @@ def test_benchmark_stage_keeps_small_rows_and_leaves_no_index(spark, scratch_dir
     assert len(set(Path(shared_folder(spark)).glob("job-*/*")) - before) == 2
 
 
-def test_stored_tables_leave_no_shuffle_files(spark):
-    def shuffle_files():
-        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+def shuffle_files(spark):
+    """Sizes of the shuffle files on disk, by name."""
+    found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [found.apply(i) for i in range(found.size())]
+    return {f.getName(): f.length() for f in files if f.getName().startswith("shuffle_")}
+
 
-    before = shuffle_files()
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before = set(shuffle_files(spark))
     Workspace(spark).store(spark.range(1000).selectExpr("id % 100 as k").groupBy("k").count())
     for _ in range(100):  # Spark deletes them in the background
-        if not shuffle_files() - before:
+        if not set(shuffle_files(spark)) - before:
             return
         time.sleep(0.1)
     raise AssertionError("shuffle files are left")
+
+
+def test_only_texts_that_lose_lines_are_shuffled(spark):
+    # Made-up texts: 200 different ones of 32,000 characters each, and a passage that three of them share.
+    own = "concat_ws(' ', transform(sequence(1, 500), i -> sha2(concat(id, '-', i), 256)))"
+    passage = "concat(repeat('said again ', 30), '\n')"
+    docs = spark.range(200).selectExpr("id as doc_id", f"concat(if(id in (0, 70, 199), {passage}, ''), {own}) as text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = remove_repeated_passages(docs.repartition(4, "doc_id"))
+        before = shuffle_files(spark)
+        rows = {r.doc_id: r for r in cleaned.selectExpr("doc_id", "removed_lines", "md5(text) as text").collect()}
+        moved = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(rows) == 200
+    assert sorted(r.removed_lines for r in rows.values() if r.doc_id in (0, 70, 199)) == [0, 1, 1]
+    lost = {r.doc_id for r in rows.values() if r.removed_lines}
+    plain = {r.doc_id: r.text for r in docs.selectExpr("doc_id", f"md5(if(doc_id in ({', '.join(map(str, lost))}), substring_index(text, '\n', -1), text)) as text").collect()}
+    assert {k: r.text for k, r in rows.items()} == plain
+    assert moved < 1_000_000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ridemart.llm.near_duplicates import without_near_duplicates
 from ridemart.llm.phrase_index import find_phrases
 from ridemart.llm.piece_transducer import encode_texts
 from ridemart.llm.toxicity import learn_from_labels
-from ridemart.llm.workspace import Workspace
+from ridemart.llm.workspace import Workspace, opened_workspaces
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,19 +54,54 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return encode_texts(docs, decoding=True).withColumn("exact", F.col("decoded") == F.col("text")).drop("decoded")
 
 
+#: Workspaces of the stage that ran last; its result may still read them.
+_left: list[Workspace] = []
+
+
+def _clear_left(spark: SparkSession, docs: DataFrame) -> None:
+    """Delete the tables that the last stage left, unless ``docs`` reads one of them."""
+    ours = [w for w in _left if w.spark is spark]
+    files = docs.inputFiles() if ours else []
+    if any(w.folder.rpartition("/")[2] in file for w in ours for file in files):
+        return
+    for work in ours:
+        work.clear()
+    _left.clear()
+
+
+def _in_turn(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """``stage`` as one of a sequence, in which each result is stored before the next stage starts.
+
+    What the stage before it kept for its result is then deleted, so disk is taken for one stage at a time.
+    """
+
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        _clear_left(spark, docs)
+        with opened_workspaces() as opened:
+            result = stage(spark, docs, sf_dir)
+        _left.extend(opened)
+        return result
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("line deduplication", drop_repeated_passages),
-    ("near duplicates", drop_near_duplicates),
-    ("benchmark decontamination", drop_benchmark_copies),
-    ("pieces", encode_pieces),
+    ("toxicity", _in_turn(drop_toxic)),
+    ("line deduplication", _in_turn(drop_repeated_passages)),
+    ("near duplicates", _in_turn(drop_near_duplicates)),
+    ("benchmark decontamination", _in_turn(drop_benchmark_copies)),
+    ("pieces", _in_turn(encode_pieces)),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each result is stored for the next stage."""
+    """Apply all stages to the documents in ``sf_dir``; each result is stored for the next stage, and then deleted."""
     work = Workspace(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
         docs = work.store(stage(spark, docs, sf_dir))
+        if before is not None:
+            work.drop(before)
+        before = docs
+    _clear_left(spark, docs)
     return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
-from corpus_pipeline import drop_benchmark_copies
+from corpus_pipeline import STAGES, drop_benchmark_copies
 from ridemart.llm.line_deduplication import remove_repeated_passages
 from ridemart.llm.phrase_index import build_index
 from ridemart.llm.workspace import Workspace, shared_folder
@@ -71,3 +71,22 @@ def test_only_texts_that_lose_lines_are_shuffled(spark):
     plain = {r.doc_id: r.text for r in docs.selectExpr("doc_id", f"md5(if(doc_id in ({', '.join(map(str, lost))}), substring_index(text, '\n', -1), text)) as text").collect()}
     assert {k: r.text for k, r in rows.items()} == plain
     assert moved < 1_000_000
+
+
+def test_a_stage_deletes_what_the_one_before_it_left(spark, scratch_dir):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("job-*"))
+
+    stages = dict(STAGES)
+    docs = spark.range(30).selectExpr("id as doc_id", "concat('text number ', id, ' of these') as text", "0L as n_chars")
+    before = tables()
+    lazy = stages["line deduplication"](spark, docs, scratch_dir)
+    left = tables() - before
+    assert left
+    both = stages["near duplicates"](spark, lazy, scratch_dir)
+    assert left <= tables()  # its input wasn't stored, so it still reads them
+    both.write.parquet(f"{scratch_dir}/stored")
+    stored = spark.read.parquet(f"{scratch_dir}/stored")
+    last = stages["near duplicates"](spark, stored, scratch_dir)
+    assert not left & tables()
+    assert last.count() == 30

@@ -13,7 +13,9 @@ was in, and that batch overwrites its own output.
   as offers, bookings and drivers arrive. Each stream appends its staged rows
   to a log; after every micro-batch the counts of the driver-days that batch
   can affect are recomputed from the logs (newest versions, key checks, facts)
-  and swapped into the stored counts table. No watermark is used, so late rows
+  and swapped into the stored counts table. These driver-days are stored first:
+  without any, nothing is recomputed, and few of them are found in the log
+  without shuffling it. No watermark is used, so late rows
   are never dropped and a later booking or driver version revises its days.
 """
 
@@ -125,27 +127,40 @@ class DailyCounts:
             return self.spark.createDataFrame([], schema_of(stg))
         return read_batches(self.spark, folder, stg)
 
+    def _drivers_before(self, batch_id: int) -> DataFrame:
+        """Valid staged drivers of earlier micro-batches; a replayed one doesn't see what it left itself."""
+        root = f"{self.log_root}/raw_drivers"
+        folders = [f"{root}/{name}" for name in self.store.folders(root)]
+        earlier = [folder for folder in folders if folder < _batch_folder(root, batch_id)]
+        schema = schema_of("stg_drivers")
+        rows = self.spark.read.schema(schema).parquet(*earlier) if earlier else self.spark.createDataFrame([], schema)
+        return silver.valid_rows(rows, "driver_id")
+
     def counts(self) -> DataFrame:
         name = f"{self.namespace}/agg_driver_offer_daily"
         if self.store.exists(name):
             return self.store.read(name)
         return self.spark.createDataFrame([], schema_of("agg_driver_offer_daily"))
 
-    def _touched(self, name: str, staged: DataFrame) -> DataFrame:
-        """Driver-days a micro-batch of ``name`` can change."""
-        offers = self.log("raw_offers")
+    def _touched(self, name: str, staged: DataFrame, batch_id: int) -> DataFrame:
+        """Driver-days a micro-batch of ``name`` can change.
+
+        Counts only ask whether a driver exists, so a driver's later versions change none.
+        """
         if name == "raw_offers":
             rows = staged
         elif name == "raw_bookings":
-            rows = offers.join(staged.select("booking_id").distinct(), "booking_id", "left_semi")
+            booking_ids = silver.valid_rows(staged, "booking_id").select("booking_id").distinct()
+            rows = self.log("raw_offers").join(booking_ids, "booking_id", "left_semi")
         else:
-            drivers = staged.select("driver_id").distinct()
+            new = silver.unknown_keys(silver.valid_rows(staged, "driver_id"), "driver_id", self._drivers_before(batch_id))
             bookings = self.log("raw_bookings").join(
-                drivers.withColumnRenamed("driver_id", "accepted_driver_id"), "accepted_driver_id", "left_semi"
-            )
-            rows = offers.join(drivers, "driver_id", "left_semi").unionByName(
-                offers.join(bookings.select("booking_id").distinct(), "booking_id", "left_semi")
+                new.withColumnRenamed("driver_id", "accepted_driver_id"), "accepted_driver_id", "left_semi"
             )
+            offered = new.withColumn("_driver_new", F.lit(True))
+            accepted = bookings.select("booking_id").distinct().withColumn("_booking_new", F.lit(True))
+            rows = self.log("raw_offers").join(offered, "driver_id", "left").join(accepted, "booking_id", "left")
+            rows = rows.where(F.col("_driver_new") | F.col("_booking_new"))
         valid = silver.valid_offers(rows).where(F.col("created_date_ts").isNotNull())
         return valid.select("driver_id", date_key(utc_date(F.col("created_date_ts"))).alias("date_key")).distinct()
 
@@ -153,8 +168,10 @@ class DailyCounts:
         """Counts of the driver-days in ``keys``, from the logs.
 
         An offer's fate depends only on its own booking's versions and on
-        whether its driver and that booking's driver exist, so the logs are cut
-        down to those keys before the newest versions are taken.
+        whether its driver and that booking's driver exist, so the booking log
+        is cut down to those bookings before the newest versions are taken. Of
+        drivers only the ids count, and all of them cost less than another scan
+        of the offers for theirs.
         """
         run = self.run
         offers = self.log("raw_offers")
@@ -162,15 +179,7 @@ class DailyCounts:
         offers = offers.join(keys, KEYS, "left_semi").drop("date_key")
         booking_ids = offers.select("booking_id").distinct()
         latest_b = silver.latest_bookings(self.log("raw_bookings").join(booking_ids, "booking_id", "left_semi"))
-        driver_ids = (
-            offers.select("driver_id")
-            .unionByName(latest_b.select(F.col("accepted_driver_id").alias("driver_id")))
-            .where(F.col("driver_id").isNotNull())
-            .distinct()
-        )
-        drivers = silver.silver_drivers(
-            silver.latest_drivers(self.log("raw_drivers").join(driver_ids, "driver_id", "left_semi")), run
-        )
+        drivers = silver.silver_drivers(silver.latest_drivers(self.log("raw_drivers")), run)
         bookings = silver.silver_bookings(latest_b, drivers, run)
         kept = silver.silver_offers(offers, drivers, bookings, run)
         fct_rows = star.fct_offer_rows(star.offers_with_booking(kept, star.fct_booking(bookings, run)), run)
@@ -184,10 +193,13 @@ class DailyCounts:
             folder = _batch_folder(f"{self.log_root}/{name}", batch_id)
             staged.write.mode("overwrite").parquet(folder)
             written = self.spark.read.schema(staged.schema).parquet(folder)
-            keys = self._touched(name, written)
-            fresh = self._recompute(keys)
-            kept = self.counts().join(keys, KEYS, "left_anti")
-            self.store.replace(f"{self.namespace}/agg_driver_offer_daily", kept.unionByName(fresh), self.run.run_id)
+            counts = f"{self.namespace}/agg_driver_offer_daily"
+            touched = f"{self.namespace}/touched_days"
+            keys = self.store.replace(touched, self._touched(name, written, batch_id), self.run.run_id)
+            if not keys.isEmpty() or not self.store.exists(counts):
+                kept = self.counts().join(keys, KEYS, "left_anti")
+                self.store.replace(counts, kept.unionByName(self._recompute(keys)), self.run.run_id)
+            self.store.drop_written(touched)
 
         return handle
 

late_offer_mart_update: store the mart's updates as they are computed

Symptom: storing the updates that all loads made to the mart spilled to disk.
Evidence: every update was shuffled once more and sorted by load before it was written, and this sort of the widest rows of the job spilled 218 MB from memory, though the mart and the history of its figures read all updates anyway.
Fix: updates are written from the tasks that compute them, without that shuffle and sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2968 -> 2523 s, shuffle 8.67 -> 7.66 GB, spill 2.43 -> 0.04 GB, read 2.77 -> 2.75 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 889 -> 889 MB; at 6 GB of input CPU 14918 -> 12536 s, shuffle 52.55 -> 46.21 GB, spill 21.43 -> 3.42 GB, read 16.67 -> 16.79 GB, longest task 220 -> 92 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2829 -> 2692 s, shuffle 8.05 -> 7.15 GB, spill 8.59 -> 0.75 GB, read 2.57 -> 2.56 GB, longest task 83 -> 54 s, peak JVM execution memory of a task 889 -> 889 MB.

@@ -585,7 +585,7 @@ def _mart_updates(spark, source_dir, run, warehouse) -> tuple[DataFrame, DataFra
     numbered = late_updates.numbered_loads(spark, raw)
     updates = late_updates.mart_updates(raw, numbered, settings)
     name = f"incremental/{settings.run_id}/driver_activity_updates"
-    return TableStore(spark, warehouse).replace(name, updates, settings.run_id, "load"), numbered
+    return TableStore(spark, warehouse).replace(name, updates, settings.run_id), numbered
 
 
 def late_offer_mart_update(spark: SparkSession, source_dir: str, run=None, warehouse=None) -> DataFrame:

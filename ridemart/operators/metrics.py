late_offer_mart_update: count bookings without grouping offers by booking

Symptom: computing the offer measures of changed driver-days spilled to disk.
Evidence: counting distinct bookings beside percentiles made Spark group offers by booking first, with an object of distances in each of 1.85 million groups, and hold the rows in four sorts at once; these spilled 504 MB.
Fix: each booking's first offer of a driver and day is marked before offers are repeated for the loads that count them, so its marks are counted and one grouping by driver-day and load is enough.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2968 -> 2523 s, shuffle 8.67 -> 7.66 GB, spill 2.43 -> 0.04 GB, read 2.77 -> 2.75 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 889 -> 889 MB; at 6 GB of input CPU 14918 -> 12536 s, shuffle 52.55 -> 46.21 GB, spill 21.43 -> 3.42 GB, read 16.67 -> 16.79 GB, longest task 220 -> 92 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2829 -> 2692 s, shuffle 8.05 -> 7.15 GB, spill 8.59 -> 0.75 GB, read 2.57 -> 2.56 GB, longest task 83 -> 54 s, peak JVM execution memory of a task 889 -> 889 MB.

@@ -14,7 +14,7 @@ mart needs, so the mart is two left joins on (driver_id, date_key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions.cleansing import date_key, ratio, utc_date
@@ -25,11 +25,13 @@ PERCENTILES = (0.5, 0.75, 0.9)
 DAY_KEYS = ("driver_id", "date_key")
 
 
-def offer_measures(fct_rows: DataFrame, keys: tuple[str, ...] = DAY_KEYS) -> DataFrame:
+def offer_measures(fct_rows: DataFrame, keys: tuple[str, ...] = DAY_KEYS, bookings: Column | None = None) -> DataFrame:
     """Every offer measure per (driver_id, date_key), or other ``keys``, of the offer fact.
 
     ``fct_rows`` are offer-fact rows that still carry their booking's driver and
-    day (``ridemart.operators.star.fct_offer_rows``).
+    day (``ridemart.operators.star.fct_offer_rows``). ``bookings`` counts a group's
+    distinct bookings where rows already tell; otherwise Spark first groups by
+    booking, with all other measures in each of these groups.
     """
     assigned = F.col("_booking_driver_id") == F.col("driver_id")
     same_day = assigned & (F.col("_booking_date_key") == F.col("date_key"))
@@ -39,7 +41,7 @@ def offer_measures(fct_rows: DataFrame, keys: tuple[str, ...] = DAY_KEYS) -> Dat
         F.count_if(F.col("is_read")).alias("offers_read"),
         F.count_if(F.col("is_accepted")).alias("offers_accepted"),
         F.count_if(F.col("is_canceled")).alias("offers_canceled"),
-        F.countDistinct("booking_id").alias("distinct_bookings_offered_count"),
+        (F.countDistinct("booking_id") if bookings is None else bookings).alias("distinct_bookings_offered_count"),
         F.avg("route_distance_m").alias("avg_route_distance_m"),
         pct.alias("_pct"),
         F.count_if(assigned).alias("bookings_assigned_from_offers"),

@@ -104,6 +104,9 @@ def mart_updates(raw: dict[str, DataFrame], loads: DataFrame, run: RunSettings)
     paired = star.offers_with_booking(sent, bookings, SPAN)
     paired = paired.withColumn("since", F.greatest("since", "load", "known_since")).where("since < until")
     offers = star.fct_offer_rows(paired, run, SPAN)
+    # Of a driver's offers for one version of a booking, the first is valid whenever another is.
+    of_booking = Window.partitionBy("driver_id", "date_key", "booking_id", "until").orderBy("since")
+    offers = offers.withColumn("_first_of_booking", F.row_number().over(of_booking) == 1)
     assigned = bookings.where(F.col("accepted_driver_id").isNotNull() & _reportable(F.col("request_date_ts"), run))
     assigned = assigned.withColumnRenamed("accepted_driver_id", "driver_id")
 
@@ -114,9 +117,8 @@ def mart_updates(raw: dict[str, DataFrame], loads: DataFrame, run: RunSettings)
     keys = touched.select(*KEYS)
     fares = _valid_after(keys, assigned.select("driver_id", "date_key", "estimated_route_fare_eur", *SPAN))
     sums = metrics.booking_measures(fares.withColumnRenamed("driver_id", "accepted_driver_id"), KEYS)
-    return metrics.driver_activity_daily(
-        _valid_after(touched, spine, "left"), metrics.offer_measures(_valid_after(keys, offers), KEYS), sums, run, KEYS, ("next_load",)
-    )
+    measures = metrics.offer_measures(_valid_after(keys, offers), KEYS, F.count_if("_first_of_booking"))
+    return metrics.driver_activity_daily(_valid_after(touched, spine, "left"), measures, sums, run, KEYS, ("next_load",))
 
 
 def mart_after(updates: DataFrame, load: int | None = None) -> DataFrame:

@@ -148,6 +148,21 @@ def test_mart_after_each_load_equals_rebuild(spark):
     assert {r.is_settled for r in _check_each_load(spark, raw_frames(spark), {1, 2})} == {True, False}
 
 
+def test_repeated_offers_of_a_booking_after_each_load(spark):
+    """They count as one booking, whichever of them came first and however often the booking changes."""
+    at = "2021-06-01 10:00:00"
+    drivers = [("A", "d1", "2021-05-01", "4", "1", "yes", "de")]
+    bookings = [("A", "b1", at, "success", "d1", "9"), ("B", "b1", at, "success", None, "9"), ("B", "b2", at, "success", "d1", "5")]
+    sent = [("A", "o1", "b1"), ("A", "o1", "b1"), ("B", "o2", "b1"), ("A", "o3", "b2"), ("B", "o4", "b2")]
+    offers = [(batch, offer, at, booking, "d1", "100", "canceled", "true") for batch, offer, booking in sent]
+    raw = raw_frames(spark, drivers, bookings, offers)
+    _check_each_load(spark, raw, {1, 2})
+    updates = late_updates.mart_updates(raw, late_updates.numbered_loads(spark, raw), RUN)
+    assert updates.where("offers_sent > 0").orderBy("load").select("offers_sent", "distinct_bookings_offered").collect() == [(2, 1), (5, 2)]
+    # Grouping by booking as well would hold distances for each booking apart.
+    assert "count(distinct" not in updates._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mart_of_irregular_rows_after_some_loads(spark):
     raw = read_bronze_tables(spark, data_dir("odd"))
     _check_each_load(spark, raw, {20, late_updates.numbered_loads(spark, raw).count()})

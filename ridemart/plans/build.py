@@ -88,8 +88,9 @@ STAGING_VIEWS = ("stg_drivers", "stg_bookings", "stg_offers")
 # Short lists that spare their readers a shuffle, so even one reader is worth storing them.
 SHORT_LISTS = ("_unknown_drivers",)
 
-# Rows picked from ``_offers_with_parents`` without a shuffle, so reading that again costs less than storing them.
-PICKED_ROWS = ("silver_offers", "_fct_offer_rows")
+# Rows that a stored table gives without a shuffle, so reading that again costs less than storing them: offers are
+# picked from ``_offers_with_parents``, and each driver's days, many times the drivers, are listed from ``dim_driver``.
+PICKED_ROWS = ("silver_offers", "_fct_offer_rows", "_spine")
 
 # Large day-grained tables stored in day order, so date filters skip files and row groups.
 ORDERED_BY = {

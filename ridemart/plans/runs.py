@@ -28,7 +28,8 @@ def tables_to_stage(targets: list[str] | tuple[str, ...]) -> list[str]:
     Published tables are read back from storage by their children already;
     anything else with several consumers would be recomputed by each of them.
     Staging results are not written: they only type raw rows, without a shuffle,
-    and are twice as large as those. Nor are rows picked from a staged table.
+    and are twice as large as those. Nor are rows that a stored or staged table gives
+    without a shuffle.
     """
     needed = set(targets)
     for t in targets:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from ridemart.operators import silver
 from ridemart.plans.build import SHORT_LISTS, STAGING_VIEWS, STORED_TABLES, Build
-from ridemart.plans.runs import refresh_with_repaired_keys, tables_to_stage
+from ridemart.plans.runs import mart_refresh, refresh_with_repaired_keys, tables_to_stage
 from ridemart.plans.store import TableStore
 from ridemart.settings import RunSettings
 from tests.fixture_data import raw_frames
@@ -48,6 +50,21 @@ def test_typed_raw_rows_are_not_written_again():
     assert set(SHORT_LISTS) <= set(tables_to_stage(["silver_offers"]))
 
 
+def test_driver_days_are_listed_from_the_stored_drivers(spark, scratch_dir):
+    """Both tables that need each driver's days make them anew, also for ranges that few or no drivers reach."""
+    drivers = [("A", "d1", "2021-06-02", None, None, None, None), ("A", "d2", "2021-07-02", "4", "1", "no", "de"), ("A", None, "2021-06-01", "4", "1", "no", "de")]
+    for day, rows in ((date(2021, 6, 3), 2), (date(2021, 6, 1), 0)):
+        run = RunSettings().with_ranges((date(2021, 6, 1), day), (date(2021, 6, 1), day))
+        build = Build(spark, raw_frames(spark, drivers=drivers), run, TableStore(spark, f"{scratch_dir}/{day}"))
+        staged, stage = [], build.stage
+        build.stage = lambda name: (staged.append(name), stage(name))[1]
+        mart = mart_refresh(build)
+        assert "_offer_measures" in staged and "_spine" not in staged
+        keys = sorted(map(tuple, mart.select("driver_id", "date_key").collect()))
+        assert keys == sorted(map(tuple, build.table("spine_driver_day").select("driver_id", "date_key").collect()))
+        assert len(keys) == rows
+
+
 def test_full_rebuild_with_repaired_keys_stores_each_intermediate_once(spark, scratch_dir):
     build = Build(spark, raw_frames(spark), RunSettings(), TableStore(spark, scratch_dir))
     staged, stage = [], build.stage
